@@ -77,3 +77,20 @@ def period_spine(
         period_end.alias("period_end"),
         F.date_format("period_start", fmt).alias("label"),
     )
+
+
+def spine_bounds(start: str, end: str, step: str = "day") -> tuple[str, str]:
+    """The first period start and the last period end of a spine, as ``yyyy-MM-dd``.
+
+    Used to bound a scan to the rows any period can hold. An empty spine
+    gives an empty range.
+    """
+    s, e = parse_day(start), parse_day(end)
+    if step == "month":
+        s, e = s.replace(day=1), e.replace(day=1)
+    elif step == "week" and s < e:
+        periods = -(-(e - s).days // 7)
+        e = s + dt.timedelta(days=7 * periods)
+    if s >= e:
+        return start, start
+    return s.isoformat(), e.isoformat()

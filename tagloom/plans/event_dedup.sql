@@ -1,0 +1,4 @@
+-- One row per event id: the earliest received copy.
+SELECT event_id, mac, did, day, event_time, received_at, event_type, content_id, duration_s, tags, app_version, props
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM device_events)
+WHERE rn = 1
