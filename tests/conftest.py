@@ -97,12 +97,13 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if hasattr(v, "asDict"):
+        # Structs compare by field name and value, as DuckDB returns them as dicts.
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 

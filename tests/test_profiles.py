@@ -22,6 +22,8 @@ CASES = [
     ("latest_profile_per_device", jobs.latest_profile_per_device),
     ("profile_history_tags", jobs.profile_history_tags),
     ("profile_to_topic", jobs.profile_to_topic),
+    ("profile_cells_bulk_load", jobs.profile_cells_bulk_load),
+    ("profile_backfill", jobs.profile_backfill),
 ]
 
 
@@ -76,3 +78,19 @@ def test_rule_entries_null_is_false(spark):
     rules = [((F.col("t") == "play") & (F.col("d") >= 1800), "long", 2), (F.col("t") == "pay", "payer", 5)]
     got = [len(r["e"]) for r in df.select(tagfn.rule_entries(rules).alias("e")).collect()]
     assert got == [1, 0, 0]
+
+
+def test_backfill_is_rerunnable(spark, sf_dir):
+    from tagloom.plans.stores import profile_store
+    from tagloom.sources.tables import read_table
+
+    store = profile_store(spark, sf_dir, "backfill-rerun")
+    events = read_table(spark, sf_dir, "device_events").where("day >= '2026-03-10' AND day < '2026-03-12'")
+    cells = prof.profile_cells(
+        events, "mac", tagfn.map_entries("tags"), prof.day_qualifier(F.col("day")), extra_keys=["day"]
+    )
+    quals = spark.createDataFrame([("day2026-03-10",), ("day2026-03-11",)], "qualifier string")
+    store.replace_qualifiers("cf", quals, cells)
+    once = sorted(spark_rows(store.read()))
+    store.replace_qualifiers("cf", quals, cells)
+    assert sorted(spark_rows(store.read())) == once
