@@ -1,0 +1,56 @@
+"""Running totals over ordered rows, bounded per task.
+
+A window ``sum(x) over (partition by file order by line)`` sorts a whole
+file in one task, however large it is. Here the ordered rows are cut into
+chunks of ``chunk_rows`` consecutive positions: each chunk's total (a small
+aggregate) gives, through a running total over chunks, the offset every
+chunk starts from, and the window inside a chunk never holds more than
+``chunk_rows`` rows. The lines are shuffled once, by ``(partition, chunk)``;
+the per-chunk tables are tiny.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+CHUNK_COL = "_chunk"
+
+
+def with_chunks(df: DataFrame, partition_cols: Sequence[str], position: str, chunk_rows: int) -> DataFrame:
+    """Tag rows with their chunk and co-locate each chunk in one partition."""
+    chunked = df.withColumn(CHUNK_COL, F.floor(F.col(position) / F.lit(chunk_rows)).cast("long"))
+    return chunked.repartition(*partition_cols, CHUNK_COL)
+
+
+def running_before(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    position: str,
+    value: Column,
+    out: str,
+    agg: str = "sum",
+) -> DataFrame:
+    """Add ``out``: the ``agg`` (sum or max) of ``value`` over earlier rows of the partition.
+
+    Rows must carry ``_chunk`` (see :func:`with_chunks`). ``out`` is null
+    when no earlier row has a value.
+    """
+    fn = {"sum": F.sum, "max": F.max}[agg]
+    keys = [*partition_cols, CHUNK_COL]
+    df = df.withColumn("_v", value)
+    per_chunk = df.groupBy(*keys).agg(fn("_v").alias("_chunk_v"))
+    over_chunks = Window.partitionBy(*partition_cols).orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(*keys, fn("_chunk_v").over(over_chunks).alias("_chunk_before"))
+    joined = df.join(offsets, keys, "left")
+    inside = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    local = fn("_v").over(inside)
+    if agg == "sum":
+        combined = F.when(
+            F.col("_chunk_before").isNull() & local.isNull(), F.lit(None)
+        ).otherwise(F.coalesce(F.col("_chunk_before"), F.lit(0)) + F.coalesce(local, F.lit(0)))
+    else:
+        combined = F.greatest(F.col("_chunk_before"), local)
+    return joined.withColumn(out, combined).drop("_v", "_chunk_before")
