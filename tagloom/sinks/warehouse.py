@@ -83,6 +83,20 @@ def drop_partition(spark: SparkSession, name: str, value: str, partition_col: st
     spark.sql(f"ALTER TABLE {quote_name(name)} DROP IF EXISTS PARTITION ({partition_col} = '{value}')")
 
 
+def drop_partitions_matching(spark: SparkSession, name: str, spec: dict[str, str]) -> int:
+    """Drop every partition whose leading partition values equal ``spec``; returns how many."""
+    where = ", ".join(f"{k} = '{v}'" for k, v in spec.items())
+    listed = [r["partition"] for r in spark.sql(f"SHOW PARTITIONS {quote_name(name)} PARTITION ({where})").collect()]
+    if not listed:
+        return 0
+    specs = []
+    for text in listed:
+        parts = [p.split("=", 1) for p in text.split("/")]
+        specs.append("PARTITION (" + ", ".join(f"{k} = '{v}'" for k, v in parts) + ")")
+    spark.sql(f"ALTER TABLE {quote_name(name)} DROP IF EXISTS {', '.join(specs)}")
+    return len(specs)
+
+
 def partition_has_rows(spark: SparkSession, name: str, value: str, partition_col: str = "day") -> bool:
     """Whether a partition exists and holds at least one row (one row is read at most)."""
     rows = spark.table(quote_name(name)).where(F.col(partition_col) == F.lit(value)).limit(1)
