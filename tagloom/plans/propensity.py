@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,14 +101,19 @@ def train_and_score(
         labelled.withColumn("training", bucket < F.lit(train_share))
     ).checkpoint(eager=True)
     model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(data.where("training"))
-    scored = model.transform(data)
+    # Score with built-in expressions from the fitted weights: the scoring
+    # plan stays in generated code and holds no reference to the model.
+    weights = model.coefficients.toArray().tolist()
+    linear = F.lit(float(model.intercept))
+    for name, w in zip(names, weights):
+        linear = linear + F.lit(float(w)) * F.col(name)
+    scored = data.select("mac", "label", "training", (F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))).alias("score"))
     holdout = scored.where(~F.col("training"))
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(holdout)
+    auc = BinaryClassificationEvaluator(
+        rawPredictionCol="score", labelCol="label", metricName="areaUnderROC"
+    ).evaluate(holdout)
     log.info("pay propensity hold-out AUC %.3f", auc)
-    p1 = F.get(vector_to_array(F.col("probability")), 1)
-    out = scored.select(
-        "mac", p1.alias("score"), F.col("label").cast("int").alias("paid_next_week"), "training"
-    )
+    out = scored.select("mac", "score", F.col("label").cast("int").alias("paid_next_week"), "training")
     return PropensityRun(out, auc)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tagloom.plans import propensity
 from tagloom.sources.tables import read_table
 
@@ -9,6 +11,13 @@ from tagloom.sources.tables import read_table
 def test_scores_every_device_and_learns(spark):
     import os
 
+    import tempfile
+
+    from tagloom.sinks import topic
+
+    # An observed write earlier in the session must not break scoring.
+    msgs = topic.message_frame(spark.range(3), "t", F.col("id"))
+    topic.publish(msgs, tempfile.mkdtemp(prefix="tagloom-topic-"), fmt="parquet")
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     events = read_table(spark, folder, "device_events")
     orders = read_table(spark, folder, "pay_orders")
