@@ -94,3 +94,9 @@ def spine_bounds(start: str, end: str, step: str = "day") -> tuple[str, str]:
     if s >= e:
         return start, start
     return s.isoformat(), e.isoformat()
+
+
+def days_between(start: str, end: str) -> list[str]:
+    """Every ``yyyy-MM-dd`` day in ``[start, end)``; empty when ``start >= end``."""
+    s, e = parse_day(start), parse_day(end)
+    return [(s + dt.timedelta(days=i)).isoformat() for i in range(max((e - s).days, 0))]

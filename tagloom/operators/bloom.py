@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.common import col_of
 
-BLOCK_BITS = 512
+BLOCK_SHIFT = 9
+BLOCK_BITS = 1 << BLOCK_SHIFT
 WORDS_PER_BLOCK = BLOCK_BITS // 64
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -51,15 +52,15 @@ def optimal_num_hashes(n: int, num_bits: int) -> int:
 
 def _key_hashes(key: Column, num_bits: int, num_hashes: int) -> tuple[Column, list[tuple[Column, Column]]]:
     """The block of a key and, for each hash, the word index and bit mask it sets."""
-    pos = F.pmod(F.xxhash64(F.lit("block"), key), F.lit(num_bits))
-    block = F.floor(pos / F.lit(BLOCK_BITS)).cast("long")
-    block_start = block * F.lit(BLOCK_BITS)
+    pos = F.pmod(F.xxhash64(F.lit("block"), key), F.lit(num_bits).cast("long"))
+    block = F.shiftright(pos, BLOCK_SHIFT)
+    block_start = F.shiftleft(block, BLOCK_SHIFT)
     block_len = F.least(F.lit(BLOCK_BITS).cast("long"), F.lit(num_bits).cast("long") - block_start)
     bits = []
     for i in range(num_hashes):
-        inner = F.pmod(F.xxhash64(F.lit(i), key), block_len)
-        word_index = F.floor((block_start + inner) / F.lit(64)).cast("long")
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(inner, F.lit(64)).cast("int"))
+        bit = block_start + F.pmod(F.xxhash64(F.lit(i), key), block_len)
+        word_index = F.shiftright(bit, 6)
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
         bits.append((word_index, mask))
     return block, bits
 
@@ -78,9 +79,9 @@ class BloomFilter:
 
     def blocks(self) -> DataFrame:
         """The filter grouped by block: ``(block, words map<offset, word>)``, at most eight words each."""
-        return self.words.groupBy(F.floor(F.col("word_index") / WORDS_PER_BLOCK).cast("long").alias("block")).agg(
+        return self.words.groupBy(F.shiftright("word_index", BLOCK_SHIFT - 6).alias("block")).agg(
             F.map_from_entries(
-                F.collect_list(F.struct((F.col("word_index") % WORDS_PER_BLOCK).cast("int"), F.col("word")))
+                F.collect_list(F.struct(F.col("word_index").bitwiseAND(F.lit(7)).cast("int"), F.col("word")))
             ).alias("bf_words")
         )
 
@@ -119,7 +120,8 @@ def build(keys: DataFrame, key: str | Column, num_bits: int, num_hashes: int) ->
         F.explode(F.array(*[F.struct(w.alias("word_index"), m.alias("mask")) for w, m in bits])).alias("b")
     )
     words = exploded.groupBy(F.col("b.word_index").alias("word_index")).agg(F.bit_or("b.mask").alias("word"))
-    return BloomFilter(words, num_bits, num_hashes)
+    # The filter is a value reused by every probe: materialise it once.
+    return BloomFilter(words.checkpoint(eager=True), num_bits, num_hashes)
 
 
 def estimate_distinct(keys: DataFrame, key: str | Column, rsd: float = 0.01) -> int:
@@ -157,7 +159,7 @@ def probe(
     joined = tagged.join(blocks, "_bf_block", "left")
     hit = F.lit(True)
     for word_index, mask in bits:
-        offset = (word_index % WORDS_PER_BLOCK).cast("int")
+        offset = word_index.bitwiseAND(F.lit(WORDS_PER_BLOCK - 1)).cast("int")
         word = F.coalesce(F.try_element_at(F.col("bf_words"), offset), F.lit(0).cast("long"))
         hit = hit & ((word.bitwiseAND(mask)) != F.lit(0))
     result = F.when(k.isNull() | F.col("bf_words").isNull(), F.lit(False)).otherwise(hit)

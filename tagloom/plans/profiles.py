@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import tags as tagfn
 from tagloom.functions.common import present_key, utc_hour
-from tagloom.functions.dates import shift_day
+from tagloom.functions.dates import days_between, shift_day
 from tagloom.operators import profile as prof
 from tagloom.plans.stores import profile_store
 from tagloom.session import new_work_dir
@@ -46,16 +46,16 @@ def daily_profile_cells(events: DataFrame, run_date: str) -> DataFrame:
 def daily_tag_profile(spark: SparkSession, tables_dir: str, run_date: str = SAMPLE_RUN_DATE) -> DataFrame:
     """The daily profile job: compute the run date's cells and put them into the cell table.
 
-    Cells are staged once and both the store update and the returned frame
-    read the staged files, so the events are aggregated a single time.
-    Rerunning the same date leaves the store unchanged.
+    The run date's partition of the cell table is staged once (merged with
+    any cells it already holds) and switched in one step; the returned frame
+    is the run's cells, computed a single time. Rerunning the same date
+    leaves the store unchanged.
     """
-    events = events_of_day(spark, tables_dir, run_date or yesterday())
-    cells = daily_profile_cells(events, run_date or yesterday())
+    day = run_date or yesterday()
+    cells = daily_profile_cells(events_of_day(spark, tables_dir, day), day).checkpoint(eager=True)
     store = profile_store(spark, tables_dir, "daily_tag_profile")
-    staged = store.stage(cells, new_work_dir(spark, "profile-stage"))
-    store.bulk_load(staged)
-    return spark.read.parquet(staged)
+    store.put(cells)
+    return cells
 
 
 def daily_event_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def profile_cells_bulk_load(spark: SparkSession, tables_dir: str, run_date: str
     """Stage the run date's cells as key-sorted files and load them into the cell table at once."""
     cells = daily_profile_cells(events_of_day(spark, tables_dir, run_date), run_date)
     store = profile_store(spark, tables_dir, "profile_bulk_load")
-    staged = store.stage(cells, new_work_dir(spark, "bulk-stage"))
+    staged = store.stage(cells)
     store.bulk_load(staged)
     return store.read()
 
@@ -219,17 +219,13 @@ def profile_backfill(
     the new version only after it is fully written, so a failure leaves no
     partial result, and rerunning gives the same store.
     """
-    from tagloom.functions.dates import period_spine
-
     events = read_table(spark, tables_dir, "device_events").where(
         (F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end))
     )
     cells = prof.profile_cells(
         events, "mac", tagfn.map_entries("tags"), prof.day_qualifier(F.col("day")), extra_keys=["day"]
     )
-    qualifiers = period_spine(spark, start, end, step="day").select(
-        prof.day_qualifier(F.col("label")).alias("qualifier")
-    )
+    qualifiers = [f"day{d}" for d in days_between(start, end)]
     store = profile_store(spark, tables_dir, "profile_backfill")
     store.replace_qualifiers("cf", qualifiers, cells)
     return store.read()

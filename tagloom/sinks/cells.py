@@ -1,82 +1,173 @@
 """The cell table: a wide-column store kept as key-sorted Parquet.
 
-Each version of the table is written range-partitioned and sorted by
-``row_key``, so every file holds a disjoint key range and a key-range scan
-skips files and row groups by their min/max statistics.
+The table is partitioned by ``(family, qualifier)``: a daily profile lives
+in one partition (``cf``, ``day<date>``), a device field in another. Writes
+touch only the partitions they change. For each of them the new content is
+staged in a fresh folder, range-partitioned and sorted by ``row_key`` (each
+file holds a disjoint key range), and the partition is then pointed at the
+staged folder in one catalog step. A table being read is never overwritten
+in place, a failed write leaves the old partitions in use, and a key-range
+scan skips files and row groups by their min/max statistics.
 
 Delivery to an external wide-column store goes through the store's own
-Spark connector; the merges here produce exactly the cells such a put or
-bulk load would leave behind.
+Spark connector; the merges here produce exactly the cells such puts or
+bulk loads leave behind.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.operators import cells as ops
-from tagloom.sinks import catalog
+from tagloom.sinks.catalog import ROOT_PROPERTY, quote_name
 
+PARTITION_COLS = ["family", "qualifier"]
+STORED_SCHEMA = "row_key string, value string, family string, qualifier string"
 
-def sorted_by_key(cells: DataFrame) -> DataFrame:
-    """Range-partition by row key and sort within partitions: files hold disjoint ranges."""
-    return ops.as_cells(cells).repartitionByRange("row_key").sortWithinPartitions(*ops.CELL_KEY)
+
+@dataclass
+class StagedCells:
+    """Cells written under ``path`` (one folder per partition) and the partitions they fill."""
+
+    path: str
+    partitions: list[tuple[str, str]]
+
+
+# Characters that Spark percent-encodes in partition folder names (Hive's rule).
+PATH_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
+
+
+def _escape(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(ch):02X}" if ch in PATH_ESCAPED else ch for ch in value)
+
+
+def _unescape(text: str) -> str:
+    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
+
+
+def _spec(family: str, qualifier: str) -> str:
+    def q(v: str) -> str:
+        return v.replace("\\", "\\\\").replace("'", "\\'")
+
+    return f"family = '{q(family)}', qualifier = '{q(qualifier)}'"
+
+
+def _partition_filter(partitions: list[tuple[str, str]]):
+    cond = F.lit(False)
+    for family, qualifier in partitions:
+        cond = cond | ((F.col("family") == F.lit(family)) & (F.col("qualifier") == F.lit(qualifier)))
+    return cond
 
 
 class CellTable:
-    """A catalog table of cells that is updated by writing new versions."""
+    """A catalog table of cells partitioned by family and qualifier."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark = spark
         self.name = name
+        self.root = root.rstrip("/")
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, root: str, family: str = "cf") -> "CellTable":
         """Create the table with one column family unless it already exists."""
-        catalog.create_versioned_table(spark, name, ops.CELL_SCHEMA, root, {"tagloom.families": family})
-        return cls(spark, name)
+        if not spark.catalog.tableExists(name):
+            spark.sql(
+                f"CREATE TABLE {quote_name(name)} ({STORED_SCHEMA}) USING parquet "
+                f"PARTITIONED BY (family, qualifier) LOCATION '{root.rstrip('/')}/base' "
+                f"TBLPROPERTIES ('{ROOT_PROPERTY}' = '{root}', 'tagloom.families' = '{family}')"
+            )
+        return cls(spark, name, root)
 
     @classmethod
     def from_cells(cls, spark: SparkSession, name: str, root: str, cells: DataFrame) -> "CellTable":
         """Register existing cells as a new table."""
-        catalog.register_table(spark, name, sorted_by_key(cells), root)
-        return cls(spark, name)
+        table = cls.create(spark, name, root)
+        table.load(table.stage_content(cells))
+        return table
 
     def read(self) -> DataFrame:
-        return self.spark.table(catalog.quote_name(self.name))
-
-    def _write(self, cells: DataFrame) -> str:
-        return catalog.replace_table_data(self.spark, self.name, sorted_by_key(cells))
+        """All cells, in the canonical column order."""
+        return self.spark.table(quote_name(self.name)).select(*ops.CELL_COLUMNS)
+
+    def partitions(self) -> list[tuple[str, str]]:
+        rows = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()
+        out = []
+        for r in rows:
+            parts = dict(p.split("=", 1) for p in r["partition"].split("/"))
+            out.append((_unescape(parts["family"]), _unescape(parts["qualifier"])))
+        return out
+
+    def stage_content(self, cells: DataFrame) -> StagedCells:
+        """Write the complete new content of the partitions present in ``cells`` to a staging folder.
+
+        Within each partition the files are sorted by row key and hold
+        disjoint key ranges. Cells are checkpointed first, so the staged
+        content no longer depends on the files it will replace.
+        """
+        frozen = ops.as_cells(cells).checkpoint(eager=True)
+        parts = [(r["family"], r["qualifier"]) for r in frozen.select(*PARTITION_COLS).distinct().collect()]
+        path = f"{self.root}/stage-{uuid.uuid4().hex[:12]}"
+        (
+            frozen.repartitionByRange("row_key")
+            .sortWithinPartitions("family", "qualifier", "row_key")
+            .write.partitionBy(*PARTITION_COLS)
+            .parquet(path)
+        )
+        return StagedCells(path, parts)
+
+    def load(self, staged: StagedCells, replaced: list[tuple[str, str]] | None = None) -> None:
+        """Point each staged partition at its staged folder; drop ``replaced`` partitions left empty."""
+        existing = set(self.partitions())
+        for family, qualifier in staged.partitions:
+            folder = f"{staged.path}/family={_escape(family)}/qualifier={_escape(qualifier)}"
+            spec = _spec(family, qualifier)
+            if (family, qualifier) in existing:
+                self.spark.sql(f"ALTER TABLE {quote_name(self.name)} PARTITION ({spec}) SET LOCATION '{folder}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {quote_name(self.name)} ADD PARTITION ({spec}) LOCATION '{folder}'")
+        emptied = [p for p in (replaced or []) if p in existing and p not in set(staged.partitions)]
+        if emptied:
+            specs = ", ".join(f"PARTITION ({_spec(f, q)})" for f, q in emptied)
+            self.spark.sql(f"ALTER TABLE {quote_name(self.name)} DROP IF EXISTS {specs}")
+        self.spark.sql(f"REFRESH TABLE {quote_name(self.name)}")
+
+    def read_staged(self, staged: StagedCells) -> DataFrame:
+        """The staged cells themselves, in the canonical column order."""
+        return self.spark.read.schema(STORED_SCHEMA).parquet(staged.path).select(*ops.CELL_COLUMNS)
+
+    def stage(self, incoming: DataFrame) -> StagedCells:
+        """Stage a batch of puts (one cell per key) merged with the partitions it touches."""
+        touched = [(r["family"], r["qualifier"]) for r in incoming.select(*PARTITION_COLS).distinct().collect()]
+        stored = self.read().where(_partition_filter(touched))
+        return self.stage_content(ops.apply_puts(stored, incoming))
+
+    def bulk_load(self, staged: StagedCells) -> None:
+        """Load staged cells in one step: their partitions switch to the staged files."""
+        self.load(staged)
 
     def put(self, incoming: DataFrame) -> None:
         """Apply a batch of puts with one cell per key; other cells stay."""
-        self._write(ops.apply_puts(self.read(), incoming))
+        self.bulk_load(self.stage(incoming))
 
     def delete_rows(self, keys: DataFrame, key_col: str = "row_key") -> None:
-        """Remove every cell of the named row keys."""
-        self._write(ops.delete_rows(self.read(), keys, key_col))
-
-    def replace_qualifiers(self, family: str, qualifiers: DataFrame, cells: DataFrame) -> None:
-        """Remove all cells of ``family`` with the listed qualifiers, then add ``cells``.
-
-        ``qualifiers`` has one column ``qualifier``. The result is written as
-        one new version, so a failure leaves the previous version in place.
+        """Remove every cell of the named row keys, rewriting only partitions holding them."""
+        hit = ops.get_rows(self.read(), keys, key_col)
+        touched = [(r["family"], r["qualifier"]) for r in hit.select(*PARTITION_COLS).distinct().collect()]
+        if not touched:
+            return
+        kept = ops.delete_rows(self.read().where(_partition_filter(touched)), keys, key_col)
+        self.load(self.stage_content(kept), replaced=touched)
+
+    def replace_qualifiers(self, family: str, qualifiers: list[str], cells: DataFrame) -> None:
+        """Make ``cells`` the whole content of ``family`` for the listed qualifiers.
+
+        Qualifiers without new cells end with no cells. Each partition
+        switches only after all staged files are written.
         """
-        from pyspark.sql import functions as F
-
-        stored = self.read()
-        doomed = qualifiers.select("qualifier").distinct().withColumn("family", F.lit(family))
-        kept = stored.join(doomed, ["family", "qualifier"], "left_anti")
-        self._write(ops.as_cells(kept).unionByName(ops.as_cells(cells)))
-
-    def stage(self, cells: DataFrame, staging_root: str) -> str:
-        """Write cells as sorted files in disjoint key ranges under a new staging folder."""
-        path = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-        sorted_by_key(cells).write.parquet(path)
-        return path
-
-    def bulk_load(self, staged_path: str) -> None:
-        """Load staged cells in one step: they replace stored cells with the same key."""
-        staged = self.spark.read.parquet(staged_path)
-        self._write(ops.apply_puts(self.read(), staged))
+        self.load(self.stage_content(cells), replaced=[(family, q) for q in qualifiers])

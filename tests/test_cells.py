@@ -81,3 +81,36 @@ def test_render_round_trip(spark):
     cells = spark.createDataFrame([("abc", "ext", "type", "login"), ("k", "cf", "q", "çé,:")], ops.CELL_SCHEMA)
     rows = ops.render_cells(cells).select("rendered", ops.decode_value("value_bytes").alias("v")).collect()
     assert sorted((r[0], r[1]) for r in rows) == [("cf:k,q:çé,:", "çé,:"), ("ext:abc,type:login", "login")]
+
+
+def test_staged_files_hold_disjoint_sorted_ranges(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    db, root = job_database(spark, "stage-test")
+    table = CellTable.create(spark, f"{db}.cells", f"{root}/cells")
+    cells = spark.read.parquet(f"{sf_dir}/profile_cells.parquet")
+    staged = table.stage_content(cells.repartition(7))
+    files = (
+        table.read_staged(staged)
+        .withColumn("f", F.input_file_name())
+        .groupBy("family", "qualifier", "f")
+        .agg(F.min("row_key").alias("lo"), F.max("row_key").alias("hi"))
+        .collect()
+    )
+    by_part = {}
+    for r in files:
+        by_part.setdefault((r["family"], r["qualifier"]), []).append((r["lo"], r["hi"]))
+    for ranges in by_part.values():
+        ranges.sort()
+        for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+            assert hi1 < lo2
+    table.bulk_load(staged)
+    assert_same_rows(spark_rows(table.read()), spark_rows(cells))
+
+
+def test_delete_drops_emptied_partitions(spark, table):
+    keys = spark.createDataFrame([("b",)], "row_key string")
+    table.put(spark.createDataFrame([("b", "ext", "model", "m")], ops.CELL_SCHEMA))
+    table.delete_rows(keys)
+    assert ("ext", "model") not in table.partitions()
+    assert sorted(spark_rows(table.read())) == [("a", "cf", "q1", "v1"), ("a", "cf", "q2", "w")]

@@ -89,7 +89,7 @@ def test_backfill_is_rerunnable(spark, sf_dir):
     cells = prof.profile_cells(
         events, "mac", tagfn.map_entries("tags"), prof.day_qualifier(F.col("day")), extra_keys=["day"]
     )
-    quals = spark.createDataFrame([("day2026-03-10",), ("day2026-03-11",)], "qualifier string")
+    quals = ["day2026-03-10", "day2026-03-11"]
     store.replace_qualifiers("cf", quals, cells)
     once = sorted(spark_rows(store.read()))
     store.replace_qualifiers("cf", quals, cells)
