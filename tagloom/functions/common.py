@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def col_of(c: str | Column) -> Column:
@@ -53,3 +54,15 @@ def utc_instant(text: str) -> Column:
     """A literal instant from ISO text such as ``2026-03-15T00:00:00Z``."""
     clean = text.replace("T", " ").rstrip("Z")
     return F.from_utc_timestamp(F.to_timestamp(F.lit(clean)), F.current_timezone())
+
+
+def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """Map rows by column name onto a fixed record: missing columns become null, types are cast."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in struct.fields
+        ]
+    )

@@ -8,6 +8,7 @@ needs one day and three columns reads only those.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,3 +23,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, sql_text: str, args: dict | None = None) -> DataFrame:
     """Run a catalog query, with named parameters bound rather than pasted in."""
     return spark.sql(sql_text, args=args or None)
+
+
+def range_keys(spark: SparkSession, first: int, last: int, name: str = "key", partitions: int | None = None) -> DataFrame:
+    """Keys ``first`` to ``last`` inclusive as text, generated in parallel by the executors."""
+    return spark.range(first, last + 1, numPartitions=partitions).select(F.col("id").cast("string").alias(name))
