@@ -65,6 +65,11 @@ def _partition_filter(partitions: list[tuple[str, str]]):
     return cond
 
 
+def _sorted(cells: DataFrame) -> DataFrame:
+    """Range-partitioned by row key and sorted: every written file holds a disjoint key range."""
+    return cells.repartitionByRange("row_key").sortWithinPartitions("family", "qualifier", "row_key")
+
+
 class CellTable:
     """A catalog table of cells partitioned by family and qualifier."""
 
@@ -86,9 +91,10 @@ class CellTable:
 
     @classmethod
     def from_cells(cls, spark: SparkSession, name: str, root: str, cells: DataFrame) -> "CellTable":
-        """Register existing cells as a new table."""
+        """Register existing cells as a new table: one sorted, partitioned write, then one catalog step."""
         table = cls.create(spark, name, root)
-        table.load(table.stage_content(cells))
+        _sorted(ops.as_cells(cells)).write.mode("append").partitionBy(*PARTITION_COLS).parquet(f"{table.root}/base")
+        spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
         return table
 
     def read(self) -> DataFrame:
@@ -113,12 +119,7 @@ class CellTable:
         frozen = ops.as_cells(cells).checkpoint(eager=True)
         parts = [(r["family"], r["qualifier"]) for r in frozen.select(*PARTITION_COLS).distinct().collect()]
         path = f"{self.root}/stage-{uuid.uuid4().hex[:12]}"
-        (
-            frozen.repartitionByRange("row_key")
-            .sortWithinPartitions("family", "qualifier", "row_key")
-            .write.partitionBy(*PARTITION_COLS)
-            .parquet(path)
-        )
+        _sorted(frozen).write.partitionBy(*PARTITION_COLS).parquet(path)
         return StagedCells(path, parts)
 
     def load(self, staged: StagedCells, replaced: list[tuple[str, str]] | None = None) -> None:
