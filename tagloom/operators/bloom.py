@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.common import col_of
+from tagloom.session import ensure_checkpoint_dir
 
 BLOCK_SHIFT = 9
 BLOCK_BITS = 1 << BLOCK_SHIFT
@@ -121,6 +122,7 @@ def build(keys: DataFrame, key: str | Column, num_bits: int, num_hashes: int) ->
     )
     words = exploded.groupBy(F.col("b.word_index").alias("word_index")).agg(F.bit_or("b.mask").alias("word"))
     # The filter is a value reused by every probe: materialise it once.
+    ensure_checkpoint_dir(keys.sparkSession)
     return BloomFilter(words.checkpoint(eager=True), num_bits, num_hashes)
 
 

@@ -21,6 +21,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.session import ensure_checkpoint_dir
+
 log = logging.getLogger(__name__)
 
 
@@ -63,6 +65,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     Returns ``(node, component)`` for every node that appears in an edge.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     current = _orient(edges).checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.common import present_key, utc_instant
 from tagloom.functions.tags import map_entries
 from tagloom.operators.profile import tag_totals
+from tagloom.session import ensure_checkpoint_dir
 from tagloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -94,6 +95,7 @@ def pay_labels(orders: DataFrame, cutoff: str, horizon_days: int = 7) -> DataFra
 def train_and_score(
     events: DataFrame, orders: DataFrame, cutoff: str, train_share: float = 0.8, max_tags: int = 200
 ) -> PropensityRun:
+    ensure_checkpoint_dir(events.sparkSession)
     features, names = device_features(events, orders, cutoff, max_tags)
     labelled = features.join(pay_labels(orders, cutoff), "mac", "left").fillna(0.0, subset=["label"])
     bucket = F.pmod(F.xxhash64("mac"), F.lit(1000)) / F.lit(1000.0)
