@@ -26,6 +26,16 @@ from tagloom.streaming.runner import file_stream, run_batches, run_to_files
 INDEX_SCHEMA = "doc_id string, doc string, updated_at timestamp"
 
 
+def stream_to_kafka(messages: DataFrame, checkpoint: str, options: dict[str, str], name: str):
+    """Deliver a message stream to Kafka (``kafka.bootstrap.servers`` etc. in ``options``).
+
+    Progress is kept in ``checkpoint``; Kafka delivery is at least once, so
+    consumers deduplicate on the message offsets after a restart.
+    """
+    writer = messages.writeStream.queryName(name).format("kafka").option("checkpointLocation", checkpoint)
+    return writer.options(**options).start()
+
+
 def streaming_day_macs_topic(
     spark: SparkSession, tables_dir: str, topic_name: str = "device_mac", max_files_per_trigger: int | None = None
 ) -> DataFrame:
