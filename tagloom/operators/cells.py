@@ -29,27 +29,42 @@ def rows_to_cells(
     family: str,
     qualifier: str | Column,
     value: str | Column,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn each row into one cell; the qualifier may come from a column or text."""
+    """Turn each row into one cell; the qualifier is literal text or a column.
+
+    ``carry`` columns (such as a version time) are kept beside the cell.
+    """
     q = F.lit(qualifier) if isinstance(qualifier, str) else qualifier
     return df.select(
         col_of(row_key).cast("string").alias("row_key"),
         F.lit(family).alias("family"),
         q.cast("string").alias("qualifier"),
         col_of(value).cast("string").alias("value"),
+        *carry,
     )
 
 
-def columns_to_cells(df: DataFrame, row_key: str, family: str, columns: Sequence[str]) -> DataFrame:
-    """One cell per row and non-null column: the column name is the qualifier."""
+def columns_to_cells(
+    df: DataFrame, row_key: str, family: str, columns: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """One cell per row and non-null column: the column name is the qualifier.
+
+    Empty strings are values and are kept; ``carry`` columns stay beside the cell.
+    """
     stacked = df.select(
-        F.col(row_key).alias("row_key"),
+        F.col(row_key).cast("string").alias("row_key"),
+        *carry,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).cast("string").alias("value")) for c in columns])
         ).alias("c"),
     )
     return stacked.where(F.col("c.value").isNotNull()).select(
-        "row_key", F.lit(family).alias("family"), F.col("c.qualifier").alias("qualifier"), F.col("c.value").alias("value")
+        "row_key",
+        F.lit(family).alias("family"),
+        F.col("c.qualifier").alias("qualifier"),
+        F.col("c.value").alias("value"),
+        *carry,
     )
 
 

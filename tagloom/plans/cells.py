@@ -36,13 +36,7 @@ TAG_FIELDS = [
 def model_cells(links: DataFrame) -> DataFrame:
     """One ``ext:model`` cell per MAC from the link table: the latest day wins, then the greater model."""
     rows = links.where(present_key("mac") & F.col("model").isNotNull())
-    cells = rows.select(
-        F.col("mac").alias("row_key"),
-        F.lit("ext").alias("family"),
-        F.lit("model").alias("qualifier"),
-        F.col("model").alias("value"),
-        "day",
-    )
+    cells = ops.rows_to_cells(rows, "mac", "ext", "model", F.col("model"), carry=["day"])
     return ops.last_put_per_cell(cells, ["day"])
 
 
@@ -134,15 +128,5 @@ def device_tags_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest version that set it, ties going to the greater value.
     """
     tags = read_table(spark, tables_dir, "device_tags")
-    stacked = tags.select(
-        F.col("did").alias("row_key"),
-        "updated_at",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("qualifier"), F.col(c).alias("value")) for c in TAG_FIELDS])
-        ).alias("c"),
-    ).where(F.col("c.value").isNotNull())
-    cells = stacked.select(
-        "row_key", F.lit("info").alias("family"), F.col("c.qualifier").alias("qualifier"),
-        F.col("c.value").alias("value"), "updated_at",
-    )
+    cells = ops.columns_to_cells(tags, "did", "info", TAG_FIELDS, carry=["updated_at"])
     return ops.last_put_per_cell(cells, ["updated_at"])

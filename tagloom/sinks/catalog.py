@@ -26,11 +26,6 @@ def create_database(spark: SparkSession, location: str, prefix: str = "tagloom")
     return name
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
-
-
 def table_root(spark: SparkSession, name: str) -> str:
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
     return props[ROOT_PROPERTY]
@@ -59,16 +54,6 @@ def create_versioned_table(
     return True
 
 
-def register_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> None:
-    """Write ``df`` as the first version of a new table registered as ``name``."""
-    path = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    spark.sql(
-        f"CREATE TABLE {quote_name(name)} USING parquet LOCATION '{path}' "
-        f"TBLPROPERTIES ('{ROOT_PROPERTY}' = '{root}')"
-    )
-
-
 def replace_table_data(spark: SparkSession, name: str, df: DataFrame) -> str:
     """Write ``df`` as a new version of table ``name`` and switch the table to it.
 
