@@ -25,7 +25,7 @@ from tagloom.plans.activation import (
 from tagloom.plans.stores import job_database
 from tagloom.sinks import warehouse
 from tagloom.sinks.catalog import quote_name
-from tagloom.streaming.runner import file_stream, run_batches
+from tagloom.streaming.runner import run_batches, table_stream
 
 
 class StreamingActivation:
@@ -57,11 +57,15 @@ class StreamingActivation:
 
 
 def streaming_csv_ingest(
-    spark: SparkSession, tables_dir: str, name_glob: str = "csv_lines.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Load landed activation line files as they arrive; returns the loaded table."""
+    """Load landed activation line files as they arrive; returns the loaded table.
+
+    Each file of the ``csv_lines`` table holds whole landed files, so a
+    micro-batch never splits one.
+    """
     db, root = job_database(spark, "stream-activation")
     store = StreamingActivation(spark, db, root)
-    stream = file_stream(spark, tables_dir, name_glob, max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "csv_lines", max_files_per_trigger)
     run_batches(stream, store.process, f"{root}/checkpoint", f"activation_{db}")
     return store.read()

@@ -21,7 +21,7 @@ from tagloom.plans.stores import job_database
 from tagloom.session import new_work_dir
 from tagloom.sinks import catalog, topic
 from tagloom.sinks.keyed import latest_per_key
-from tagloom.streaming.runner import file_stream, run_batches, run_to_files
+from tagloom.streaming.runner import run_batches, table_stream, run_to_files
 
 INDEX_SCHEMA = "doc_id string, doc string, updated_at timestamp"
 
@@ -40,7 +40,7 @@ def streaming_day_macs_topic(
     spark: SparkSession, tables_dir: str, topic_name: str = "device_mac", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Publish the MAC of every landed link row; returns the topic once all input is taken."""
-    links = file_stream(spark, tables_dir, "device_ids.parquet", max_files_per_trigger)
+    links = table_stream(spark, tables_dir, "device_ids", max_files_per_trigger)
     messages = topic.message_frame(links.where(present_key("mac")), topic_name, F.col("mac"))
     root = new_work_dir(spark, f"stream-topic-{topic_name}")
     run_to_files(messages, f"{root}/topic", f"{root}/checkpoint", f"topic_{root.rsplit('-', 1)[-1]}")
@@ -71,6 +71,6 @@ def streaming_index_upsert(
     """Keep the tag document index current from a stream of record versions."""
     db, root = job_database(spark, "stream-index")
     index = VersionedIndex(spark, f"{db}.device_tags", f"{root}/device_tags")
-    stream = file_stream(spark, tables_dir, "device_tags.parquet", max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "device_tags", max_files_per_trigger)
     run_batches(stream, index.process, f"{root}/checkpoint", f"index_{db}")
     return index.read()

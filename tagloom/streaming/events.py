@@ -1,7 +1,9 @@
 """Streaming jobs over the behaviour log: duplicate removal and active devices per event date.
 
 Both keep bounded state in tables under the job's folder, written per
-micro-batch id so a replayed batch rewrites its own rows.
+micro-batch id so a replayed batch rewrites its own rows. Re-reading a
+micro-batch from its files is cheaper than caching its wide rows, so
+nothing is cached.
 
 * Dedup passes on the first copy of each event id. Within a batch the
   earliest-received copy wins; across batches a copy is dropped when its id
@@ -25,7 +27,7 @@ from tagloom.plans.activity import EVENT_COLUMNS
 from tagloom.plans.stores import job_database
 from tagloom.sinks import warehouse
 from tagloom.sinks.catalog import quote_name
-from tagloom.streaming.runner import file_stream, run_batches
+from tagloom.streaming.runner import run_batches, table_stream
 
 DEDUP_SCHEMA = (
     "event_id bigint, mac string, did string, day string, event_time timestamp, received_at timestamp, "
@@ -46,12 +48,12 @@ class StreamingDedup:
         warehouse.create_partitioned_table(spark, self.table, DEDUP_SCHEMA, "batch_id", f"{root}/events_first")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        others = [c for c in EVENT_COLUMNS if c != "event_id"]
-        firsts = batch.groupBy("event_id").agg(F.min_by(F.struct(*others), "received_at").alias("r"))
-        firsts = firsts.select("event_id", *[F.col(f"r.{c}").alias(c) for c in others]).checkpoint(eager=True)
-        earliest = firsts.agg(F.min("received_at")).first()[0]
+        earliest = batch.agg(F.min("received_at")).first()[0]
         if earliest is None:
             return
+        others = [c for c in EVENT_COLUMNS if c != "event_id"]
+        firsts = batch.groupBy("event_id").agg(F.min_by(F.struct(*others), "received_at").alias("r"))
+        firsts = firsts.select("event_id", *[F.col(f"r.{c}").alias(c) for c in others])
         since = earliest - dt.timedelta(days=self.state_days)
         seen = (
             self.spark.table(quote_name(self.table))
@@ -69,7 +71,7 @@ def streaming_event_dedup(spark: SparkSession, tables_dir: str, max_files_per_tr
     """Stream the behaviour log, passing on the first copy of each event id."""
     db, root = job_database(spark, "stream-dedup")
     store = StreamingDedup(spark, db, root)
-    stream = file_stream(spark, tables_dir, "device_events.parquet", max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "device_events", max_files_per_trigger)
     run_batches(stream, store.process, f"{root}/checkpoint", f"dedup_{db}")
     return store.read()
 
@@ -152,6 +154,6 @@ def streaming_active_devices(
     """Stream the behaviour log into distinct devices per event date; returns all dates."""
     db, root = job_database(spark, "stream-active")
     store = StreamingActiveDevices(spark, db, root)
-    stream = file_stream(spark, tables_dir, "device_events.parquet", max_files_per_trigger)
+    stream = table_stream(spark, tables_dir, "device_events", max_files_per_trigger)
     run_batches(stream, store.process, f"{root}/checkpoint", f"active_{db}")
     return store.read()

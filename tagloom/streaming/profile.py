@@ -19,7 +19,7 @@ from tagloom.operators.profile import day_qualifier, render_totals, tag_totals
 from tagloom.plans.stores import job_database
 from tagloom.sinks import warehouse
 from tagloom.sinks.catalog import quote_name
-from tagloom.streaming.runner import file_stream, run_batches
+from tagloom.streaming.runner import run_batches, table_stream
 
 PARTIAL_SCHEMA = "mac string, tag string, weight bigint, day string, batch_id bigint"
 CELL_SCHEMA = "row_key string, family string, value string, qualifier string"
@@ -57,22 +57,12 @@ class StreamingProfile:
         return self.spark.table(quote_name(self.cells)).select("row_key", "family", "qualifier", "value")
 
 
-def run_streaming_profile(
-    spark: SparkSession,
-    source_folder: str,
-    name_glob: str,
-    store: StreamingProfile,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
+def streaming_tag_profile(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Consume every landed behaviour-log file into the profile cells; returns the cells."""
-    stream = file_stream(spark, source_folder, name_glob, max_files_per_trigger)
-    run_batches(stream, store.process, checkpoint, f"profile_{store.cells.split('.')[0]}")
-    return store.read()
-
-
-def streaming_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the behaviour log into daily profile cells; returns the cells once all input is taken."""
     db, root = job_database(spark, "stream-profile")
     store = StreamingProfile(spark, db, root)
-    return run_streaming_profile(spark, tables_dir, "device_events.parquet", store, f"{root}/checkpoint")
+    stream = table_stream(spark, tables_dir, "device_events", max_files_per_trigger)
+    run_batches(stream, store.process, f"{root}/checkpoint", f"profile_{db}")
+    return store.read()

@@ -29,6 +29,17 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a source table kept as ``<name>.parquet``, whether one file or a folder of files."""
+    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet*")
+
+
 def run_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
