@@ -155,7 +155,7 @@ def profile_day_diff(
 
 def stored_day_cells(cells: DataFrame) -> DataFrame:
     """Profile cells of family ``cf`` whose qualifier is ``day`` plus a valid date."""
-    day_text = F.substring(F.col("qualifier"), 4, 100)
+    day_text = F.col("qualifier").substr(F.lit(4), F.length("qualifier"))
     parsed = F.try_to_date(day_text, "yyyy-MM-dd")
     ok = (
         (F.col("family") == "cf")
