@@ -113,13 +113,15 @@ class CellTable:
         """Write the complete new content of the partitions present in ``cells`` to a staging folder.
 
         Within each partition the files are sorted by row key and hold
-        disjoint key ranges. Cells are checkpointed first, so the staged
-        content no longer depends on the files it will replace.
+        disjoint key ranges. ``cells`` may read this very table: the staged
+        files go to a new folder and no stored file is changed or removed,
+        so nothing needs to be materialised first. The partitions filled
+        are read back from the staged folder's partition values.
         """
-        frozen = ops.as_cells(cells).checkpoint(eager=True)
-        parts = [(r["family"], r["qualifier"]) for r in frozen.select(*PARTITION_COLS).distinct().collect()]
         path = f"{self.root}/stage-{uuid.uuid4().hex[:12]}"
-        _sorted(frozen).write.partitionBy(*PARTITION_COLS).parquet(path)
+        _sorted(ops.as_cells(cells)).write.partitionBy(*PARTITION_COLS).parquet(path)
+        staged = self.spark.read.schema(STORED_SCHEMA).parquet(path).select(*PARTITION_COLS).distinct()
+        parts = [(r["family"], r["qualifier"]) for r in staged.collect()]
         return StagedCells(path, parts)
 
     def load(self, staged: StagedCells, replaced: list[tuple[str, str]] | None = None) -> None:
