@@ -16,55 +16,16 @@ bulk loads leave behind.
 
 from __future__ import annotations
 
-import re
-import uuid
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagloom.operators import cells as ops
-from tagloom.sinks.catalog import ROOT_PROPERTY, quote_name
+from tagloom.sinks.catalog import quote_name
+from tagloom.sinks.switched import Staged, SwitchedTable
 
 PARTITION_COLS = ["family", "qualifier"]
 STORED_SCHEMA = "row_key string, value string, family string, qualifier string"
 
 
-@dataclass
-class StagedCells:
-    """Cells written under ``path`` (one folder per partition) and the partitions they fill."""
-
-    path: str
-    partitions: list[tuple[str, str]]
-
-
-# Characters that Spark percent-encodes in partition folder names (Hive's rule).
-PATH_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
-
-
-def _escape(value: str) -> str:
-    """A partition value as Spark writes it in a folder name."""
-    return "".join(f"%{ord(ch):02X}" if ch in PATH_ESCAPED else ch for ch in value)
-
-
-def _unescape(text: str) -> str:
-    return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
-
-
-def _spec(family: str, qualifier: str) -> str:
-    def q(v: str) -> str:
-        return v.replace("\\", "\\\\").replace("'", "\\'")
-
-    return f"family = '{q(family)}', qualifier = '{q(qualifier)}'"
-
-
-def _partition_filter(partitions: list[tuple[str, str]]):
-    cond = F.lit(False)
-    for family, qualifier in partitions:
-        cond = cond | ((F.col("family") == F.lit(family)) & (F.col("qualifier") == F.lit(qualifier)))
-    return cond
-
-
 def _sorted(cells: DataFrame) -> DataFrame:
     """Range-partitioned by row key and sorted: every written file holds a disjoint key range."""
     return cells.repartitionByRange("row_key").sortWithinPartitions("family", "qualifier", "row_key")
@@ -77,16 +38,12 @@ class CellTable:
         self.spark = spark
         self.name = name
         self.root = root.rstrip("/")
+        self.table = SwitchedTable(spark, name, self.root, PARTITION_COLS, STORED_SCHEMA)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, root: str, family: str = "cf") -> "CellTable":
         """Create the table with one column family unless it already exists."""
-        if not spark.catalog.tableExists(name):
-            spark.sql(
-                f"CREATE TABLE {quote_name(name)} ({STORED_SCHEMA}) USING parquet "
-                f"PARTITIONED BY (family, qualifier) LOCATION '{root.rstrip('/')}/base' "
-                f"TBLPROPERTIES ('{ROOT_PROPERTY}' = '{root}', 'tagloom.families' = '{family}')"
-            )
+        SwitchedTable.open(spark, name, root, STORED_SCHEMA, PARTITION_COLS, {"tagloom.families": family})
         return cls(spark, name, root)
 
     @classmethod
@@ -99,58 +56,35 @@ class CellTable:
 
     def read(self) -> DataFrame:
         """All cells, in the canonical column order."""
-        return self.spark.table(quote_name(self.name)).select(*ops.CELL_COLUMNS)
+        return self.table.read().select(*ops.CELL_COLUMNS)
 
     def partitions(self) -> list[tuple[str, str]]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()
-        out = []
-        for r in rows:
-            parts = dict(p.split("=", 1) for p in r["partition"].split("/"))
-            out.append((_unescape(parts["family"]), _unescape(parts["qualifier"])))
-        return out
-
-    def stage_content(self, cells: DataFrame) -> StagedCells:
+        return self.table.partitions()
+
+    def stage_content(self, cells: DataFrame) -> Staged:
         """Write the complete new content of the partitions present in ``cells`` to a staging folder.
 
         Within each partition the files are sorted by row key and hold
         disjoint key ranges. ``cells`` may read this very table: the staged
-        files go to a new folder and no stored file is changed or removed,
-        so nothing needs to be materialised first. The partitions filled
-        are read back from the staged folder's partition values.
+        files go to a new folder and no stored file is changed or removed.
         """
-        path = f"{self.root}/stage-{uuid.uuid4().hex[:12]}"
-        _sorted(ops.as_cells(cells)).write.partitionBy(*PARTITION_COLS).parquet(path)
-        staged = self.spark.read.schema(STORED_SCHEMA).parquet(path).select(*PARTITION_COLS).distinct()
-        parts = [(r["family"], r["qualifier"]) for r in staged.collect()]
-        return StagedCells(path, parts)
+        return self.table.stage(ops.as_cells(cells).select("row_key", "value", *PARTITION_COLS), _sorted)
 
-    def load(self, staged: StagedCells, replaced: list[tuple[str, str]] | None = None) -> None:
+    def load(self, staged: Staged, replaced: list[tuple[str, str]] | None = None) -> None:
         """Point each staged partition at its staged folder; drop ``replaced`` partitions left empty."""
-        existing = set(self.partitions())
-        for family, qualifier in staged.partitions:
-            folder = f"{staged.path}/family={_escape(family)}/qualifier={_escape(qualifier)}"
-            spec = _spec(family, qualifier)
-            if (family, qualifier) in existing:
-                self.spark.sql(f"ALTER TABLE {quote_name(self.name)} PARTITION ({spec}) SET LOCATION '{folder}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {quote_name(self.name)} ADD PARTITION ({spec}) LOCATION '{folder}'")
-        emptied = [p for p in (replaced or []) if p in existing and p not in set(staged.partitions)]
-        if emptied:
-            specs = ", ".join(f"PARTITION ({_spec(f, q)})" for f, q in emptied)
-            self.spark.sql(f"ALTER TABLE {quote_name(self.name)} DROP IF EXISTS {specs}")
-        self.spark.sql(f"REFRESH TABLE {quote_name(self.name)}")
-
-    def read_staged(self, staged: StagedCells) -> DataFrame:
+        self.table.load(staged, replaced)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
         """The staged cells themselves, in the canonical column order."""
         return self.spark.read.schema(STORED_SCHEMA).parquet(staged.path).select(*ops.CELL_COLUMNS)
 
-    def stage(self, incoming: DataFrame) -> StagedCells:
+    def stage(self, incoming: DataFrame) -> Staged:
         """Stage a batch of puts (one cell per key) merged with the partitions it touches."""
-        touched = [(r["family"], r["qualifier"]) for r in incoming.select(*PARTITION_COLS).distinct().collect()]
-        stored = self.read().where(_partition_filter(touched))
+        touched = self.table.touched(incoming)
+        stored = self.read().where(self.table.partition_filter(touched))
         return self.stage_content(ops.apply_puts(stored, incoming))
 
-    def bulk_load(self, staged: StagedCells) -> None:
+    def bulk_load(self, staged: Staged) -> None:
         """Load staged cells in one step: their partitions switch to the staged files."""
         self.load(staged)
 
@@ -160,11 +94,10 @@ class CellTable:
 
     def delete_rows(self, keys: DataFrame, key_col: str = "row_key") -> None:
         """Remove every cell of the named row keys, rewriting only partitions holding them."""
-        hit = ops.get_rows(self.read(), keys, key_col)
-        touched = [(r["family"], r["qualifier"]) for r in hit.select(*PARTITION_COLS).distinct().collect()]
+        touched = self.table.touched(ops.get_rows(self.read(), keys, key_col))
         if not touched:
             return
-        kept = ops.delete_rows(self.read().where(_partition_filter(touched)), keys, key_col)
+        kept = ops.delete_rows(self.read().where(self.table.partition_filter(touched)), keys, key_col)
         self.load(self.stage_content(kept), replaced=touched)
 
     def replace_qualifiers(self, family: str, qualifiers: list[str], cells: DataFrame) -> None:

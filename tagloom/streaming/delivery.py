@@ -7,7 +7,8 @@
 * Tag record versions may arrive in any order. The index keeps, per device,
   the version with the latest ``updated_at`` (ties to the greater document
   text); an older version arriving later changes nothing, and a replayed
-  batch leaves the index as it was.
+  batch leaves the index as it was. Each batch rewrites only the id hash
+  buckets its versions fall in.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from tagloom.functions.common import present_key
 from tagloom.plans.documents import tag_documents
 from tagloom.plans.stores import job_database
 from tagloom.session import new_work_dir
-from tagloom.sinks import catalog, topic
+from tagloom.sinks import topic
 from tagloom.sinks.keyed import latest_per_key
+from tagloom.sinks.switched import SwitchedTable, key_bucket
 from tagloom.streaming.runner import run_batches, table_stream, run_to_files
 
-INDEX_SCHEMA = "doc_id string, doc string, updated_at timestamp"
 
 
 def stream_to_kafka(messages: DataFrame, checkpoint: str, options: dict[str, str], name: str):
@@ -48,21 +49,25 @@ def streaming_day_macs_topic(
 
 
 class VersionedIndex:
-    """A document index that keeps the newest version of each document."""
+    """A document index that keeps the newest version of each document, bucketed by id."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str):
+    SCHEMA = "doc_id string, doc string, updated_at timestamp, bucket int"
+
+    def __init__(self, spark: SparkSession, name: str, root: str, buckets: int = 64):
         self.spark = spark
-        self.name = name
-        catalog.create_versioned_table(spark, name, INDEX_SCHEMA, root)
+        self.buckets = buckets
+        self.table = SwitchedTable.open(spark, name, root, self.SCHEMA, ["bucket"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         incoming = tag_documents(batch).select(F.col("did").alias("doc_id"), "doc", "updated_at")
-        stored = self.spark.table(catalog.quote_name(self.name))
+        incoming = incoming.withColumn("bucket", key_bucket("doc_id", self.buckets)).checkpoint(eager=True)
+        touched = self.table.touched(incoming)
+        stored = self.table.read().where(self.table.partition_filter(touched))
         merged = latest_per_key(stored.unionByName(incoming), ["doc_id"], ["updated_at", "doc"])
-        catalog.replace_table_data(self.spark, self.name, merged)
+        self.table.load(self.table.stage(merged.select("doc_id", "doc", "updated_at", "bucket")))
 
     def read(self) -> DataFrame:
-        return self.spark.table(catalog.quote_name(self.name)).select("doc_id", "doc")
+        return self.table.read().select("doc_id", "doc")
 
 
 def streaming_index_upsert(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tagloom.functions.common import utc_instant
 from tagloom.plans import documents, keyvalue, links, load_sql
 from tagloom.plans.stores import job_database
-from tagloom.sinks import catalog
 from tagloom.sinks.keyed import upsert_columns
 from tagloom.sources import kv as kv_source
 from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
@@ -134,9 +133,8 @@ def test_link_upsert_twice_unchanged(spark, sf_dir):
     batch = links.link_projection(links.links_of_day(spark, sf_dir, "2026-03-10"))
     batch = batch.groupBy("mac").agg(F.max("uid").alias("uid"), F.first("did").alias("did"))
     db, root = job_database(spark, "links-test")
-    name = f"{db}.links"
-    catalog.create_versioned_table(spark, name, links.LINK_SCHEMA, f"{root}/links")
-    links.upsert_links(spark, name, batch)
-    once = sorted(spark_rows(spark.table(name)), key=str)
-    links.upsert_links(spark, name, batch)
-    assert sorted(spark_rows(spark.table(name)), key=str) == once
+    store = links.open_link_store(spark, f"{db}.links", f"{root}/links")
+    links.upsert_links(store, batch)
+    once = sorted(spark_rows(store.read()), key=str)
+    links.upsert_links(store, batch)
+    assert sorted(spark_rows(store.read()), key=str) == once
