@@ -1,16 +1,14 @@
-"""Catalog tables whose files are replaced by switching their location.
+"""Catalog helpers: job databases, quoted names and table drops.
 
-A table being read is never overwritten in place: Spark would delete its
-input before reading it. Instead each new version of a table is written to
-a fresh folder beside the old one and the catalog entry is pointed at it.
-Readers see either the old or the new version, never a half-written one.
+Each job run gets its own database under its work folder, so concurrent
+runs never see each other's tables.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 ROOT_PROPERTY = "tagloom.root"
 
@@ -26,48 +24,6 @@ def create_database(spark: SparkSession, location: str, prefix: str = "tagloom")
     return name
 
 
-def table_root(spark: SparkSession, name: str) -> str:
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
-    return props[ROOT_PROPERTY]
-
-
-def create_versioned_table(
-    spark: SparkSession,
-    name: str,
-    schema_ddl: str,
-    root: str,
-    properties: dict[str, str] | None = None,
-) -> bool:
-    """Create an external Parquet table with its first version under ``root``.
-
-    Returns False, changing nothing, when the table already exists.
-    """
-    if spark.catalog.tableExists(name):
-        return False
-    props = {ROOT_PROPERTY: root, **(properties or {})}
-    prop_sql = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-    first = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({schema_ddl}) USING parquet "
-        f"LOCATION '{first}' TBLPROPERTIES ({prop_sql})"
-    )
-    return True
-
-
-def replace_table_data(spark: SparkSession, name: str, df: DataFrame) -> str:
-    """Write ``df`` as a new version of table ``name`` and switch the table to it.
-
-    ``df`` may read the table itself: the new files go to a new folder and
-    the switch happens only after the write succeeded.
-    """
-    root = table_root(spark, name)
-    path = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {quote_name(name)}")
-    return path
-
-
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table if it exists; a missing table is not an error."""
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
