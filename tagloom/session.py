@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Remove reliable-checkpoint files once nothing refers to them, so long
+    # streaming runs do not accumulate one copy per micro-batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
