@@ -66,9 +66,8 @@ def test_keys_order_as_bytes(spark):
     keys = ["é", "z", "2", "10"]
     cells = spark.createDataFrame([(k, "cf", "q", "v") for k in keys], ops.CELL_SCHEMA)
     assert [r[0] for r in cells.orderBy("row_key").collect()] == ["10", "2", "z", "é"]
-    assert [r[0] for r in ops.key_range(cells, "2", "é").collect()] == ["2", "z"] or sorted(
-        r[0] for r in ops.key_range(cells, "2", "é").collect()
-    ) == ["2", "z"]
+    assert sorted(r[0] for r in ops.key_range(cells, "2", "é").collect()) == ["2", "z"]
+    assert sorted(r[0] for r in ops.key_range(cells, "z", "").collect()) == ["z", "é"]
     assert sorted(r[0] for r in ops.key_range(cells, "", "2").collect()) == ["10"]
 
 
