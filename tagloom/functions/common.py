@@ -20,40 +20,43 @@ def present_key(c: str | Column) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def utc_wall_clock(ts: str | Column) -> Column:
-    """Shift an instant so that rendering it in the session time zone shows UTC.
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
-    Date parts and formats taken from the result are UTC whatever the
-    session's zone is.
-    """
-    return F.to_utc_timestamp(col_of(ts), F.current_timezone())
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, computed from its epoch value (no session time zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
-def utc_format(ts: str | Column, fmt: str) -> Column:
-    """Render an instant as text in UTC."""
-    return F.date_format(utc_wall_clock(ts), fmt)
 
+def utc_hour(ts: str | Column) -> Column:
+    """The UTC hour (0-23) of an instant."""
+    return F.floor(F.pmod(F.unix_micros(col_of(ts)), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
 
-def utc_date(ts: str | Column) -> Column:
-    """The UTC calendar date of an instant."""
-    return F.to_date(utc_wall_clock(ts))
 
+def utc_format(ts: str | Column, date_fmt: str) -> Column:
+    """Render the UTC date of an instant with a date-only pattern such as ``yyyyMM``."""
+    return F.date_format(utc_date(ts), date_fmt)
 
-def utc_hour(ts: str | Column) -> Column:
-    """The UTC hour of an instant."""
-    return F.hour(utc_wall_clock(ts))
+
+def utc_midnight(day: str | Column) -> Column:
+    """The instant a date starts in UTC."""
+    return F.timestamp_micros(F.unix_date(F.to_date(col_of(day))).cast("long") * F.lit(MICROS_PER_DAY))
 
 
 def parse_utc_timestamp(text: str | Column, fmt: str) -> Column:
-    """Parse wall-clock text written in UTC into an instant; bad text gives null."""
-    local = F.try_to_timestamp(col_of(text), F.lit(fmt))
-    return F.from_utc_timestamp(local, F.current_timezone())
+    """Parse wall-clock text written in UTC into an instant; text not matching ``fmt`` gives null.
+
+    The text is read with an explicit ``+00:00`` offset, so the session's
+    time zone (and its daylight-saving gaps) plays no part.
+    """
+    return F.try_to_timestamp(F.concat(col_of(text), F.lit("+00:00")), F.lit(f"{fmt}XXX"))
 
 
 def utc_instant(text: str) -> Column:
     """A literal instant from ISO text such as ``2026-03-15T00:00:00Z``."""
     clean = text.replace("T", " ").rstrip("Z")
-    return F.from_utc_timestamp(F.to_timestamp(F.lit(clean)), F.current_timezone())
+    return F.to_timestamp(F.lit(f"{clean}+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
 
 
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.common import present_key, utc_date
+from tagloom.functions.common import present_key, utc_date, utc_midnight
 from tagloom.plans.activity import EVENT_COLUMNS
 from tagloom.plans.stores import job_database
 from tagloom.sinks import warehouse
@@ -124,8 +124,7 @@ class StreamingActiveDevices:
         if horizon is None:
             return
         open_dates = self.spark.table(quote_name(self.partials)).select("event_date").distinct()
-        utc_midnight = F.from_utc_timestamp(F.col("event_date").cast("timestamp"), F.current_timezone())
-        closes_at = F.timestamp_add("HOUR", F.lit(24 + self.late_hours), utc_midnight)
+        closes_at = F.timestamp_add("HOUR", F.lit(24 + self.late_hours), utc_midnight("event_date"))
         # Dates whose last countable row has passed; a bounded list of dates.
         due = [r["event_date"] for r in open_dates.where(closes_at < F.lit(horizon)).collect()]
         if not due:
