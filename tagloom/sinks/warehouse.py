@@ -83,16 +83,23 @@ def drop_partition(spark: SparkSession, name: str, value: str, partition_col: st
     spark.sql(f"ALTER TABLE {quote_name(name)} DROP IF EXISTS PARTITION ({partition_col} = '{value}')")
 
 
-def drop_partitions_matching(spark: SparkSession, name: str, spec: dict[str, str]) -> int:
-    """Drop every partition whose leading partition values equal ``spec``; returns how many."""
+def drop_partitions_matching(
+    spark: SparkSession, name: str, spec: dict[str, str], keep: dict[str, str] | None = None
+) -> int:
+    """Drop every partition whose values equal ``spec``, except those also matching ``keep``.
+
+    Returns how many partitions were dropped.
+    """
     where = ", ".join(f"{k} = '{v}'" for k, v in spec.items())
     listed = [r["partition"] for r in spark.sql(f"SHOW PARTITIONS {quote_name(name)} PARTITION ({where})").collect()]
-    if not listed:
-        return 0
     specs = []
     for text in listed:
         parts = [p.split("=", 1) for p in text.split("/")]
+        if keep and all(dict(parts).get(k) == v for k, v in keep.items()):
+            continue
         specs.append("PARTITION (" + ", ".join(f"{k} = '{v}'" for k, v in parts) + ")")
+    if not specs:
+        return 0
     spark.sql(f"ALTER TABLE {quote_name(name)} DROP IF EXISTS {', '.join(specs)}")
     return len(specs)
 

@@ -1,11 +1,17 @@
 """Daily profile cells kept current from the behaviour-log stream.
 
 Each micro-batch is reduced to per-``(mac, day, tag)`` partial totals,
-written under its own batch id (a replayed batch rewrites its own partials,
-never adds them twice). The cells of every load day the batch touched are
-then recomputed from all partials of those days and overwrite those days'
-qualifier partitions of the cell table. Rows arriving late carry their own
+written under its own batch id. The cells of every load day the batch
+touched are recomputed from that day's totals and overwrite the day's
+qualifier partition of the cell table. Rows arriving late carry their own
 load day and update that day's cells.
+
+State stays one partition per day: after the cells are written, the day's
+merged totals are stored as a compacted partition under the batch id and
+the older partials are dropped. A merge uses the latest compacted totals of
+a day plus the raw partials of later batches only, so a crash between the
+compaction and the drop double-counts nothing, and a batch replayed after
+its compaction is recognised and skipped.
 """
 
 from __future__ import annotations
@@ -21,7 +27,7 @@ from tagloom.sinks import warehouse
 from tagloom.sinks.catalog import quote_name
 from tagloom.streaming.runner import run_batches, table_stream
 
-PARTIAL_SCHEMA = "mac string, tag string, weight bigint, day string, batch_id bigint"
+PARTIAL_SCHEMA = "mac string, tag string, weight bigint, compacted boolean, day string, batch_id bigint"
 CELL_SCHEMA = "row_key string, family string, value string, qualifier string"
 
 
@@ -37,21 +43,47 @@ class StreamingProfile:
         )
         warehouse.create_partitioned_table(spark, self.cells, CELL_SCHEMA, "qualifier", f"{root}/profile_cells")
 
+    def _stored(self) -> DataFrame:
+        return self.spark.table(quote_name(self.partials))
+
+    def _already_compacted(self, batch_id: int) -> bool:
+        done = self._stored().where((F.col("batch_id") == F.lit(batch_id)) & F.col("compacted")).limit(1)
+        return len(done.take(1)) > 0
+
+    def _current_totals(self, days: list[str]) -> DataFrame:
+        """Per day: the latest compacted totals plus raw partials of later batches, summed."""
+        rows = self._stored().where(F.col("day").isin(days))
+        latest = rows.where(F.col("compacted")).groupBy("day").agg(F.max("batch_id").alias("_base"))
+        base = F.coalesce(F.col("_base"), F.lit(-1))
+        live = rows.join(F.broadcast(latest), "day", "left").where(
+            (F.col("compacted") & (F.col("batch_id") == base)) | (~F.col("compacted") & (F.col("batch_id") > base))
+        )
+        return live.groupBy("mac", "day", "tag").agg(F.sum("weight").alias("weight"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._already_compacted(batch_id):
+            return
         rows = batch.where(present_key("mac"))
         partial = tag_totals(rows, ["mac", "day"], map_entries("tags"), keep_tagless_keys=True)
-        staged = partial.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        staged = (
+            partial.withColumn("compacted", F.lit(False))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .checkpoint(eager=True)
+        )
         warehouse.overwrite_partitions(staged, self.partials)
         days = [r["day"] for r in staged.select("day").distinct().collect()]
         if not days:
             return
-        merged = self.spark.table(quote_name(self.partials)).where(F.col("day").isin(days))
-        totals = merged.groupBy("mac", "day", "tag").agg(F.sum("weight").alias("weight"))
+        totals = self._current_totals(days).checkpoint(eager=True)
         rendered = render_totals(totals, ["mac", "day"])
         cells = rendered.select(
             F.col("mac").alias("row_key"), F.lit("cf").alias("family"), "value", day_qualifier(F.col("day")).alias("qualifier")
         )
         warehouse.overwrite_partitions(cells, self.cells)
+        compacted = totals.withColumn("compacted", F.lit(True)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        warehouse.overwrite_partitions(compacted, self.partials)
+        for day in days:
+            warehouse.drop_partitions_matching(self.spark, self.partials, {"day": day}, keep={"batch_id": str(batch_id)})
 
     def read(self) -> DataFrame:
         return self.spark.table(quote_name(self.cells)).select("row_key", "family", "qualifier", "value")
