@@ -80,10 +80,25 @@ class StreamingProfile:
             F.col("mac").alias("row_key"), F.lit("cf").alias("family"), "value", day_qualifier(F.col("day")).alias("qualifier")
         )
         warehouse.overwrite_partitions(cells, self.cells)
+        self._compact(days, batch_id, totals)
+
+    def _compact(self, days: list[str], batch_id: int, totals: DataFrame) -> None:
+        """Keep the touched days' totals as this batch's compacted partitions; drop their older partials.
+
+        Nothing is done when the touched days hold no other batch's partials.
+        """
+        listed = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.partials)}").collect()
+        older = []
+        for r in listed:
+            spec = dict(p.split("=", 1) for p in r["partition"].split("/"))
+            if spec["day"] in days and spec["batch_id"] != str(batch_id):
+                older.append(spec)
+        if not older:
+            return
         compacted = totals.withColumn("compacted", F.lit(True)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         warehouse.overwrite_partitions(compacted, self.partials)
-        for day in days:
-            warehouse.drop_partitions_matching(self.spark, self.partials, {"day": day}, keep={"batch_id": str(batch_id)})
+        specs = ", ".join(f"PARTITION (day = '{o['day']}', batch_id = {o['batch_id']})" for o in older)
+        self.spark.sql(f"ALTER TABLE {quote_name(self.partials)} DROP IF EXISTS {specs}")
 
     def read(self) -> DataFrame:
         return self.spark.table(quote_name(self.cells)).select("row_key", "family", "qualifier", "value")
