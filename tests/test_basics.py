@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tagloom.functions.common import conform
 from tagloom.functions.dates import days_between, period_spine, run_dates

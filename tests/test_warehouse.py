@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagloom.functions.text import strip_delimiters
 from tagloom.plans import load_sql
