@@ -32,11 +32,14 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    max_partition_bytes: int | None = None,
 ) -> SparkSession:
     """Return a session with the settings the jobs expect.
 
     ``shuffle_partitions`` should be sized so one shuffle partition fits in
-    executor memory at the target scale; AQE coalesces small ones at run time.
+    executor memory at the target scale; AQE coalesces small ones at run time
+    and splits skewed join partitions. ``max_partition_bytes`` sets how much
+    of a Parquet file one scan task reads.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -44,6 +47,8 @@ def build_session(
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if max_partition_bytes:
+        settings["spark.sql.files.maxPartitionBytes"] = str(max_partition_bytes)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
