@@ -1,4 +1,4 @@
-"""Text clean-up for delimited exports."""
+"""Text clean-up for delimited exports and for names sent in varying case or spacing."""
 
 from __future__ import annotations
 
@@ -24,3 +24,12 @@ def strip_delimiters_all(df: DataFrame) -> DataFrame:
         for f in df.schema.fields
     ]
     return df.select(*cols)
+
+
+def fold_name(c: str | Column) -> Column:
+    """Lower-case a name and drop the spaces around it, so ``'  Movie'`` and ``'movie'`` agree.
+
+    Only the space character is trimmed; inner spaces and other characters
+    stay. Null stays null.
+    """
+    return F.lower(F.trim(col_of(c)))

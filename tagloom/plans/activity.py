@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.common import present_key, utc_format
 from tagloom.functions.dates import period_spine, spine_bounds
+from tagloom.functions.text import fold_name
 from tagloom.operators.periods import period_start_of
 from tagloom.sources.tables import read_table
 
@@ -87,6 +88,37 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def event_type_cleanup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day, event types sent as a case or spacing variant of a known type.
+
+    A type is known when some row carries it already clean (lower case, no
+    surrounding spaces); a variant is a different spelling that folds to it,
+    such as ``'PLAY'`` or ``' play'``. Each variant gets its rows, distinct
+    present MACs and the sorted distinct app versions sending it, to find the
+    client to fix.
+
+    The known types come from one narrow scan reduced to a handful of rows per
+    task; only the variant rows reach the distinct-count shuffle, and the join
+    is between two small aggregates.
+    """
+    ev = events(spark, tables_dir).select("day", "event_type", "mac", "app_version")
+    clean = F.col("event_type") == fold_name("event_type")
+    known = ev.where(clean).select(F.col("event_type").alias("known_type")).distinct()
+    variants = (
+        ev.where(~clean)
+        .groupBy("day", "event_type")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.countDistinct(F.when(present_key("mac"), F.col("mac"))).alias("devices"),
+            F.array_sort(F.collect_set("app_version")).alias("app_versions"),
+        )
+        .withColumn("known_type", fold_name("event_type"))
+    )
+    return variants.join(known, "known_type").select(
+        "day", "event_type", "known_type", "rows", "devices", "app_versions"
+    )
+
+
 def weekly_active_devices(
     spark: SparkSession,
     tables_dir: str,

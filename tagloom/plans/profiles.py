@@ -13,6 +13,7 @@ the sample run used throughout the documentation.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from tagloom.functions import tags as tagfn
 from tagloom.functions.common import present_key, utc_hour
 from tagloom.functions.dates import days_between, shift_day
+from tagloom.functions.text import fold_name
 from tagloom.operators import profile as prof
 from tagloom.plans.stores import profile_store
+from tagloom.sinks.cells import CellTable
 from tagloom.session import new_work_dir
 from tagloom.sinks import topic as topics
 from tagloom.sources.tables import read_table
@@ -116,6 +119,19 @@ def device_tag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.tag_totals(events, ["mac"], tagfn.map_entries("tags"))
 
 
+def normalised_tag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-form weight totals per device and folded tag name over the whole log.
+
+    Tag names that differ only in case or surrounding spaces (``'Movie'``,
+    ``'  movie'``) count as one interest. Folding happens inside the entry
+    array before the merge, so the same partial aggregation as the exact
+    totals collapses a hot MAC before the shuffle.
+    """
+    events = read_table(spark, tables_dir, "device_events").where(present_key("mac"))
+    folded = F.transform(tagfn.map_entries("tags"), lambda e: tagfn.entry(fold_name(e["tag"]), e["weight"]))
+    return prof.tag_totals(events, ["mac"], folded)
+
+
 def tag_daily_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load day and tag: devices and events carrying it and its total weight.
 
@@ -229,3 +245,63 @@ def profile_backfill(
     store = profile_store(spark, tables_dir, "profile_backfill")
     store.replace_qualifiers("cf", qualifiers, cells)
     return store.read()
+
+
+DAY_QUALIFIER = re.compile(r"^day([0-9]{4}-[0-9]{2}-[0-9]{2})$")
+
+
+def _qualifier_day(qualifier: str) -> str | None:
+    """The date text of a valid ``day<yyyy-MM-dd>`` qualifier, else None."""
+    m = DAY_QUALIFIER.match(qualifier)
+    if not m:
+        return None
+    try:
+        dt.date.fromisoformat(m.group(1))
+    except ValueError:
+        return None
+    return m.group(1)
+
+
+def compact_day_cells(store: CellTable, cutoff: str) -> None:
+    """Fold the store's daily profile cells before ``cutoff`` into one cell per device and month.
+
+    Day cells (family ``cf``, qualifier ``day<yyyy-MM-dd>``) older than the
+    cutoff are parsed, merged with any month cell already stored for the same
+    month (``month<yyyy-MM>``), summed per device, month and tag, and written
+    back as one month cell per device; the folded day partitions are dropped
+    in the same switch. Copies of a stored cell count once. Running again
+    with the same cutoff finds no day cells left and changes nothing.
+
+    The day list comes from the table's partition list, so only the folded
+    partitions are read; the merge is the same two-step aggregation as the
+    daily job, so a device with many days is reduced before the shuffle.
+    """
+    day_parts = {q: d for f, q in store.partitions() if f == "cf" for d in [_qualifier_day(q)] if d and d < cutoff}
+    if not day_parts:
+        return
+    month_quals = [f"month{m}" for m in sorted({d[:7] for d in day_parts.values()})]
+    folded = (
+        store.read()
+        .where((F.col("family") == "cf") & F.col("qualifier").isin([*day_parts, *month_quals]))
+        .dropDuplicates(["row_key", "qualifier"])
+        .select(
+            "row_key",
+            F.when(F.col("qualifier").startswith("day"), F.col("qualifier").substr(4, 7))
+            .otherwise(F.col("qualifier").substr(6, 7))
+            .alias("month"),
+            tagfn.parse_tag_string("value").alias("entries"),
+        )
+    )
+    totals = prof.tag_totals(folded, ["row_key", "month"], F.col("entries"), keep_tagless_keys=True)
+    rendered = prof.render_totals(totals, ["row_key", "month"])
+    cells = rendered.select(
+        "row_key", F.lit("cf").alias("family"), F.concat(F.lit("month"), F.col("month")).alias("qualifier"), "value"
+    )
+    store.replace_qualifiers("cf", [*day_parts, *month_quals], cells)
+
+
+def profile_compaction(spark: SparkSession, tables_dir: str, cutoff: str = "2026-02-15") -> DataFrame:
+    """The stored profile table after folding day cells before ``cutoff`` into month cells."""
+    store = profile_store(spark, tables_dir, "profile_compaction")
+    compact_day_cells(store, cutoff)
+    return store.read()
