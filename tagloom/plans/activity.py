@@ -193,6 +193,38 @@ def mac_did_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.where(F.col("did_count") >= 2)
 
 
+def mac_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MACs stored under more than one spelling (case or surrounding spaces), with rows per spelling.
+
+    Every present MAC of the behaviour log and the link table is folded to
+    lower case without surrounding spaces; a folded MAC written in two or
+    more exact spellings splits one device into several keys. Each spelling
+    gets its behaviour rows, link rows and the number of spellings of its
+    folded MAC, so the sending clients can be fixed before identities are
+    built.
+
+    Both tables are reduced to one row per exact spelling before anything is
+    joined, so the placeholder MAC costs one row; the spelling count is an
+    aggregate over those few rows per folded MAC.
+    """
+    ev = read_table(spark, tables_dir, "device_events").where(present_key("mac"))
+    links = read_table(spark, tables_dir, "device_ids").where(present_key("mac"))
+    per_event = ev.groupBy("mac").agg(F.count(F.lit(1)).alias("event_rows"))
+    per_link = links.groupBy("mac").agg(F.count(F.lit(1)).alias("link_rows"))
+    spellings = (
+        per_event.join(per_link, "mac", "full")
+        .select(
+            fold_name("mac").alias("mac_key"),
+            "mac",
+            F.coalesce("event_rows", F.lit(0)).alias("event_rows"),
+            F.coalesce("link_rows", F.lit(0)).alias("link_rows"),
+        )
+        .where(F.col("mac_key") != F.lit(""))
+    )
+    counts = spellings.groupBy("mac_key").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") >= 2)
+    return spellings.join(counts, "mac_key").select("mac_key", "mac", "event_rows", "link_rows", "spellings")
+
+
 def monthly_pay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per creation month (UTC) and normalised status: count, total, truncated and exact mean."""
     orders = read_table(spark, tables_dir, "pay_orders").select(

@@ -120,3 +120,44 @@ def test_cleanup_report_against_brute_force(spark, tmp_path):
     }
     assert got == want_rows
     assert ("2026-03-02", "Zap") not in got
+
+
+def test_mac_spelling_variants_match_sql(spark, sf_dir, duck):
+    got = spark_rows(activity.mac_spelling_variants(spark, sf_dir))
+    assert got, "the tables carry upper-case MACs"
+    assert_same_rows(got, duck_rows(duck, load_sql("mac_spelling_variants")))
+
+
+def test_mac_spelling_variants_match_sql_on_odd_rows(spark, odd_dir):
+    got = spark_rows(activity.mac_spelling_variants(spark, odd_dir))
+    assert_same_rows(got, duck_rows(duck_for(odd_dir), load_sql("mac_spelling_variants")))
+
+
+def test_mac_spelling_variants_against_brute_force(spark, tmp_path):
+    # Made-up MACs: upper case, padded, an all-space MAC, one seen only in links,
+    # and a MAC with a single spelling.
+    event_macs = ["aa:01", "AA:01", "AA:01", " aa:01", "bb:02", "   ", None, "", "cc:03"]
+    link_macs = ["aa:01", "Cc:03", "dd:04", "DD:04 ", None]
+    events = [_event(i, m, "2026-03-01", "play", None) for i, m in enumerate(event_macs)]
+    _write_events(spark, tmp_path, events)
+    spark.createDataFrame([(m, "d", "2026-03-01") for m in link_macs], "mac string, did string, day string").write.parquet(
+        str(tmp_path / "device_ids.parquet")
+    )
+    per: dict[str, list[int]] = {}
+    for m in event_macs:
+        if m:
+            per.setdefault(m, [0, 0])[0] += 1
+    for m in link_macs:
+        if m:
+            per.setdefault(m, [0, 0])[1] += 1
+    groups: dict[str, list[str]] = {}
+    for m in per:
+        key = m.strip(" ").lower()
+        if key:
+            groups.setdefault(key, []).append(m)
+    want = {
+        (key, m, per[m][0], per[m][1], len(ms)) for key, ms in groups.items() if len(ms) >= 2 for m in ms
+    }
+    got = {tuple(r) for r in activity.mac_spelling_variants(spark, str(tmp_path)).collect()}
+    assert got == want
+    assert ("dd:04", "DD:04 ", 0, 1, 2) in got and not any(r[0] == "bb:02" for r in got)
