@@ -23,9 +23,12 @@ JOBS = {
     "profile_backfill": "tagloom.plans.profiles",
     "profile_cells_bulk_load": "tagloom.plans.profiles",
     "profile_to_topic": "tagloom.plans.profiles",
+    "profile_compaction": "tagloom.plans.profiles",
     "daily_activation_load": "tagloom.plans.activation",
     "activation_csv_ingest": "tagloom.plans.activation",
     "weekly_active_devices": "tagloom.plans.activity",
+    "event_type_cleanup_report": "tagloom.plans.activity",
+    "mac_spelling_variants": "tagloom.plans.activity",
     "event_partition_retention": "tagloom.plans.warehouse",
     "event_partition_audit": "tagloom.plans.warehouse",
     "pay_orders_snapshot_import": "tagloom.plans.payments",
