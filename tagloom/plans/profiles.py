@@ -123,13 +123,15 @@ def normalised_tag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form weight totals per device and folded tag name over the whole log.
 
     Tag names that differ only in case or surrounding spaces (``'Movie'``,
-    ``'  movie'``) count as one interest. Folding happens inside the entry
-    array before the merge, so the same partial aggregation as the exact
-    totals collapses a hot MAC before the shuffle.
+    ``'  movie'``) count as one interest. The map is exploded first and the
+    plain tag column folded, which keeps the step inside generated code; the
+    sum is computed partially before the shuffle, so a hot MAC is reduced to
+    one row per tag and task before anything moves.
     """
     events = read_table(spark, tables_dir, "device_events").where(present_key("mac"))
-    folded = F.transform(tagfn.map_entries("tags"), lambda e: tagfn.entry(fold_name(e["tag"]), e["weight"]))
-    return prof.tag_totals(events, ["mac"], folded)
+    exploded = events.select("mac", F.explode("tags").alias("tag", "w")).where(F.col("w").isNotNull())
+    folded = exploded.select("mac", fold_name("tag").alias("tag"), F.col("w").cast("long").alias("w"))
+    return folded.groupBy("mac", "tag").agg(F.sum("w").alias("weight"))
 
 
 def tag_daily_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
