@@ -27,8 +27,9 @@ def entry(tag: Column, weight: Column) -> Column:
 
 def map_entries(tags: str | Column) -> Column:
     """Entries of a ``map<string, int>`` column; a null map gives an empty array."""
-    m = col_of(tags)
-    entries = F.transform(F.map_entries(m), lambda e: entry(e["key"], e["value"]))
+    # A cast renames the (key, value) fields and widens the weight by
+    # position; unlike a lambda over the entries it runs in generated code.
+    entries = F.map_entries(col_of(tags)).cast(f"array<{ENTRY_TYPE}>")
     return F.coalesce(entries, F.array().cast(f"array<{ENTRY_TYPE}>"))
 
 
