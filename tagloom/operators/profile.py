@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.common import col_of, present_key
-from tagloom.functions.tags import entry, render_entries
 
 
 def tag_totals(
@@ -44,17 +43,27 @@ def tag_totals(
 
 
 def render_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather each key's totals into one ``tag:weight,...`` value.
+    """Gather each key's totals into one ``tag:weight,...`` value sorted by tag (code point order).
 
     Rows with a null tag only mark the key as present; a key with no real
-    tags renders as the empty string.
+    tags renders as the empty string. A tag holding ``,`` cannot be rendered
+    and fails the job. Each piece is rendered before it is gathered and the
+    sorted pieces are joined by field, so no lambda runs per entry.
     """
+    valid = F.col("tag").isNotNull() & F.col("weight").isNotNull()
+    piece = F.struct(
+        F.col("tag").alias("tag"),
+        F.concat(F.col("tag"), F.lit(":"), F.col("weight").cast("string")).alias("text"),
+    )
     gathered = totals.groupBy(*keys).agg(
-        F.collect_list(
-            F.when(F.col("tag").isNotNull() & F.col("weight").isNotNull(), entry(F.col("tag"), F.col("weight")))
-        ).alias("entries")
+        F.array_sort(F.collect_list(F.when(valid, piece))).alias("pieces"),
+        F.max(valid & F.col("tag").contains(",")).alias("has_comma"),
     )
-    return gathered.select(*keys, render_entries("entries").alias("value"))
+    value = F.array_join(F.col("pieces.text"), ",")
+    checked = F.when(
+        F.col("has_comma"), F.raise_error(F.lit("a tag containing ',' cannot be rendered"))
+    ).otherwise(value)
+    return gathered.select(*keys, checked.alias("value"))
 
 
 def profile_cells(
