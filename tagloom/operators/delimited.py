@@ -52,9 +52,7 @@ def assemble_records(
     owner = F.coalesce(F.col("_start"), F.col("_prev_start"))
     tagged = with_start.select("file_path", owner.alias("start_line"), "line_no", "text")
     records = tagged.groupBy("file_path", "start_line").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n"
-        ).alias("record"),
+        F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "text"))).getField("text"), "\n").alias("record"),
         F.count(F.lit(1)).alias("_lines"),
     )
     header = F.col("start_line") == F.lit(1)
