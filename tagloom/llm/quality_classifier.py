@@ -25,12 +25,15 @@ from tagloom.llm.texts import split_words, text_bytes, with_columns_from_text
 from tagloom.sources.tables import read_table
 
 
+N_FEATURES = 133
+
+
 def features(texts: pa.Array) -> np.ndarray:
     """A row for each text; all zeros but the constant for a null or empty one."""
     data, offsets = text_bytes(texts)
     words = split_words(texts)
     number, distinct = words.numbered()
-    out = np.zeros((len(texts), 133), np.float32)
+    out = np.zeros((len(texts), N_FEATURES), np.float32)
     for i, (a, b, first, last) in enumerate(zip(offsets[:-1], offsets[1:], words.first[:-1], words.first[1:])):
         if b > a:
             counts = np.bincount(data[a:b], minlength=256)
@@ -124,7 +127,7 @@ def _sample_features(documents: DataFrame, sample: DataFrame) -> np.ndarray:
         "features array<float>",
     )
     rows = made.orderBy("doc_id").select("features").toArrow()["features"].combine_chunks()
-    return rows.flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
+    return rows.flatten().to_numpy().reshape(-1, N_FEATURES).astype(np.float64)
 
 
 def train(documents: DataFrame, positives: DataFrame, max_positives: int = 20_000, max_unlabelled: int = 20_000) -> QualityModel:
@@ -135,7 +138,7 @@ def train(documents: DataFrame, positives: DataFrame, max_positives: int = 20_00
     positive = _sample_features(documents, sampled_ids(positives.select("doc_id"), max_positives))
     unlabelled = _sample_features(documents, sampled_ids(documents.select("doc_id"), max_unlabelled))
     if not len(positive) or not len(unlabelled):
-        return QualityModel(np.zeros(133), np.ones(133), np.eye(133)[132] * 30, 1.0)
+        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.eye(N_FEATURES)[-1] * 30, 1.0)
     return fit(positive, unlabelled)
 
 

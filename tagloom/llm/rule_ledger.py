@@ -49,7 +49,7 @@ def standard_rules() -> list[Rule]:
         Rule("few_words", words < 50),
         Rule("repeated_windows", 100 * F.col("n_repeat_words") > 50 * words),
         Rule("many_symbols", 10 * F.col("n_symbols") > words),
-        Rule("repeated_lines", 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
+        Rule("repeated_lines", 2 * F.col("n_dup_lines") > F.col("n_lines")),
         Rule("odd_word_length", (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words)),
     ]
 

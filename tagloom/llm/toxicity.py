@@ -216,7 +216,8 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 40_000, m
         .toArrow()
         .combine_chunks()
     )
-    lexicon = lexicon.filter(pa.array(_telling(lexicon["stem"].to_pylist(), lexicon["toxic_docs"].to_pylist())))
+    telling = _telling(lexicon["stem"].to_pylist(), lexicon["toxic_docs"].to_pylist())
+    lexicon = lexicon.filter(pa.array(telling, pa.bool_()))
     weights, rates = lexicon["log_odds"].to_numpy(), lexicon["rate"].to_numpy()
     decay = _decay(weights, rates / max(1.0, 2 * rates.sum()))
     model = ToxicityModel(lexicon["stem"].combine_chunks(), weights, decay)
