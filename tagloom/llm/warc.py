@@ -2,7 +2,7 @@
 
 Pages are written as WARC 1.1 records: one ``response`` for each distinct payload, and for its repeats a
 ``revisit`` that refers to it and leaves the payload out. Spark's text writer makes the files, as a
-record ends with a line break; they are uncompressed and of limited size.
+record ends with a line break. A file is one gzip stream of limited size; offsets count decompressed bytes.
 
 Reading an archive back gives its captures as a sorted run. To find a URL's captures, all runs are
 merged into one history ordered by URL key and time: the key space is cut into ranges, and within a
@@ -12,6 +12,7 @@ range a loser tree picks the next capture from the runs' heads with one comparis
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 from collections.abc import Iterator, Sequence
@@ -95,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ar
         .join(revisits, "page_id", "left")
         .withColumns({"payload_digest": base32_sha1(payload), "payload_bytes": F.octet_length(payload).cast("long")})
     )
-    captures.select(_records(captures).alias("value")).write.text(folder)
+    captures.select(_records(captures).alias("value")).write.text(folder, compression="gzip")
 
 
 def url_key(url: str) -> str:
@@ -185,7 +186,7 @@ def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
             name = path.as_py().rpartition("/")[2]
-            run = sorted((_capture(name, *record) for record in parse_records(content.as_py())), key=_order)
+            run = sorted((_capture(name, *record) for record in parse_records(gzip.decompress(content.as_py()))), key=_order)
             yield pa.RecordBatch.from_pylist(run, _arrow_schema())
 
 
