@@ -4,11 +4,9 @@ The filter is split into blocks of 512 bits (eight 64-bit words; the last
 block may be shorter). A key picks one block, with probability proportional
 to the block's size, and sets ``num_hashes`` bits inside it. Because a key
 touches one block only, probing is an equi-join of keys with filter blocks
-on the block number:
-
-* a small filter (checked against ``max_broadcast_bytes``) is broadcast, so
-  keys are probed where they lie without moving;
-* a large filter stays distributed and the join shuffles keys to blocks.
+on the block number. Adaptive execution broadcasts the blocks when their
+measured size is small, so keys are then probed where they lie; otherwise
+the join shuffles keys to blocks.
 
 Building explodes each key into its bit positions and ORs them per word,
 an aggregation Spark combines map-side, so a key repeated a billion times
@@ -35,7 +33,6 @@ from tagloom.session import ensure_checkpoint_dir
 BLOCK_SHIFT = 9
 BLOCK_BITS = 1 << BLOCK_SHIFT
 WORDS_PER_BLOCK = BLOCK_BITS // 64
-DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def optimal_num_bits(n: int, fpp: float) -> int:
@@ -74,10 +71,6 @@ class BloomFilter:
     num_bits: int
     num_hashes: int
 
-    @property
-    def size_bytes(self) -> int:
-        return self.num_bits // 8
-
     def blocks(self) -> DataFrame:
         """The filter grouped by block: ``(block, words map<offset, word>)``, at most eight words each."""
         return self.words.groupBy(F.shiftright("word_index", BLOCK_SHIFT - 6).alias("block")).agg(
@@ -146,7 +139,6 @@ def probe(
     key: str | Column,
     bloom: BloomFilter,
     flag: str = "might_contain",
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add a boolean column that is true for every member (and a few non-members).
 
@@ -154,10 +146,10 @@ def probe(
     """
     k = col_of(key).cast("string")
     block, bits = _key_hashes(k, bloom.num_bits, bloom.num_hashes)
-    tagged = rows.withColumn("_bf_block", F.when(k.isNotNull(), block))
+    block = F.when(k.isNotNull(), block)
+    # Null keys have no block. Numbers below zero, one a task, keep them from meeting in one partition.
+    tagged = rows.withColumn("_bf_block", F.coalesce(block, (-1 - F.spark_partition_id()).cast("long")))
     blocks = bloom.blocks().withColumnRenamed("block", "_bf_block")
-    if bloom.size_bytes <= max_broadcast_bytes:
-        blocks = F.broadcast(blocks)
     joined = tagged.join(blocks, "_bf_block", "left")
     hit = F.lit(True)
     for word_index, mask in bits:

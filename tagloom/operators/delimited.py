@@ -3,9 +3,12 @@
 Records are rebuilt from lines with the usual quoting rules: fields are
 separated by a delimiter, a field may be wrapped in double quotes with
 doubled quotes inside, and a quoted field may span lines. A line starts a
-new record exactly when the quotes before it in its file are balanced, so
-record boundaries come from a running count of quote characters
-(:mod:`tagloom.operators.running`), never from reading a file in one task.
+new record exactly when the quotes before it in its file are balanced.
+
+No task reads a whole file. Files are cut into chunks of lines, and each chunk
+is summed up in one row: how many quotes it has, and where its last record
+starts if the quotes before the chunk are balanced or if they are not. Running
+over these few rows tells every chunk what it begins with.
 
 Per file, the first line is the header and is skipped, blank lines are
 ignored and a trailing carriage return on a line is dropped. Each record
@@ -17,11 +20,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.operators.running import running_before, with_chunks
-
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 
@@ -42,15 +43,32 @@ def assemble_records(
     base = lines.select(
         F.col(file_col).alias("file_path"), F.col(line_no_col).cast("long").alias("line_no"), text.alias("text")
     )
-    chunked = with_chunks(base, ["file_path"], "line_no", chunk_rows)
-    quotes = F.length("text") - F.length(F.regexp_replace("text", re.escape(quote), ""))
-    with_q = running_before(chunked, ["file_path"], "line_no", quotes, "_quotes_before")
-    starts = with_q.withColumn(
-        "_start", F.when(F.coalesce(F.col("_quotes_before"), F.lit(0)) % 2 == 0, F.col("line_no"))
+    chunk = F.floor(F.col("line_no") / F.lit(chunk_rows)).cast("long")
+    quotes = F.length("text") - F.length(F.replace("text", F.lit(quote), F.lit("")))
+    in_order = Window.partitionBy("file_path", "chunk").orderBy("line_no")
+    counted = (
+        base.withColumns({"chunk": chunk, "quotes": quotes})
+        .repartition("file_path", "chunk")
+        .withColumn("before", F.coalesce(F.sum("quotes").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    )
+    even = F.col("before") % 2 == 0
+    chunks = counted.groupBy("file_path", "chunk").agg(
+        F.sum("quotes").alias("quotes"),
+        F.max(F.when(even, F.col("line_no"))).alias("last_if_even"),
+        F.max(F.when(~even, F.col("line_no"))).alias("last_if_odd"),
     )
-    with_start = running_before(starts, ["file_path"], "line_no", F.col("_start"), "_prev_start", agg="max")
-    owner = F.coalesce(F.col("_start"), F.col("_prev_start"))
-    tagged = with_start.select("file_path", owner.alias("start_line"), "line_no", "text")
+    earlier = Window.partitionBy("file_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    odd_start = F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2
+    last_start = F.when(F.col("odd_start") == 0, F.col("last_if_even")).otherwise(F.col("last_if_odd"))
+    begins = (
+        chunks.withColumn("odd_start", odd_start)
+        .withColumn("open_since", F.max(last_start).over(earlier))
+        .select("file_path", "chunk", "odd_start", "open_since")
+    )
+    starts = F.when((F.col("before") + F.col("odd_start")) % 2 == 0, F.col("line_no"))
+    owner = F.coalesce(F.max("starts").over(in_order), F.col("open_since"))
+    placed = counted.join(begins, ["file_path", "chunk"]).withColumn("starts", starts)
+    tagged = placed.select("file_path", owner.alias("start_line"), "line_no", "text")
     records = tagged.groupBy("file_path", "start_line").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "text"))).getField("text"), "\n").alias("record"),
         F.count(F.lit(1)).alias("_lines"),
@@ -61,11 +79,15 @@ def assemble_records(
 
 
 def split_fields(record: str | Column, delimiter: str = ",", quote: str = '"') -> Column:
-    """The raw fields of a record, quotes kept; an empty record gives one empty field."""
+    """The raw fields of a record, quotes kept; an empty record gives one empty field.
+
+    A delimiter put before the record makes every field start with one. The pattern never
+    goes back within a quoted field, so the length of a field doesn't matter.
+    """
     d, q = re.escape(delimiter), re.escape(quote)
-    pattern = f"(?:^|{d})({q}(?:[^{q}]|{q}{q})*{q}|[^{d}]*)"
+    pattern = f"{d}({q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}|[^{d}]*+)"
     rec = F.col(record) if isinstance(record, str) else record
-    return F.regexp_extract_all(rec, F.lit(pattern), 1)
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), rec), F.lit(pattern), 1)
 
 
 def unquote(field: Column, quote: str = '"') -> Column:

@@ -17,6 +17,7 @@ per node; no step emits pairs of neighbours.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     return a.join(b, ["u", "v"], "left_anti").isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges(src, dst)`` with the smallest node of its component.
 
     Returns ``(node, component)`` for every node that appears in an edge.
@@ -68,15 +69,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     current = _orient(edges).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         after_large = _large_star(current).checkpoint(eager=True)
         after_small = _small_star(after_large).checkpoint(eager=True)
         if _same_edges(after_small, current):
             log.info("components converged after %d rounds", round_no)
             break
         current = after_small
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.groupBy("u").agg(F.min("v").alias("component"))
     return nodes.join(labels, nodes["node"] == labels["u"], "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")

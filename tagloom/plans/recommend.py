@@ -1,10 +1,8 @@
 """Recommendation filtering: drop items a device has already been shown.
 
-Shown pairs ``mac|item_id`` go into a Bloom filter. Candidates that miss
-the filter are certainly unseen and pass straight through; only the hits
-(the seen ones plus about ``fpp`` of the rest) are checked against the
-shown pairs with an anti join, so the exclusion stays exact while most
-candidates never take part in a shuffle join.
+The exclusion is an anti join against the distinct shown pairs. A Bloom filter
+over the same pairs is kept for services that probe single candidates and
+accept a small share of false hits.
 """
 
 from __future__ import annotations
@@ -28,20 +26,12 @@ def seen_filter(history: DataFrame, fpp: float = 0.01) -> tuple[bloom.BloomFilte
     return bloom.build_sized(history, pair_key(), fpp)
 
 
-def exclude_seen(candidates: DataFrame, history: DataFrame, prefilter: bloom.BloomFilter | None = None) -> DataFrame:
+def exclude_seen(candidates: DataFrame, history: DataFrame) -> DataFrame:
     """Candidates whose (mac, item_id) pair was never shown; repeats stay repeated.
 
-    A candidate with a null mac or item is never seen. With a prefilter only
-    its hits are joined against history; the result is the same either way.
+    A candidate with a null mac or item is never seen.
     """
-    shown = history.select("mac", "item_id").where(F.col("mac").isNotNull() & F.col("item_id").isNotNull())
-    shown = shown.distinct()
-    if prefilter is None:
-        return candidates.join(shown, ["mac", "item_id"], "left_anti")
-    flagged = bloom.probe(candidates, pair_key(), prefilter, flag="_maybe_seen")
-    misses = flagged.where(~F.col("_maybe_seen")).drop("_maybe_seen")
-    hits = flagged.where(F.col("_maybe_seen")).drop("_maybe_seen")
-    return misses.unionByName(hits.join(shown, ["mac", "item_id"], "left_anti"))
+    return candidates.join(history.select("mac", "item_id"), ["mac", "item_id"], "left_anti")
 
 
 def seen_bloom_build(spark: SparkSession, tables_dir: str, fpp: float = 0.01) -> DataFrame:
@@ -69,20 +59,18 @@ def candidate_bloom_probe(spark: SparkSession, tables_dir: str, fpp: float = 0.0
     return bloom.probe(candidates, pair_key(), flt, flag="might_be_seen")
 
 
-def seen_item_exclusion(spark: SparkSession, tables_dir: str, fpp: float = 0.01) -> DataFrame:
-    """Candidates never shown to their device, exactly, with a Bloom prefilter."""
+def seen_item_exclusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates never shown to their device."""
     history = read_table(spark, tables_dir, "rec_history")
     candidates = read_table(spark, tables_dir, "rec_candidates")
-    flt, _ = seen_filter(history, fpp)
-    return exclude_seen(candidates, history, flt)
+    return exclude_seen(candidates, history)
 
 
-def top_unseen_candidates(spark: SparkSession, tables_dir: str, n: int = 10, fpp: float = 0.01) -> DataFrame:
+def top_unseen_candidates(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Per device and day, the ``n`` best-scored unseen items (score desc, then item id)."""
     history = read_table(spark, tables_dir, "rec_history")
     candidates = read_table(spark, tables_dir, "rec_candidates").where(F.col("item_id").isNotNull())
-    flt, _ = seen_filter(history, fpp)
-    unseen = exclude_seen(candidates, history, flt)
+    unseen = exclude_seen(candidates, history)
     best = unseen.groupBy("mac", "day", "item_id").agg(F.max("score").alias("score"))
     ranked = top_n_per_group(
         best,

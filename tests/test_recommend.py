@@ -36,15 +36,18 @@ def test_sizing_formulas():
     assert bloom.optimal_num_hashes(100_000, bits) == 7
 
 
-@pytest.mark.parametrize("broadcast_limit", [bloom.DEFAULT_MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_limit", ["64m", "-1"])
 def test_no_false_negatives_and_low_error(spark, broadcast_limit):
     members = spark.range(0, 100_000).select(F.col("id").cast("string").alias("k"))
     others = spark.range(100_000, 200_000).select(F.col("id").cast("string").alias("k"))
     flt = bloom.build(members, "k", 958_528, 7)
-    hits = bloom.probe(members, "k", flt, max_broadcast_bytes=broadcast_limit)
-    assert hits.where(~F.col("might_contain")).count() == 0
-    false_hits = bloom.probe(others, "k", flt, max_broadcast_bytes=broadcast_limit).where("might_contain").count()
-    assert false_hits < 1_500
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        assert bloom.probe(members, "k", flt).where(~F.col("might_contain")).count() == 0
+        assert bloom.probe(others, "k", flt).where("might_contain").count() < 1_500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
 def test_null_is_never_a_member(spark):
@@ -54,13 +57,9 @@ def test_null_is_never_a_member(spark):
     assert got == {"a": True, None: False}
 
 
-def test_exclusion_exact_with_undersized_filter(spark, sf_dir):
-    history = spark.read.parquet(f"{sf_dir}/rec_history.parquet")
-    candidates = spark.read.parquet(f"{sf_dir}/rec_candidates.parquet")
-    tiny = bloom.build(history, jobs.pair_key(), bloom.optimal_num_bits(10, 0.01), bloom.optimal_num_hashes(10, 96))
-    with_filter = jobs.exclude_seen(candidates, history, tiny)
-    without = jobs.exclude_seen(candidates, history, None)
-    assert_same_rows(spark_rows(with_filter), spark_rows(without))
+def test_exclusion_reads_each_table_once(spark, sf_dir):
+    plan = jobs.seen_item_exclusion(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
 
 
 def test_seen_bloom_build_report(spark, sf_dir, duck):
