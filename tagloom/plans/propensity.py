@@ -1,15 +1,15 @@
 """Pay propensity: which devices will pay within the week after a cutoff.
 
-Features come from each device's behaviour before the cutoff: its merged
-tag weights (for the most common tags, pivoted into columns), its event
-counts per normalised event type, and its paid orders so far. The label is
-whether it has a paid order in the seven days from the cutoff. A logistic
-regression from Spark MLlib is trained on a hash-chosen share of devices,
-checked on the rest, and then scores every device.
-
-The feature table has one row per device and a bounded number of columns
-(``max_tags`` plus the event types), so training is a distributed
-tree-aggregate over devices and the model is a few hundred weights.
+Features come from each device's behaviour before a date: its merged tag
+weights, its event counts per normalised event type, and its paid orders so
+far. Every tag and event type is hashed into a fixed number of columns, so none
+is left out and no vocabulary is collected.
+
+The model is trained on what was known a week before the cutoff, with the
+orders of the week up to the cutoff as outcome, and then scores every device by
+its behaviour up to the cutoff. So a cutoff at the end of the data works, and
+no score has seen its own outcome. A logistic regression from Spark MLlib is
+fitted on a hash-chosen share of devices and checked on the rest.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.common import present_key, utc_instant
+from tagloom.functions.dates import shift_day
 from tagloom.functions.tags import map_entries
 from tagloom.operators.profile import tag_totals
 from tagloom.session import ensure_checkpoint_dir
@@ -32,7 +33,8 @@ from tagloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-EVENT_TYPES = ["play", "browse", "search", "pay", "boot", "ad_click", "exit"]
+TAG_COLUMNS = 128
+EVENT_TYPE_COLUMNS = 16
 
 
 @dataclass
@@ -41,43 +43,33 @@ class PropensityRun:
     holdout_auc: float
 
 
-def _tag_vocabulary(totals: DataFrame, max_tags: int) -> list[str]:
-    """The ``max_tags`` tags carried by most devices (a bounded list for the driver)."""
-    top = totals.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "tag").limit(max_tags)
-    return [r["tag"] for r in top.collect()]
-
-
-def device_features(events: DataFrame, orders: DataFrame, cutoff: str, max_tags: int = 200) -> tuple[DataFrame, list[str]]:
-    """One row per device with numeric feature columns; returns the frame and its feature names."""
-    before = events.where((F.col("day") < F.lit(cutoff)) & present_key("mac"))
-    totals = tag_totals(before, ["mac"], map_entries("tags"))
-    vocab = _tag_vocabulary(totals, max_tags)
-    tag_cols = [f"tag_{i}" for i in range(len(vocab))]
-    # Pivot on the tag's position in the vocabulary: tag names may differ only in case.
-    positions = totals.sparkSession.createDataFrame(list(enumerate(vocab)), "pos int, tag string")
-    indexed = totals.join(F.broadcast(positions), "tag")
-    wide_tags = indexed.groupBy("mac").pivot("pos", list(range(len(vocab)))).agg(F.sum("weight"))
-    wide_tags = wide_tags.select("mac", *[F.col(f"`{i}`").alias(c) for i, c in enumerate(tag_cols)])
-    etype = F.lower(F.trim(F.col("event_type")))
-    counts = before.groupBy("mac").agg(
-        F.count(F.lit(1)).alias("events"),
-        *[F.count(F.when(etype == t, 1)).alias(f"n_{t}") for t in EVENT_TYPES],
-    )
+def _hashed(totals: DataFrame, name: str, value: str, prefix: str, columns: int) -> DataFrame:
+    """One row a device with ``value`` summed over the names that hash to each column."""
+    place = F.pmod(F.xxhash64(name), F.lit(columns)).cast("int")
+    wide = totals.groupBy("mac", place.alias("place")).agg(F.sum(value).alias("sum"))
+    wide = wide.groupBy("mac").pivot("place", list(range(columns))).agg(F.sum("sum"))
+    return wide.select("mac", *[F.col(f"`{i}`").alias(f"{prefix}_{i}") for i in range(columns)])
+
+
+def device_features(events: DataFrame, orders: DataFrame, before: str) -> tuple[DataFrame, list[str]]:
+    """One row per device with numeric feature columns as of a date; returns the frame and its feature names."""
+    known = events.where((F.col("day") < F.lit(before)) & present_key("mac"))
+    tags = _hashed(tag_totals(known, ["mac"], map_entries("tags")), "tag", "weight", "tag", TAG_COLUMNS)
+    by_type = known.groupBy("mac", F.lower(F.trim("event_type")).alias("event_type")).agg(F.count(F.lit(1)).alias("n"))
+    types = _hashed(by_type, "event_type", "n", "type", EVENT_TYPE_COLUMNS)
     paid = F.lower(F.trim(F.col("status"))) == "paid"
     prior = (
-        orders.where(paid & (F.col("created_at") < utc_instant(f"{cutoff}T00:00:00Z")) & present_key("mac"))
+        orders.where(paid & (F.col("created_at") < utc_instant(f"{before}T00:00:00Z")) & present_key("mac"))
         .groupBy("mac")
         .agg(F.count(F.lit(1)).alias("paid_before"))
     )
     devices = events.where(present_key("mac")).select("mac").distinct()
-    features = devices.join(counts, "mac", "left").join(wide_tags, "mac", "left").join(prior, "mac", "left")
-    names = ["events", *[f"n_{t}" for t in EVENT_TYPES], "paid_before", *tag_cols]
+    features = devices.join(types, "mac", "left").join(tags, "mac", "left").join(prior, "mac", "left")
+    names = [c for c in features.columns if c != "mac"]
     # Counts and weights are heavy-tailed (a shared MAC holds a large share of
     # rows); a signed log keeps one device from dominating the fit.
     filled = features.fillna(0, subset=names)
-    signed_log = [
-        (F.signum(F.col(n)) * F.log1p(F.abs(F.col(n).cast("double")))).alias(n) for n in names
-    ]
+    signed_log = [(F.signum(F.col(n)) * F.log1p(F.abs(F.col(n).cast("double")))).alias(n) for n in names]
     return filled.select("mac", *signed_log), names
 
 
@@ -92,31 +84,29 @@ def pay_labels(orders: DataFrame, cutoff: str, horizon_days: int = 7) -> DataFra
     return orders.where(paid & window & present_key("mac")).select("mac").distinct().withColumn("label", F.lit(1.0))
 
 
-def train_and_score(
-    events: DataFrame, orders: DataFrame, cutoff: str, train_share: float = 0.8, max_tags: int = 200
-) -> PropensityRun:
+def train_and_score(events: DataFrame, orders: DataFrame, cutoff: str, train_share: float = 0.8) -> PropensityRun:
+    """Learn from the week before ``cutoff`` and score every device for the week after it."""
     ensure_checkpoint_dir(events.sparkSession)
-    features, names = device_features(events, orders, cutoff, max_tags)
-    labelled = features.join(pay_labels(orders, cutoff), "mac", "left").fillna(0.0, subset=["label"])
-    bucket = F.pmod(F.xxhash64("mac"), F.lit(1000)) / F.lit(1000.0)
+    week_before = shift_day(cutoff, -7)
+    past, names = device_features(events, orders, week_before)
+    labelled = past.join(pay_labels(orders, week_before), "mac", "left").fillna(0.0, subset=["label"])
+    in_training = F.pmod(F.xxhash64("mac"), F.lit(1000)) / F.lit(1000.0) < F.lit(train_share)
     data = VectorAssembler(inputCols=names, outputCol="features").transform(
-        labelled.withColumn("training", bucket < F.lit(train_share))
+        labelled.withColumn("training", in_training)
     ).checkpoint(eager=True)
     model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(data.where("training"))
     # Score with built-in expressions from the fitted weights: the scoring
     # plan stays in generated code and holds no reference to the model.
-    weights = model.coefficients.toArray().tolist()
-    linear = F.lit(float(model.intercept))
-    for name, w in zip(names, weights):
-        linear = linear + F.lit(float(w)) * F.col(name)
-    scored = data.select("mac", "label", "training", (F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))).alias("score"))
-    holdout = scored.where(~F.col("training"))
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
+    terms = F.zip_with(F.array(*names), weights, lambda x, w: x * w)
+    linear = F.aggregate(terms, F.lit(float(model.intercept)), lambda total, x: total + x)
+    score = (F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))).alias("score")
     auc = BinaryClassificationEvaluator(
         rawPredictionCol="score", labelCol="label", metricName="areaUnderROC"
-    ).evaluate(holdout)
+    ).evaluate(data.where(~F.col("training")).select("label", score))
     log.info("pay propensity hold-out AUC %.3f", auc)
-    out = scored.select("mac", "score", F.col("label").cast("int").alias("paid_next_week"), "training")
-    return PropensityRun(out, auc)
+    current, _ = device_features(events, orders, cutoff)
+    return PropensityRun(current.select("mac", score), auc)
 
 
 def pay_propensity(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-23") -> DataFrame:

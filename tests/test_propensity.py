@@ -28,3 +28,17 @@ def test_scores_every_device_and_learns(spark):
     assert scores.select("mac").distinct().count() == devices
     assert scores.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
     assert run.holdout_auc > 0.55
+
+
+def test_a_cutoff_after_the_data_gives_differing_scores(spark, sf_dir):
+    run = propensity.train_and_score(read_table(spark, sf_dir, "device_events"), read_table(spark, sf_dir, "pay_orders"), "2026-03-31")
+    assert run.scores.select("score").distinct().count() > 10
+
+
+def test_every_tag_and_event_type_counts(spark):
+    rows = [("a", "2026-03-01", "play", {"common": 1}), ("b", "2026-03-01", "play", {"seen once": 1}), ("c", "2026-03-01", "new type", {})]
+    events = spark.createDataFrame(rows, "mac string, day string, event_type string, tags map<string,int>")
+    orders = spark.createDataFrame([], "mac string, status string, created_at timestamp")
+    features, names = propensity.device_features(events, orders, "2026-03-02")
+    values = {r["mac"]: tuple(r[n] for n in names) for r in features.collect()}
+    assert len(set(values.values())) == 3 and all(any(v) for v in values.values())
