@@ -50,26 +50,6 @@ def rule_entries(rules: Sequence[tuple[Column, str, int]]) -> Column:
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
-def render_entries(entries: str | Column, fail_on_comma: bool = True) -> Column:
-    """Render summed entries as ``tag:weight,...`` sorted by tag (code point order).
-
-    Entries with a null tag or weight are left out. An empty array renders as
-    the empty string.
-    """
-    arr = F.filter(col_of(entries), lambda x: x["tag"].isNotNull() & x["weight"].isNotNull())
-    text = F.array_join(
-        F.transform(
-            F.array_sort(arr),
-            lambda x: F.concat(x["tag"], F.lit(":"), x["weight"].cast("string")),
-        ),
-        ",",
-    )
-    if not fail_on_comma:
-        return text
-    bad = F.exists(arr, lambda x: x["tag"].contains(","))
-    return F.when(bad, F.raise_error(F.lit("a tag containing ',' cannot be rendered"))).otherwise(text)
-
-
 def parse_tag_string(value: str | Column) -> Column:
     """Parse ``tag:weight,...`` back into entries.
 

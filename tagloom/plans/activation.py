@@ -4,7 +4,7 @@ Activation files land as comma-delimited text with the header
 ``mac,did,model,province,city,activated_at,price_cents`` under
 ``landing/activation/day=<yyyy-MM-dd>/``. A record is valid when it has
 exactly seven fields, ``activated_at`` is ``yyyy-MM-dd HH:mm:ss`` (UTC) and
-``price_cents`` is empty or an integer; every other record is quarantined
+``price_cents`` is empty or a 64-bit integer; every other record is quarantined
 with its file, starting line and the first failing check. A load is
 reconciled before it counts: per day, parsed records must equal loaded
 plus quarantined rows.
@@ -31,6 +31,7 @@ ACTIVATION_SCHEMA = (
     "mac string, did string, model string, province string, city string, "
     "activated_at timestamp, price_cents bigint"
 )
+LANDING = "landing/activation"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 QUARANTINE_SCHEMA = "file_path string, line_no bigint, record string, reason string, day string"
 
@@ -47,11 +48,12 @@ def parse_activation(lines: DataFrame, chunk_rows: int = dl.DEFAULT_CHUNK_ROWS)
     text = {name: dl.unquote(dl.field_at(F.col("_f"), i)) for i, name in enumerate(ACTIVATION_FIELDS)}
     activated = parse_utc_timestamp(text["activated_at"], TIME_FORMAT)
     price = text["price_cents"]
+    cents = F.when(dl.integer_text(price), price.try_cast("long"))
     reason = dl.first_failure(
         [
             ("field_count", F.size("_f") != F.lit(len(ACTIVATION_FIELDS))),
             ("bad_time", activated.isNull()),
-            ("bad_price", price.isNotNull() & ~dl.integer_text(price)),
+            ("bad_price", price.isNotNull() & cents.isNull()),
         ]
     )
     return withf.select(
@@ -60,7 +62,7 @@ def parse_activation(lines: DataFrame, chunk_rows: int = dl.DEFAULT_CHUNK_ROWS)
         "record",
         *[text[n].alias(n) for n in ACTIVATION_FIELDS[:5]],
         activated.alias("activated_at"),
-        F.when(price.isNotNull() & dl.integer_text(price), price.try_cast("long")).alias("price_cents"),
+        cents.alias("price_cents"),
         dl.path_value("file_path", "day").alias("day"),
         reason.alias("reason"),
     )
@@ -120,7 +122,9 @@ class ActivationWarehouse:
         )
 
     def load(self, lines: DataFrame) -> DataFrame:
-        """Parse, load valid rows and quarantine the rest, overwriting only the days present.
+        """Parse, load valid rows and quarantine the rest, replacing every day of the input.
+
+        A day that has no valid rows now, or no rejected ones, loses what an earlier load left.
 
         The parse is checkpointed once, to the shared checkpoint folder, so
         the load, the quarantine and the reconciliation read the same
@@ -128,12 +132,15 @@ class ActivationWarehouse:
         report after checking it.
         """
         staged = parse_activation(lines).checkpoint(eager=True)
-        warehouse.overwrite_partitions(valid_rows(staged), self.table)
-        warehouse.overwrite_partitions(quarantined(staged), self.quarantine)
+        all_days = file_days(lines)
+        in_input = {r["day"] for r in all_days.collect()}
+        for rows, table in ((valid_rows(staged), self.table), (quarantined(staged), self.quarantine)):
+            warehouse.overwrite_partitions(rows, table)
+            for day in sorted(in_input - {r["day"] for r in rows.select("day").distinct().collect()}):
+                warehouse.drop_partition(self.spark, table, day)
         days = staged.select("day").distinct()
         loaded = self.spark.table(quote_name(self.table)).join(days, "day", "left_semi")
         report = reconcile(staged, loaded)
-        all_days = file_days(lines)
         report = all_days.join(report, "day", "left").select(
             "day",
             F.coalesce("source_records", F.lit(0)).cast("long").alias("source_records"),
@@ -209,9 +216,7 @@ def daily_activation_load(
     ``run_date`` is overwritten, so a rerun after a failure gives the same
     table. Retention runs only after a reconciled load with rows.
     """
-    lines = activation_lines(spark, tables_dir).where(
-        dl.path_value("file_path", "day") == F.lit(run_date)
-    )
+    lines = activation_lines(spark, tables_dir).where(F.col("file_path").startswith(f"{LANDING}/day={run_date}/"))
     db, root = job_database(spark, "activation-daily")
     wh = ActivationWarehouse(spark, db, root)
     wh.load(lines)

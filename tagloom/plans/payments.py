@@ -33,6 +33,8 @@ EXPORT_OPTIONS = {
     "timeZone": "UTC",
     "encoding": "UTF-8",
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -67,7 +69,7 @@ def export_delimited(df: DataFrame, path: str) -> None:
 
 
 def read_delimited_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.options(**EXPORT_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**EXPORT_OPTIONS, multiLine="true").schema(schema).csv(path)
 
 
 def pay_orders_query_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,11 @@ from tagloom.sources.tables import read_table
 def tag_weekly_trend(
     spark: SparkSession, tables_dir: str, start: str = "2026-03-01", end: str = "2026-03-31"
 ) -> DataFrame:
-    """Per week of load days and tag: devices and weight, with the previous week's figures."""
+    """Per week of load days and tag: devices and weight, with the previous week's figures.
+
+    A tag that vanishes has a row with zeros for its first week without devices. The first
+    week has nothing before it, so its change is null.
+    """
     first, last_end = spine_bounds(start, end, "week")
     events = read_table(spark, tables_dir, "device_events").where(
         present_key("mac") & (F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(last_end))
@@ -39,15 +43,17 @@ def tag_weekly_trend(
         F.col("devices").alias("prev_devices"),
         F.col("total_weight").alias("prev_total_weight"),
     )
-    joined = weekly.join(previous, ["week_start", "tag"], "left")
+    previous = previous.where(F.col("week_start") < F.lit(last_end).cast("date"))
+    joined = weekly.join(previous, ["week_start", "tag"], "full")
+    before = F.when(F.col("week_start") > F.lit(first).cast("date"), F.coalesce("prev_devices", F.lit(0)))
     return joined.select(
         "week_start",
         "tag",
-        "devices",
-        "total_weight",
+        F.coalesce("devices", F.lit(0)).alias("devices"),
+        F.coalesce("total_weight", F.lit(0)).alias("total_weight"),
         "prev_devices",
         "prev_total_weight",
-        (F.col("devices") - F.coalesce("prev_devices", F.lit(0))).alias("devices_change"),
+        (F.coalesce("devices", F.lit(0)) - before).alias("devices_change"),
     )
 
 

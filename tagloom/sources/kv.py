@@ -38,7 +38,7 @@ def glob_to_regex(pattern: str) -> str:
             out.append(".")
         else:
             out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
+    return r"(?s)\A" + "".join(out) + r"\z"
 
 
 def _typed(text: Column, type_name: str) -> Column:

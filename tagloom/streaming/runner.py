@@ -14,6 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.sources.tables import table_path, table_schema
+
 
 def file_stream(
     spark: SparkSession,
@@ -32,12 +34,17 @@ def file_stream(
 def table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream a source table kept as ``<name>.parquet``, whether one file or a folder of files."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+    """Stream a source table kept as ``<name>.parquet``, one file or a folder that may be partitioned by day."""
+    path = table_path(tables_dir, name)
+    schema = table_schema(spark, tables_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet*")
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    # The source takes a folder as it is, but a single file only by a pattern.
+    stream = reader.parquet(path if files.getFileStatus(location).isDirectory() else f"{path}*")
+    return stream.select(*schema.names)
 
 
 def run_batches(

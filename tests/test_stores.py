@@ -75,7 +75,7 @@ def test_kv_people_fixture(spark):
 
 
 def test_glob_escapes_regex():
-    assert kv_source.glob_to_regex("a.b:*") == r"^a\.b:.*$"
+    assert kv_source.glob_to_regex("a.b:*") == r"(?s)\Aa\.b:.*\z"
 
 
 def _json_docs(pairs):
