@@ -1,12 +1,13 @@
 """Command-line entry point for scheduled runs.
 
     spark-submit --py-files tagloom.zip tagloom/cli.py daily_tag_profile --tables /warehouse/tables --run-date 2026-03-15
-    python -m tagloom.cli daily_activation_load --tables DIR            # run date defaults to yesterday (UTC)
-    python -m tagloom.cli weekly_active_devices --tables DIR --param start=2026-03-01 --param end=2026-03-31
+    python -m tagloom.cli daily_activation_load --tables DIR --store DIR    # run date defaults to yesterday (UTC)
+    python -m tagloom.cli trailing_tag_profile --tables catalog:warehouse --param lookback_days=7
 
-The job's result is written as Parquet to ``--output`` when given, otherwise
-its row count is printed. ``--run-date`` fills the job's ``run_date``
-parameter; other parameters are passed as ``--param name=value``.
+Every job of ``tagloom.plans`` and ``tagloom.streaming`` can be run. Its result is written
+as Parquet to ``--output`` when given, otherwise its row count is printed. ``--run-date`` and
+``--store`` fill the parameters of that name; others are passed as ``--param name=value``, with
+the value read by the type of the parameter's default.
 """
 
 from __future__ import annotations
@@ -15,29 +16,37 @@ import argparse
 import datetime as dt
 import importlib
 import inspect
+import pkgutil
+from collections.abc import Callable
 
-JOBS = {
-    "daily_tag_profile": "tagloom.plans.profiles",
-    "rule_tag_profile": "tagloom.plans.profiles",
-    "trailing_tag_profile": "tagloom.plans.profiles",
-    "profile_backfill": "tagloom.plans.profiles",
-    "profile_cells_bulk_load": "tagloom.plans.profiles",
-    "profile_to_topic": "tagloom.plans.profiles",
-    "profile_compaction": "tagloom.plans.profiles",
-    "daily_activation_load": "tagloom.plans.activation",
-    "activation_csv_ingest": "tagloom.plans.activation",
-    "weekly_active_devices": "tagloom.plans.activity",
-    "event_type_cleanup_report": "tagloom.plans.activity",
-    "mac_spelling_variants": "tagloom.plans.activity",
-    "event_partition_retention": "tagloom.plans.warehouse",
-    "event_partition_audit": "tagloom.plans.warehouse",
-    "pay_orders_snapshot_import": "tagloom.plans.payments",
-    "pay_orders_query_export": "tagloom.plans.payments",
-    "seen_item_exclusion": "tagloom.plans.recommend",
-    "top_unseen_candidates": "tagloom.plans.recommend",
-    "device_identity_components": "tagloom.plans.identity",
-    "pay_propensity": "tagloom.plans.propensity",
-}
+PACKAGES = ("tagloom.plans", "tagloom.streaming")
+
+
+def jobs() -> dict[str, Callable]:
+    """All public functions of the job packages that take a session and a tables folder first."""
+    found = {}
+    for package in PACKAGES:
+        for module in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                takes = list(inspect.signature(function).parameters.values())
+                own = function.__module__ == module.name and not name.startswith("_")
+                optional = all(p.default is not p.empty for p in takes[2:])
+                if own and [p.name for p in takes[:2]] == ["spark", "tables_dir"] and optional:
+                    found[name] = function
+    return found
+
+
+def typed(function: Callable, name: str, text: str) -> object:
+    """A parameter's value from text: a number where its default is one, a tuple from comma-separated text."""
+    parameters = inspect.signature(function).parameters
+    if name not in parameters:
+        raise SystemExit(f"{function.__name__} has no parameter {name}")
+    default, hint = parameters[name].default, str(parameters[name].annotation)
+    if isinstance(default, tuple):
+        return tuple(text.split(","))
+    if isinstance(default, (int, float)):
+        return type(default)(text)
+    return int(text) if hint.startswith("int") else text
 
 
 def yesterday() -> str:
@@ -45,9 +54,11 @@ def yesterday() -> str:
 
 
 def main(argv: list[str] | None = None) -> None:
+    known = jobs()
     parser = argparse.ArgumentParser(prog="tagloom", description="Run one tagloom job.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder holding the source tables")
+    parser.add_argument("job", choices=sorted(known))
+    parser.add_argument("--tables", required=True, help="folder holding the source tables, or catalog:<database>")
+    parser.add_argument("--store", default=None, help="folder of the lasting store that the job writes to")
     parser.add_argument("--run-date", default=None, help="yyyy-MM-dd; defaults to yesterday for dated jobs")
     parser.add_argument("--param", action="append", default=[], help="name=value passed to the job")
     parser.add_argument("--output", default=None, help="write the result here as Parquet")
@@ -55,8 +66,10 @@ def main(argv: list[str] | None = None) -> None:
 
     from tagloom.session import build_session
 
-    job = getattr(importlib.import_module(JOBS[args.job]), args.job)
-    params = dict(p.split("=", 1) for p in args.param)
+    job = known[args.job]
+    params = {name: typed(job, name, text) for name, text in (p.split("=", 1) for p in args.param)}
+    if args.store:
+        params["store"] = typed(job, "store", args.store)
     if "run_date" in inspect.signature(job).parameters:
         params["run_date"] = args.run_date or yesterday()
     spark = build_session(f"tagloom-{args.job}")

@@ -159,9 +159,9 @@ def activation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "csv_lines")
 
 
-def activation_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activation_csv_ingest(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Load all landed activation files into the day-partitioned table; returns the loaded rows."""
-    db, root = job_database(spark, "activation")
+    db, root = job_database(spark, "activation", store)
     wh = ActivationWarehouse(spark, db, root)
     wh.load(activation_lines(spark, tables_dir))
     return wh.rows()
@@ -172,9 +172,11 @@ def activation_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return quarantined(parse_activation(activation_lines(spark, tables_dir))).drop("day")
 
 
-def activation_load_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activation_load_reconcile(
+    spark: SparkSession, tables_dir: str, store: str | None = None
+) -> DataFrame:
     """Load the landed files and report, per day, parsed against loaded and quarantined rows."""
-    db, root = job_database(spark, "activation-check")
+    db, root = job_database(spark, "activation-check", store)
     wh = ActivationWarehouse(spark, db, root)
     return wh.load(activation_lines(spark, tables_dir))
 
@@ -208,7 +210,7 @@ def activation_relational_append(
 
 
 def daily_activation_load(
-    spark: SparkSession, tables_dir: str, run_date: str = "2026-03-12", keep_days: int = 3
+    spark: SparkSession, tables_dir: str, run_date: str = "2026-03-12", keep_days: int = 3, store: str | None = None
 ) -> DataFrame:
     """The scheduled load for one run date: ingest that day's files, reconcile, then apply retention.
 
@@ -217,7 +219,7 @@ def daily_activation_load(
     table. Retention runs only after a reconciled load with rows.
     """
     lines = activation_lines(spark, tables_dir).where(F.col("file_path").startswith(f"{LANDING}/day={run_date}/"))
-    db, root = job_database(spark, "activation-daily")
+    db, root = job_database(spark, "activation-daily", store)
     wh = ActivationWarehouse(spark, db, root)
     wh.load(lines)
     dropped = warehouse.apply_retention(spark, wh.table, run_date, keep_days)

@@ -40,10 +40,10 @@ def model_cells(links: DataFrame) -> DataFrame:
     return ops.last_put_per_cell(cells, ["day"])
 
 
-def cell_put(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cell_put(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Put each MAC's device model into the cell table as an ``ext:model`` cell."""
     links = read_table(spark, tables_dir, "device_ids")
-    store = profile_store(spark, tables_dir, "cell_put")
+    store = profile_store(spark, tables_dir, "cell_put", store=store)
     store.put(model_cells(links))
     return store.read()
 
@@ -72,9 +72,11 @@ def cell_get(spark: SparkSession, tables_dir: str, day: str = "2026-03-10") -> D
     return ops.get_rows(cells, day_keys(spark, tables_dir, day))
 
 
-def cell_delete_rows(spark: SparkSession, tables_dir: str, day: str = "2026-03-10") -> DataFrame:
+def cell_delete_rows(
+    spark: SparkSession, tables_dir: str, day: str = "2026-03-10", store: str | None = None
+) -> DataFrame:
     """Remove every cell of the row keys named by one day's links; returns the table after."""
-    store = profile_store(spark, tables_dir, "cell_delete")
+    store = profile_store(spark, tables_dir, "cell_delete", store=store)
     store.delete_rows(day_keys(spark, tables_dir, day))
     return store.read()
 

@@ -28,7 +28,9 @@ def link_projection(links: DataFrame, constant_did: str = "aa") -> DataFrame:
     )
 
 
-def device_link_keyed_append(spark: SparkSession, tables_dir: str, day: str = "2026-03-10") -> DataFrame:
+def device_link_keyed_append(
+    spark: SparkSession, tables_dir: str, day: str = "2026-03-10", store: str | None = None
+) -> DataFrame:
     """Upsert one day's projected links into a store keyed by MAC; returns the store.
 
     Rows of one MAC reduce to the greatest uid (null lowest) before the
@@ -37,7 +39,7 @@ def device_link_keyed_append(spark: SparkSession, tables_dir: str, day: str = "2
     """
     batch = link_projection(links_of_day(spark, tables_dir, day))
     batch = batch.groupBy("mac").agg(F.max("uid").alias("uid"), F.first("did").alias("did"))
-    db, root = job_database(spark, "keyed-links")
+    db, root = job_database(spark, "keyed-links", store)
     store = open_link_store(spark, f"{db}.device_links", f"{root}/device_links")
     upsert_links(store, batch)
     return store.read().select("mac", "uid", "did")

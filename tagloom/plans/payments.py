@@ -43,12 +43,14 @@ def snapshot_rows(orders: DataFrame, day: str) -> DataFrame:
     return strip_delimiters_all(orders).withColumn("day", F.lit(day))
 
 
-def pay_orders_snapshot_import(spark: SparkSession, tables_dir: str, day: str = "2026-03-31") -> DataFrame:
+def pay_orders_snapshot_import(
+    spark: SparkSession, tables_dir: str, day: str = "2026-03-31", store: str | None = None
+) -> DataFrame:
     """Copy all orders into partition ``day`` of the warehouse order table; returns that partition.
 
     Only partition ``day`` is overwritten, so a rerun gives the same partition.
     """
-    db, root = job_database(spark, "orders-snapshot")
+    db, root = job_database(spark, "orders-snapshot", store)
     name = f"{db}.pay_orders"
     warehouse.create_partitioned_table(spark, name, f"{ORDER_SCHEMA}, day string", "day", f"{root}/pay_orders")
     warehouse.overwrite_partitions(snapshot_rows(read_table(spark, tables_dir, "pay_orders"), day), name)

@@ -46,7 +46,9 @@ def daily_profile_cells(events: DataFrame, run_date: str) -> DataFrame:
     return prof.profile_cells(events, "mac", tagfn.map_entries("tags"), prof.day_qualifier(run_date))
 
 
-def daily_tag_profile(spark: SparkSession, tables_dir: str, run_date: str = SAMPLE_RUN_DATE) -> DataFrame:
+def daily_tag_profile(
+    spark: SparkSession, tables_dir: str, run_date: str = SAMPLE_RUN_DATE, store: str | None = None
+) -> DataFrame:
     """The daily profile job: compute the run date's cells and put them into the cell table.
 
     The run date's partition of the cell table is staged once (merged with
@@ -55,7 +57,7 @@ def daily_tag_profile(spark: SparkSession, tables_dir: str, run_date: str = SAMP
     leaves the store unchanged.
     """
     day = run_date or yesterday()
-    store = profile_store(spark, tables_dir, "daily_tag_profile")
+    store = profile_store(spark, tables_dir, "daily_tag_profile", store=store)
     cells = daily_profile_cells(events_of_day(spark, tables_dir, day), day).checkpoint(eager=True)
     store.put(cells)
     return cells
@@ -215,10 +217,12 @@ def profile_to_topic(
     return topics.read_topic(spark, target)
 
 
-def profile_cells_bulk_load(spark: SparkSession, tables_dir: str, run_date: str = SAMPLE_RUN_DATE) -> DataFrame:
+def profile_cells_bulk_load(
+    spark: SparkSession, tables_dir: str, run_date: str = SAMPLE_RUN_DATE, store: str | None = None
+) -> DataFrame:
     """Stage the run date's cells as key-sorted files and load them into the cell table at once."""
     cells = daily_profile_cells(events_of_day(spark, tables_dir, run_date), run_date)
-    store = profile_store(spark, tables_dir, "profile_bulk_load")
+    store = profile_store(spark, tables_dir, "profile_bulk_load", store=store)
     staged = store.stage(cells)
     store.bulk_load(staged)
     return store.read()
@@ -228,7 +232,7 @@ def profile_backfill(
     spark: SparkSession,
     tables_dir: str,
     start: str = "2026-03-10",
-    end: str = "2026-03-17",
+    end: str = "2026-03-17", store: str | None = None
 ) -> DataFrame:
     """Recompute daily cells for ``[start, end)`` and replace exactly those days' cells.
 
@@ -244,7 +248,7 @@ def profile_backfill(
         events, "mac", tagfn.map_entries("tags"), prof.day_qualifier(F.col("day")), extra_keys=["day"]
     )
     qualifiers = [f"day{d}" for d in days_between(start, end)]
-    store = profile_store(spark, tables_dir, "profile_backfill")
+    store = profile_store(spark, tables_dir, "profile_backfill", store=store)
     store.replace_qualifiers("cf", qualifiers, cells)
     return store.read()
 
@@ -302,8 +306,10 @@ def compact_day_cells(store: CellTable, cutoff: str) -> None:
     store.replace_qualifiers("cf", [*day_parts, *month_quals], cells)
 
 
-def profile_compaction(spark: SparkSession, tables_dir: str, cutoff: str = "2026-02-15") -> DataFrame:
+def profile_compaction(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2026-02-15", store: str | None = None
+) -> DataFrame:
     """The stored profile table after folding day cells before ``cutoff`` into month cells."""
-    store = profile_store(spark, tables_dir, "profile_compaction")
+    store = profile_store(spark, tables_dir, "profile_compaction", store=store)
     compact_day_cells(store, cutoff)
     return store.read()

@@ -1,9 +1,8 @@
 """Maintenance of the day-partitioned behaviour-log table: drops, retention and audits.
 
-Each job first loads the behaviour log into a day-partitioned warehouse
-table in its own catalog database (the daily load: one partition per load
-day holding rows), then applies its maintenance step and reports the
-partitions.
+Each job applies its step to the table of an existing store and reports the
+partitions. Without a store it first loads the behaviour log into a table of
+its own.
 """
 
 from __future__ import annotations
@@ -23,38 +22,45 @@ EVENTS_SCHEMA = (
 )
 
 
-def load_event_table(spark: SparkSession, tables_dir: str, label: str) -> str:
-    """Load the behaviour log into a new day-partitioned table; returns its name."""
-    db, root = job_database(spark, label)
+def load_event_table(
+    spark: SparkSession, tables_dir: str, label: str, store: str | None = None
+) -> str:
+    """The day-partitioned behaviour-log table of ``store``, or a new one loaded from the source; returns its name.
+
+    Rows are gathered by day before the load, so that a day doesn't get a file from every task;
+    large days are split.
+    """
+    db, root = job_database(spark, label, store)
     name = f"{db}.device_events"
     warehouse.create_partitioned_table(spark, name, EVENTS_SCHEMA, "day", f"{root}/device_events")
-    warehouse.overwrite_partitions(read_table(spark, tables_dir, "device_events"), name)
+    if not store:
+        warehouse.overwrite_partitions(read_table(spark, tables_dir, "device_events").hint("rebalance", "day"), name)
     return name
 
 
 def event_partition_drop(
-    spark: SparkSession, tables_dir: str, days: tuple[str, ...] = ("2026-03-05", "2026-04-15")
+    spark: SparkSession, tables_dir: str, days: tuple[str, ...] = ("2026-03-05", "2026-04-15"), store: str | None = None
 ) -> DataFrame:
     """Drop the given days' partitions if present; returns the remaining partitions and rows."""
-    name = load_event_table(spark, tables_dir, "events-drop")
+    name = load_event_table(spark, tables_dir, "events-drop", store)
     for day in days:
         warehouse.drop_partition(spark, name, day)
     return warehouse.partition_row_counts(spark, name)
 
 
 def event_partition_retention(
-    spark: SparkSession, tables_dir: str, run_date: str = "2026-03-30", keep_days: int = 3
+    spark: SparkSession, tables_dir: str, run_date: str = "2026-03-30", keep_days: int = 3, store: str | None = None
 ) -> DataFrame:
     """After the load, drop the partition ``keep_days`` old if the run's partition holds rows."""
-    name = load_event_table(spark, tables_dir, "events-retention")
+    name = load_event_table(spark, tables_dir, "events-retention", store)
     warehouse.apply_retention(spark, name, run_date, keep_days)
     return warehouse.partition_row_counts(spark, name)
 
 
 def event_partition_audit(
-    spark: SparkSession, tables_dir: str, start: str = "2026-02-27", end: str = "2026-04-03"
+    spark: SparkSession, tables_dir: str, start: str = "2026-02-27", end: str = "2026-04-03", store: str | None = None
 ) -> DataFrame:
     """For each expected day in ``[start, end)``: partition present, holds rows, row count."""
-    name = load_event_table(spark, tables_dir, "events-audit")
+    name = load_event_table(spark, tables_dir, "events-audit", store)
     days = period_spine(spark, start, end, step="day").select(F.col("label").alias("day"))
     return warehouse.partition_audit(spark, name, days, start=start, end=end)

@@ -1,12 +1,8 @@
-"""Catalog helpers: job databases, quoted names and table drops.
-
-Each job run gets its own database under its work folder, so concurrent
-runs never see each other's tables.
-"""
+"""Catalog helpers: databases, quoted names and table drops."""
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +14,8 @@ def quote_name(name: str) -> str:
 
 
 def create_database(spark: SparkSession, location: str, prefix: str = "tagloom") -> str:
-    """Create a database stored under ``location`` and return its name."""
-    name = f"{prefix}_{uuid.uuid4().hex[:10]}"
+    """Open the database stored under ``location``, creating it if it is missing, and return its name."""
+    name = f"{prefix}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
 

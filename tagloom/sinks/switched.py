@@ -4,7 +4,9 @@ A write never touches stored files. The new content of each partition it
 changes is written to a fresh staging folder (one sub-folder per
 partition), and only then are those partitions pointed at their staged
 folders, one catalog step each. A failure before the switch leaves the
-table as it was; readers see either the old or the new partition.
+table as it was. The switch itself is first noted in a table property; if it
+is cut short, the next time the table is opened or read it is carried through,
+so no job works on a table that is half old and half new.
 
 Keyed stores (a document index, a table keyed by MAC) use a hash bucket
 of the key as the partition, so an upsert of a few keys rewrites a few
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 
 from tagloom.sinks.catalog import ROOT_PROPERTY, quote_name
 
+SWITCH_PROPERTY = "tagloom.switch"
+SWITCH_SCHEMA = "part array<string>, filled boolean"
+
 # Characters that Spark percent-encodes in partition folder names (Hive's rule).
 PATH_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(1, 32)}
 
@@ -83,7 +88,21 @@ class SwitchedTable:
             )
         return cls(spark, name, root, partition_cols, schema_ddl)
 
+    def _note(self, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {quote_name(self.name)} SET TBLPROPERTIES ('{SWITCH_PROPERTY}' = '{folder}')")
+
+    def _finish_switch(self) -> None:
+        """Carry through a switch that was noted but not completed."""
+        noted = self.spark.sql(f"SHOW TBLPROPERTIES {quote_name(self.name)}").where(F.col("key") == SWITCH_PROPERTY).first()
+        if not noted or not noted["value"]:
+            return
+        steps = self.spark.read.schema(SWITCH_SCHEMA).json(f"{noted['value']}-switch").collect()
+        filled, replaced = ([tuple(r["part"]) for r in steps if r["filled"] == kind] for kind in (True, False))
+        self._switch(Staged(noted["value"], filled), replaced)
+        self._note("")
+
     def read(self) -> DataFrame:
+        self._finish_switch()
         return self.spark.table(quote_name(self.name))
 
     def _spec(self, values: tuple[str, ...]) -> str:
@@ -93,6 +112,10 @@ class SwitchedTable:
         return ", ".join(f"{c} = '{q(v)}'" for c, v in zip(self.partition_cols, values))
 
     def partitions(self) -> list[tuple[str, ...]]:
+        self._finish_switch()
+        return self._listed()
+
+    def _listed(self) -> list[tuple[str, ...]]:
         rows = self.spark.sql(f"SHOW PARTITIONS {quote_name(self.name)}").collect()
         out = []
         for r in rows:
@@ -124,7 +147,15 @@ class SwitchedTable:
 
     def load(self, staged: Staged, replaced: list[tuple[str, ...]] | None = None) -> None:
         """Point each staged partition at its folder; drop ``replaced`` partitions left without rows."""
-        existing = set(self.partitions())
+        self._finish_switch()
+        steps = [(list(map(str, p)), True) for p in staged.partitions] + [(list(map(str, p)), False) for p in replaced or []]
+        self.spark.createDataFrame(steps, SWITCH_SCHEMA).coalesce(1).write.json(f"{staged.path}-switch")
+        self._note(staged.path)
+        self._finish_switch()
+
+    def _switch(self, staged: Staged, replaced: list[tuple[str, ...]]) -> None:
+        """The catalog steps of a switch; doing them again changes nothing."""
+        existing = set(self._listed())
         table = quote_name(self.name)
         for values in staged.partitions:
             folder = staged.path + "".join(
@@ -135,7 +166,7 @@ class SwitchedTable:
             else:
                 self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({self._spec(values)}) LOCATION '{folder}'")
         filled = set(staged.partitions)
-        emptied = [p for p in (replaced or []) if p in existing and p not in filled]
+        emptied = [p for p in replaced if p in existing and p not in filled]
         if emptied:
             specs = ", ".join(f"PARTITION ({self._spec(p)})" for p in emptied)
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")

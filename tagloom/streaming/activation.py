@@ -57,14 +57,14 @@ class StreamingActivation:
 
 
 def streaming_csv_ingest(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Load landed activation line files as they arrive; returns the loaded table.
 
     Each file of the ``csv_lines`` table holds whole landed files, so a
     micro-batch never splits one.
     """
-    db, root = job_database(spark, "stream-activation")
+    db, root = job_database(spark, "stream-activation", store)
     store = StreamingActivation(spark, db, root)
     stream = table_stream(spark, tables_dir, "csv_lines", max_files_per_trigger)
     run_batches(stream, store.process, f"{root}/checkpoint", f"activation_{db}")

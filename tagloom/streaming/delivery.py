@@ -38,12 +38,12 @@ def stream_to_kafka(messages: DataFrame, checkpoint: str, options: dict[str, str
 
 
 def streaming_day_macs_topic(
-    spark: SparkSession, tables_dir: str, topic_name: str = "device_mac", max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, topic_name: str = "device_mac", max_files_per_trigger: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Publish the MAC of every landed link row; returns the topic once all input is taken."""
     links = table_stream(spark, tables_dir, "device_ids", max_files_per_trigger)
     messages = topic.message_frame(links.where(present_key("mac")), topic_name, F.col("mac"))
-    root = new_work_dir(spark, f"stream-topic-{topic_name}")
+    root = (store or new_work_dir(spark, f"stream-topic-{topic_name}")).rstrip("/")
     run_to_files(messages, f"{root}/topic", f"{root}/checkpoint", f"topic_{root.rsplit('-', 1)[-1]}")
     return topic.read_topic(spark, f"{root}/topic")
 
@@ -71,10 +71,10 @@ class VersionedIndex:
 
 
 def streaming_index_upsert(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Keep the tag document index current from a stream of record versions."""
-    db, root = job_database(spark, "stream-index")
+    db, root = job_database(spark, "stream-index", store)
     index = VersionedIndex(spark, f"{db}.device_tags", f"{root}/device_tags")
     stream = table_stream(spark, tables_dir, "device_tags", max_files_per_trigger)
     run_batches(stream, index.process, f"{root}/checkpoint", f"index_{db}")

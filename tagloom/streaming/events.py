@@ -9,10 +9,9 @@ nothing is cached.
   earliest-received copy wins; across batches a copy is dropped when its id
   was passed on during the previous three days of ``received_at``, which is
   all the state the check reads.
-* Active devices count rows and distinct MACs per UTC event date, dropping
-  rows received more than 48 hours after they happened. A date is final
-  once the stream has moved more than 48 hours past its end; its per-MAC
-  partial counts are then folded into the result table and dropped.
+* Active devices count rows and distinct MACs per UTC event date, leaving out
+  rows received more than 48 hours after they happened. Per-MAC counts stay
+  for every date, so a row counts whenever its file lands.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.common import present_key, utc_date, utc_midnight
+from tagloom.functions.common import present_key, utc_date
 from tagloom.plans.activity import EVENT_COLUMNS
 from tagloom.plans.stores import job_database
 from tagloom.sinks import warehouse
@@ -67,9 +66,11 @@ class StreamingDedup:
         return self.spark.table(quote_name(self.table)).select(*EVENT_COLUMNS)
 
 
-def streaming_event_dedup(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_event_dedup(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, store: str | None = None
+) -> DataFrame:
     """Stream the behaviour log, passing on the first copy of each event id."""
-    db, root = job_database(spark, "stream-dedup")
+    db, root = job_database(spark, "stream-dedup", store)
     store = StreamingDedup(spark, db, root)
     stream = table_stream(spark, tables_dir, "device_events", max_files_per_trigger)
     run_batches(stream, store.process, f"{root}/checkpoint", f"dedup_{db}")
@@ -77,8 +78,6 @@ def streaming_event_dedup(spark: SparkSession, tables_dir: str, max_files_per_tr
 
 
 PARTIAL_SCHEMA = "mac string, rows bigint, event_date date, batch_id bigint"
-RESULT_SCHEMA = "rows bigint, devices bigint, event_date date"
-PROGRESS_SCHEMA = "max_received timestamp, batch_id bigint"
 
 
 def counted_rows(events: DataFrame, late_hours: int = LATE_LIMIT_HOURS) -> DataFrame:
@@ -89,69 +88,32 @@ def counted_rows(events: DataFrame, late_hours: int = LATE_LIMIT_HOURS) -> DataF
 
 
 class StreamingActiveDevices:
-    """Per-MAC partial counts of open dates, final counts of closed dates, and stream progress."""
+    """Rows per event date and MAC, by batch."""
 
     def __init__(self, spark: SparkSession, db: str, root: str, late_hours: int = LATE_LIMIT_HOURS):
         self.spark = spark
         self.late_hours = late_hours
         self.partials = f"{db}.active_partials"
-        self.results = f"{db}.active_results"
-        self.progress = f"{db}.active_progress"
         warehouse.create_partitioned_table(
             spark, self.partials, PARTIAL_SCHEMA, "event_date, batch_id", f"{root}/active_partials"
         )
-        warehouse.create_partitioned_table(spark, self.results, RESULT_SCHEMA, "event_date", f"{root}/active_results")
-        warehouse.create_partitioned_table(spark, self.progress, PROGRESS_SCHEMA, "batch_id", f"{root}/active_progress")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        closed = self.spark.table(quote_name(self.results)).select("event_date")
-        partial = (
-            counted_rows(batch, self.late_hours)
-            .groupBy("event_date", "mac")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .join(closed, "event_date", "left_anti")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        warehouse.overwrite_partitions(partial, self.partials)
-        progress = batch.agg(F.max("received_at").alias("max_received")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
-        warehouse.overwrite_partitions(progress, self.progress)
-        self._close_dates()
+        partial = counted_rows(batch, self.late_hours).groupBy("event_date", "mac").agg(F.count(F.lit(1)).alias("rows"))
+        warehouse.overwrite_partitions(partial.withColumn("batch_id", F.lit(batch_id).cast("long")), self.partials)
 
-    def _close_dates(self) -> None:
-        horizon = self.spark.table(quote_name(self.progress)).agg(F.max("max_received")).first()[0]
-        if horizon is None:
-            return
-        open_dates = self.spark.table(quote_name(self.partials)).select("event_date").distinct()
-        closes_at = F.timestamp_add("HOUR", F.lit(24 + self.late_hours), utc_midnight("event_date"))
-        # Dates whose last countable row has passed; a bounded list of dates.
-        due = [r["event_date"] for r in open_dates.where(closes_at < F.lit(horizon)).collect()]
-        if not due:
-            return
-        final = self._aggregate(self.spark.table(quote_name(self.partials)).where(F.col("event_date").isin(due)))
-        warehouse.overwrite_partitions(final, self.results)
-        for d in due:
-            warehouse.drop_partitions_matching(self.spark, self.partials, {"event_date": d.isoformat()})
-
-    @staticmethod
-    def _aggregate(partials: DataFrame) -> DataFrame:
-        per_mac = partials.groupBy("event_date", "mac").agg(F.sum("rows").alias("rows"))
+    def read(self) -> DataFrame:
+        per_mac = self.spark.table(quote_name(self.partials)).groupBy("event_date", "mac").agg(F.sum("rows").alias("rows"))
         return per_mac.groupBy("event_date").agg(
             F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("devices")
-        ).select("rows", "devices", "event_date")
-
-    def read(self) -> DataFrame:
-        final = self.spark.table(quote_name(self.results))
-        pending = self._aggregate(self.spark.table(quote_name(self.partials)))
-        return final.unionByName(pending).select("event_date", "rows", "devices")
+        )
 
 
 def streaming_active_devices(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Stream the behaviour log into distinct devices per event date; returns all dates."""
-    db, root = job_database(spark, "stream-active")
+    db, root = job_database(spark, "stream-active", store)
     store = StreamingActiveDevices(spark, db, root)
     stream = table_stream(spark, tables_dir, "device_events", max_files_per_trigger)
     run_batches(stream, store.process, f"{root}/checkpoint", f"active_{db}")

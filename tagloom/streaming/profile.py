@@ -105,10 +105,10 @@ class StreamingProfile:
 
 
 def streaming_tag_profile(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, store: str | None = None
 ) -> DataFrame:
     """Stream the behaviour log into daily profile cells; returns the cells once all input is taken."""
-    db, root = job_database(spark, "stream-profile")
+    db, root = job_database(spark, "stream-profile", store)
     store = StreamingProfile(spark, db, root)
     stream = table_stream(spark, tables_dir, "device_events", max_files_per_trigger)
     run_batches(stream, store.process, f"{root}/checkpoint", f"profile_{db}")
