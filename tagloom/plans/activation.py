@@ -210,7 +210,11 @@ def activation_relational_append(
 
 
 def daily_activation_load(
-    spark: SparkSession, tables_dir: str, run_date: str = "2026-03-12", keep_days: int = 3, store: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: str = "2026-03-12",
+    keep_days: int = 3,
+    store: str | None = None,
 ) -> DataFrame:
     """The scheduled load for one run date: ingest that day's files, reconcile, then apply retention.
 

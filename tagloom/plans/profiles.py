@@ -232,7 +232,8 @@ def profile_backfill(
     spark: SparkSession,
     tables_dir: str,
     start: str = "2026-03-10",
-    end: str = "2026-03-17", store: str | None = None
+    end: str = "2026-03-17",
+    store: str | None = None,
 ) -> DataFrame:
     """Recompute daily cells for ``[start, end)`` and replace exactly those days' cells.
 

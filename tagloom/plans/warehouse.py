@@ -39,7 +39,10 @@ def load_event_table(
 
 
 def event_partition_drop(
-    spark: SparkSession, tables_dir: str, days: tuple[str, ...] = ("2026-03-05", "2026-04-15"), store: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    days: tuple[str, ...] = ("2026-03-05", "2026-04-15"),
+    store: str | None = None,
 ) -> DataFrame:
     """Drop the given days' partitions if present; returns the remaining partitions and rows."""
     name = load_event_table(spark, tables_dir, "events-drop", store)
@@ -49,7 +52,11 @@ def event_partition_drop(
 
 
 def event_partition_retention(
-    spark: SparkSession, tables_dir: str, run_date: str = "2026-03-30", keep_days: int = 3, store: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: str = "2026-03-30",
+    keep_days: int = 3,
+    store: str | None = None,
 ) -> DataFrame:
     """After the load, drop the partition ``keep_days`` old if the run's partition holds rows."""
     name = load_event_table(spark, tables_dir, "events-retention", store)
@@ -58,7 +65,11 @@ def event_partition_retention(
 
 
 def event_partition_audit(
-    spark: SparkSession, tables_dir: str, start: str = "2026-02-27", end: str = "2026-04-03", store: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = "2026-02-27",
+    end: str = "2026-04-03",
+    store: str | None = None,
 ) -> DataFrame:
     """For each expected day in ``[start, end)``: partition present, holds rows, row count."""
     name = load_event_table(spark, tables_dir, "events-audit", store)

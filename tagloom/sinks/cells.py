@@ -16,7 +16,8 @@ bulk loads leave behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.operators import cells as ops
 from tagloom.sinks.catalog import quote_name
@@ -26,6 +27,24 @@ PARTITION_COLS = ["family", "qualifier"]
 STORED_SCHEMA = "row_key string, value string, family string, qualifier string"
 
 
+#: Stands before a partition value that is empty, which a folder name can't be, or begins with this character.
+MARK = "\x01"
+
+
+def _folder_value(name: str) -> Column:
+    value = F.col(name)
+    return F.when((value == "") | value.startswith(MARK), F.concat(F.lit(MARK), value)).otherwise(value).alias(name)
+
+
+def _stored_value(name: str) -> Column:
+    value = F.col(name)
+    return F.when(value.startswith(MARK), F.substring(value, 2, 1 << 30)).otherwise(value).alias(name)
+
+
+def _marked(partition: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(MARK + v if not v or v.startswith(MARK) else v for v in partition)
+
+
 def _sorted(cells: DataFrame) -> DataFrame:
     """Range-partitioned by row key and sorted: every written file holds a disjoint key range."""
     return cells.repartitionByRange("row_key").sortWithinPartitions("family", "qualifier", "row_key")
@@ -50,16 +69,17 @@ class CellTable:
     def from_cells(cls, spark: SparkSession, name: str, root: str, cells: DataFrame) -> "CellTable":
         """Register existing cells as a new table: one sorted, partitioned write, then one catalog step."""
         table = cls.create(spark, name, root)
-        _sorted(ops.as_cells(cells)).write.mode("append").partitionBy(*PARTITION_COLS).parquet(f"{table.root}/base")
+        in_folders = ops.as_cells(cells).select("row_key", "value", *map(_folder_value, PARTITION_COLS))
+        _sorted(in_folders).write.mode("append").partitionBy(*PARTITION_COLS).parquet(f"{table.root}/base")
         spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
         return table
 
     def read(self) -> DataFrame:
         """All cells, in the canonical column order."""
-        return self.table.read().select(*ops.CELL_COLUMNS)
+        return self.table.read().withColumns({c: _stored_value(c) for c in PARTITION_COLS}).select(*ops.CELL_COLUMNS)
 
     def partitions(self) -> list[tuple[str, str]]:
-        return self.table.partitions()
+        return [tuple(v.removeprefix(MARK) for v in partition) for partition in self.table.partitions()]
 
     def stage_content(self, cells: DataFrame) -> Staged:
         """Write the complete new content of the partitions present in ``cells`` to a staging folder.
@@ -68,15 +88,16 @@ class CellTable:
         disjoint key ranges. ``cells`` may read this very table: the staged
         files go to a new folder and no stored file is changed or removed.
         """
-        return self.table.stage(ops.as_cells(cells).select("row_key", "value", *PARTITION_COLS), _sorted)
+        return self.table.stage(ops.as_cells(cells).select("row_key", "value", *map(_folder_value, PARTITION_COLS)), _sorted)
 
     def load(self, staged: Staged, replaced: list[tuple[str, str]] | None = None) -> None:
         """Point each staged partition at its staged folder; drop ``replaced`` partitions left empty."""
-        self.table.load(staged, replaced)
+        self.table.load(staged, [_marked(p) for p in replaced or []])
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """The staged cells themselves, in the canonical column order."""
-        return self.spark.read.schema(STORED_SCHEMA).parquet(staged.path).select(*ops.CELL_COLUMNS)
+        staged_cells = self.spark.read.schema(STORED_SCHEMA).parquet(staged.path)
+        return staged_cells.withColumns({c: _stored_value(c) for c in PARTITION_COLS}).select(*ops.CELL_COLUMNS)
 
     def stage(self, incoming: DataFrame) -> Staged:
         """Stage a batch of puts (one cell per key) merged with the partitions it touches."""

@@ -38,7 +38,11 @@ def stream_to_kafka(messages: DataFrame, checkpoint: str, options: dict[str, str
 
 
 def streaming_day_macs_topic(
-    spark: SparkSession, tables_dir: str, topic_name: str = "device_mac", max_files_per_trigger: int | None = None, store: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    topic_name: str = "device_mac",
+    max_files_per_trigger: int | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Publish the MAC of every landed link row; returns the topic once all input is taken."""
     links = table_stream(spark, tables_dir, "device_ids", max_files_per_trigger)

@@ -104,6 +104,19 @@ def test_a_switch_cut_short_is_carried_through(spark):
         assert {tuple(r) for r in store.read().collect()} == folded
 
 
+def test_cells_with_empty_qualifiers_stay(spark):
+    cells = [("m", "cf", "", "1"), ("m", "cf", "\x01", "2"), ("m", "ext", "a b", "3")]
+    schema = "row_key string, family string, qualifier string, value string"
+    db, root = job_database(spark, "empty-test")
+    store = profiles.CellTable.from_cells(spark, f"{db}.cells", f"{root}/cells", spark.createDataFrame(cells, schema))
+    assert {tuple(r) for r in store.read().collect()} == set(cells)
+    store.put(spark.createDataFrame([("m", "cf", "", "new"), ("n", "cf", "", "5")], schema))
+    assert {tuple(r) for r in store.read().collect()} == {*cells[1:], ("m", "cf", "", "new"), ("n", "cf", "", "5")}
+    store.delete_rows(spark.createDataFrame([("n",), ("x",)], "row_key string"))
+    store.replace_qualifiers("cf", [""], spark.createDataFrame([], schema))
+    assert {tuple(r) for r in store.read().collect()} == set(cells[1:])
+
+
 def test_command_line_reads_parameters_by_type():
     known = cli.jobs()
     assert {"daily_tag_profile", "streaming_tag_profile", "activation_csv_ingest"} <= set(known)

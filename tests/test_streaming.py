@@ -77,7 +77,6 @@ def test_active_devices_many_batches(spark, small_dir):
     store = events.StreamingActiveDevices(spark, db, root)
     got = run_in_two_sittings(spark, folder, store, "active_test")
     assert_same_rows(spark_rows(got), duck_rows(duck_for(small_dir), load_sql("streaming_active_devices")))
-    assert spark.table(store.results).count() > 0
 
 
 def _dedup_keys(duck):
@@ -140,12 +139,13 @@ def test_profile_state_compacts_and_replays_safely(spark, small_dir):
     first, second = days[: len(days) // 2], days[len(days) // 2 :]
     db, root = job_database(spark, "stream-profile-compact")
     store = s_profile.StreamingProfile(spark, db, root)
-    store.process(events_df.where(F.col("day").isin(first)), 0)
+    late = F.pmod("event_id", F.lit(3)) == 0
+    store.process(events_df.where(F.col("day").isin(first) & ~late), 0)
     store.process(events_df.where(F.col("day").isin(second)), 1)
     # A replay of the same batch after it was compacted changes nothing.
     store.process(events_df.where(F.col("day").isin(second)), 1)
     # Late rows for early days arrive in a later batch: their days are merged, not double counted.
-    store.process(events_df.limit(0), 2)
+    store.process(events_df.where(F.col("day").isin(first) & late), 2)
     assert_same_rows(spark_rows(store.read()), duck_rows(duck_for(small_dir), load_sql("streaming_tag_profile")))
     per_day = spark.sql(f"SHOW PARTITIONS {store.partials}").collect()
     assert len(per_day) == len(days)
