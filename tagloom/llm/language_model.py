@@ -39,7 +39,7 @@ from tagloom.sources.tables import read_table
 
 HALF = 16
 WIDTH = 16
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 
 #: Splits a text before byte pairs are merged; belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,12 +59,26 @@ class Subwords:
         self._encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.n_tokens = 2 * (max(ranks.values()) + 2)
         self.end = self.n_tokens - 1
+        self._begins_word = np.zeros(self.n_tokens // 2, bool)
+        self._begins_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
     def tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All words' tokens one after another, and where each word's begin, with the end of the last."""
-        found = [self._encode(" " + word) if word else [self.end // 2] for word in words]
-        begins = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
-        tokens = 2 * np.fromiter((i for x in found for i in x), np.int32, begins[-1])
+        """All words' tokens one after another, and where each word's begin, with the end of the last.
+
+        Words hold no spaces, so many are encoded as one text and parted where a subword has one.
+        """
+        filled = np.array([bool(word) for word in words], bool)
+        found = [np.zeros(0, np.int32)]
+        for start in range(0, len(words), 4096):
+            text = "".join([" " + word for word in words[start : start + 4096] if word])
+            found.append(np.array(self._encode(text), np.int32))
+        ids = np.concatenate(found)
+        lengths = np.ones(len(words), np.int64)
+        lengths[filled] = np.diff(np.append(np.flatnonzero(self._begins_word[ids]), len(ids)))
+        begins = np.concatenate([[0], np.cumsum(lengths)])
+        tokens = np.full(begins[-1], self.end // 2, np.int32)
+        tokens[np.repeat(filled, lengths)] = ids
+        tokens *= 2
         tokens[begins[1:] - 1] += 1
         return tokens, begins
 
@@ -76,7 +90,7 @@ def subwords(path: str) -> Subwords:
 
 def _previous(tokens: np.ndarray, begins: np.ndarray, first: int) -> np.ndarray:
     """The token before each, ``first`` at the beginning of a word or text."""
-    before = np.concatenate([[first], tokens[:-1]]).astype(np.int64)[: len(tokens)]
+    before = np.concatenate([np.array([first], np.int32), tokens[:-1]])[: len(tokens)]
     before[begins[:-1][np.diff(begins) > 0]] = first
     return before
 
@@ -100,7 +114,7 @@ class Spelling:
 
     def of_words(self, tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """The chance of each token of the given words."""
-        before = _previous(tokens, begins, len(self.shares))
+        before = _previous(tokens, begins, len(self.shares)).astype(np.int64)
         chance = self.rest[before] * self.shares[tokens]
         pair = before * len(self.shares) + tokens
         if len(self.pairs):
@@ -131,7 +145,8 @@ def tokenized(texts: pa.Array, path: str, spelling: Spelling) -> Slice:
     word_text = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts + 1)
     lengths = np.diff(begins)[word]
     ends = np.cumsum(lengths)
-    at = np.repeat(begins[word] - ends + lengths, lengths) + np.arange(lengths.sum())
+    at = np.repeat((begins[word] - ends + lengths).astype(np.int32), lengths)
+    at += np.arange(len(at), dtype=np.int32)
     return Slice(names, word, word_text, tokens[at], np.repeat(word_text, lengths), spelling.of_words(tokens, begins)[at])
 
 
@@ -273,7 +288,7 @@ def spelling_of(words: DataFrame, path: str, max_pairs: int = 500_000) -> Spelli
         for batch in batches:
             tokens, begins = subwords(path).tokens(batch.column("word").to_pylist())
             times = np.repeat(batch.column("count").to_numpy(), np.diff(begins))
-            pair, place = np.unique(_previous(tokens, begins, n) * n + tokens, return_inverse=True)
+            pair, place = np.unique(_previous(tokens, begins, n) * np.int64(n) + tokens, return_inverse=True)
             counts = np.bincount(place, times, len(pair)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(counts)], names=["pair", "count"])
 

@@ -131,6 +131,16 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def test_words_get_the_tokens_they_have_alone(vocabulary):
+    rng = random.Random(12)
+    letters = "abcXYé'!?.0123\u00a0\u2003\x1c\x00ß北"
+    words = ["", "'s", "\u00a0x", "x\u00a0", "!!a", *["".join(rng.choice(letters) for _ in range(rng.randint(0, 9))) for _ in range(9000)]]
+    subwords = language_model.subwords(vocabulary)
+    tokens, begins = subwords.tokens(words)
+    for word, a, b in list(zip(words, begins, begins[1:]))[::7]:
+        assert tokens[a:b].tolist() == subwords.tokens([word])[0].tolist(), repr(word)
+
+
 def test_gradient_matches_differences(vocabulary):
     import pyarrow as pa
 
