@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.nested import flatten_nested, flatten_structs
-from tagloom.sources.documents import parse_json_object
+from tagloom.sources.documents import with_parsed_json
 from tagloom.sources.tables import read_table
 
 PROPS_SCHEMA = "net string, res string, vol int, hdmi struct<port int, cec boolean>, apps array<string>"
@@ -41,7 +41,5 @@ def event_props_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     Missing or mistyped fields are null; null or invalid JSON gives all
     leaves null.
     """
-    events = read_table(spark, tables_dir, "device_events").select(
-        "event_id", parse_json_object("props", PROPS_SCHEMA).alias("props")
-    )
-    return flatten_nested(events)
+    events = read_table(spark, tables_dir, "device_events").select("event_id", "props")
+    return flatten_nested(with_parsed_json(events, "props", PROPS_SCHEMA, "props"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import delimited
 from tagloom.plans import activation, activity, payments, trends
 from tagloom.session import new_work_dir
-from tagloom.sources.documents import is_json_object, parse_json_object
+from tagloom.sources.documents import is_json_object, with_parsed_json
 from tagloom.sources.kv import glob_to_regex
 from tagloom.plans.stores import job_database
 from tagloom.sources.tables import read_table
@@ -39,7 +39,7 @@ def test_json_fields_take_only_their_own_type(spark):
     }
     schema = "name string, age int, address struct<city:string,zip:string>, tags array<string>"
     df = spark.createDataFrame([(d,) for d in docs], "doc string")
-    rows = df.select("doc", is_json_object("doc").alias("valid"), parse_json_object("doc", schema).alias("d")).collect()
+    rows = with_parsed_json(df, "doc", schema, "d").withColumn("valid", is_json_object("doc")).collect()
     for r in rows:
         want = docs[r.doc]
         assert r.valid == (want is not None)
