@@ -33,3 +33,12 @@ def fold_name(c: str | Column) -> Column:
     stay. Null stays null.
     """
     return F.lower(F.trim(col_of(c)))
+
+
+def product_name(c: str | Column) -> Column:
+    """A product's name as the price list has it.
+
+    Stray ``\\x01`` characters stand for spaces, and whatever follows a tab or line break was added later.
+    """
+    first_part = F.regexp_extract(F.translate(col_of(c), "\x01", " "), r"^[^\t\r\n]*", 0)
+    return F.trim(first_part)
