@@ -1,8 +1,8 @@
-"""Jobs on the daily MAC-to-device link table: keyed upserts and topic publishing."""
+"""Jobs on the daily MAC-to-device link table: keyed upserts, dated history and topic publishing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.common import present_key
@@ -14,6 +14,11 @@ from tagloom.sinks.switched import SwitchedTable, key_bucket
 from tagloom.sources.tables import read_table
 
 LINK_SCHEMA = "mac string, uid string, did string"
+HISTORY_COLUMNS = ["mac", "did", "valid_from", "valid_to"]
+HISTORY_SCHEMA = "mac string, did string, valid_from string, valid_to string, ended string"
+
+#: Partition of the link history that holds each MAC's last stretch; the others are named for the day of their end.
+OPEN = "open"
 
 
 def links_of_day(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
@@ -71,3 +76,63 @@ def day_macs_to_topic(
     target = new_work_dir(spark, f"topic-{topic_name}")
     topic.publish(messages, target, fmt="parquet")
     return topic.read_topic(spark, target)
+
+
+def daily_links(links: DataFrame) -> DataFrame:
+    """One device id per MAC and day, the greatest of those linked."""
+    return links.where(present_key("mac") & present_key("did")).groupBy("mac", "day").agg(F.max("did").alias("did"))
+
+
+def link_stretches(links: DataFrame) -> DataFrame:
+    """The history of all days at once: per MAC, each stretch of days with the same device id."""
+    by_day = Window.partitionBy("mac").orderBy("day")
+    changes = daily_links(links).withColumn("before", F.lag("did").over(by_day))
+    changes = changes.where(~F.col("did").eqNullSafe(F.col("before")))
+    return changes.select("mac", "did", F.col("day").alias("valid_from"), F.lead("day").over(by_day).alias("valid_to"))
+
+
+def open_link_history(spark: SparkSession, name: str, root: str) -> SwitchedTable:
+    """The stored history, partitioned by the day on which stretches ended."""
+    return SwitchedTable.open(spark, name, root, HISTORY_SCHEMA, ["ended"])
+
+
+def _store_stretches(history: SwitchedTable, stretches: DataFrame) -> None:
+    rows = stretches.withColumn("ended", F.coalesce("valid_to", F.lit(OPEN)))
+    history.load(history.stage(rows, lambda r: r.hint("rebalance", "ended")))
+
+
+def extend_link_history(history: SwitchedTable, links: DataFrame, day: str) -> None:
+    """Take the links of a day after all stored ones into the history; taking them again changes nothing.
+
+    Only the open stretches are rewritten, one for each MAC. Those that end go to a partition of their own.
+    """
+    today = daily_links(links.where(F.col("day") == day)).select("mac", F.col("did").alias("new_did"))
+    stored = history.read().where(F.col("ended") == OPEN).select(*HISTORY_COLUMNS)
+    changed = F.col("new_did").isNotNull() & ~F.col("new_did").eqNullSafe(F.col("did"))
+    current = F.struct(
+        F.when(changed, F.col("new_did")).otherwise(F.col("did")).alias("did"),
+        F.when(changed, F.lit(day)).otherwise(F.col("valid_from")).alias("valid_from"),
+        F.lit(None).cast("string").alias("valid_to"),
+    )
+    ended = F.when(changed & F.col("did").isNotNull(), F.struct("did", "valid_from", F.lit(day).alias("valid_to")))
+    both = stored.join(today, "mac", "full").select("mac", F.explode(F.array(current, ended)).alias("stretch"))
+    _store_stretches(history, both.where(F.col("stretch").isNotNull()).select("mac", "stretch.*"))
+
+
+def device_link_history(
+    spark: SparkSession, tables_dir: str, run_date: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Which device id each MAC had, from when until when, after taking in the links of ``run_date``.
+
+    The run date defaults to the last day of the link table. An empty history first takes in all earlier
+    days at once; after that, the job is run for each day in turn.
+    """
+    links = read_table(spark, tables_dir, "device_ids").select("mac", "did", "day")
+    day = run_date or links.agg(F.max("day")).first()[0]
+    db, root = job_database(spark, "link-history", store)
+    history = open_link_history(spark, f"{db}.device_link_history", f"{root}/device_link_history")
+    if day is not None:
+        if not history.partitions():
+            _store_stretches(history, link_stretches(links.where(F.col("day") < day)))
+        extend_link_history(history, links, day)
+    return history.read().select(*HISTORY_COLUMNS)

@@ -6,6 +6,8 @@
 * Dormant devices: MACs seen in the link table but without behaviour rows
   in the last ``idle_days`` load days up to a run date, with the last day
   each was linked and seen, for re-engagement campaigns.
+* Activation retention: per activation date, how many of the devices are in
+  use on each later day.
 """
 
 from __future__ import annotations
@@ -13,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.common import present_key
+from tagloom.functions.common import present_key, utc_date
 from tagloom.functions.dates import shift_day, spine_bounds
 from tagloom.operators.periods import period_start_of
+from tagloom.plans.activation import activation_lines, parse_activation, valid_rows
 from tagloom.sources.tables import read_table
 
 
@@ -71,3 +74,31 @@ def dormant_devices(
     joined = linked.join(seen, "mac", "left")
     idle = F.col("last_seen_day").isNull() | (F.col("last_seen_day") < F.lit(window_start))
     return joined.where(idle).select("mac", "last_link_day", "last_seen_day")
+
+
+def retention(activations: DataFrame, events: DataFrame) -> DataFrame:
+    """Per activation date and day of ``events(mac, day)`` not before it: devices activated and still active.
+
+    A device belongs to the date of its first activation in ``activations(mac, activated_at)``.
+    """
+    devices = activations.where(F.col("mac").isNotNull()).groupBy("mac").agg(utc_date(F.min("activated_at")).alias("cohort"))
+    sizes = devices.groupBy("cohort").agg(F.count(F.lit(1)).alias("devices"))
+    seen = events.groupBy("mac", "day").agg(F.lit(1)).select("mac", F.col("day").cast("date").alias("day"))
+    active = seen.join(devices, "mac").groupBy("cohort", "day").agg(F.count(F.lit(1)).alias("active"))
+    days = events.select(F.col("day").cast("date").alias("day")).distinct()
+    # Both sides have a row for each date only.
+    cells = sizes.join(days, F.col("day") >= F.col("cohort")).join(active, ["cohort", "day"], "left")
+    still = F.coalesce("active", F.lit(0))
+    return cells.select(
+        "cohort",
+        F.date_diff("day", "cohort").alias("days_after"),
+        "devices",
+        still.alias("active"),
+        (still / F.col("devices")).alias("share"),
+    )
+
+
+def activation_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices still in use on each later day, per date of their first activation."""
+    loaded = valid_rows(parse_activation(activation_lines(spark, tables_dir))).select("mac", "activated_at")
+    return retention(loaded, read_table(spark, tables_dir, "device_events").select("mac", "day"))

@@ -26,6 +26,7 @@ TABLES = [
     "kv_records",
     "csv_lines",
     "pay_orders",
+    "product_prices",
     "rec_history",
     "rec_candidates",
     "user_docs",
