@@ -16,6 +16,7 @@ import argparse
 import datetime as dt
 import importlib
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable
 
@@ -37,7 +38,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def typed(function: Callable, name: str, text: str) -> object:
-    """A parameter's value from text: a number where its default is one, a tuple from comma-separated text."""
+    """A parameter's value from text: a number where its default is one, a tuple from comma-separated text, options from JSON."""
     parameters = inspect.signature(function).parameters
     if name not in parameters:
         raise SystemExit(f"{function.__name__} has no parameter {name}")
@@ -46,6 +47,8 @@ def typed(function: Callable, name: str, text: str) -> object:
         return tuple(text.split(","))
     if isinstance(default, (int, float)):
         return type(default)(text)
+    if hint.startswith("dict"):
+        return json.loads(text)
     return int(text) if hint.startswith("int") else text
 
 
@@ -61,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--store", default=None, help="folder of the lasting store that the job writes to")
     parser.add_argument("--run-date", default=None, help="yyyy-MM-dd; defaults to yesterday for dated jobs")
     parser.add_argument("--param", action="append", default=[], help="name=value passed to the job")
-    parser.add_argument("--output", default=None, help="write the result here as Parquet")
+    parser.add_argument("--output", default=None, help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)
 
     from tagloom.session import build_session
@@ -75,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"tagloom-{args.job}")
     result = job(spark, args.tables, **params)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         print(result.count())
 

@@ -217,6 +217,54 @@ def profile_to_topic(
     return topics.read_topic(spark, target)
 
 
+def changed_profiles(cells: DataFrame, stored: DataFrame, day: str) -> DataFrame:
+    """The cells of a day that differ from their device's latest stored profile before it, or are its first."""
+    earlier = stored_day_cells(stored).where(F.col("day") < F.lit(day).cast("date"))
+    before = earlier.groupBy("row_key").agg(F.max_by("value", "day").alias("before"))
+    return cells.join(before, "row_key", "left").where(~F.col("value").eqNullSafe(F.col("before"))).select(*cells.columns)
+
+
+def publish_changes(
+    events: DataFrame, store: CellTable, day: str, topic: str, target: str, fmt: str, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Send a day's new and changed profiles, then store all of its cells; returns the messages.
+
+    A run that stops before the cells are stored sends the same messages again. So does a later run of
+    the day, as only days before it are compared.
+    """
+    cells = daily_profile_cells(events.where(F.col("day") == day), day).checkpoint()
+    changed = changed_profiles(cells, store.read(), day)
+    messages = topics.message_frame(changed, topic, F.col("value"), key=F.col("row_key")).checkpoint()
+    topics.publish(messages, target, fmt, options)
+    store.put(cells)
+    return messages
+
+
+def nightly_profile_publish(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = "2026-03-10",
+    end: str = "2026-03-17",
+    topic: str = "device_profile",
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Run the daily profile for each day of ``[start, end)`` on one cell table, publishing only what changed.
+
+    ``fmt`` and ``options`` are those of the topic's Spark sink; file formats write to the work folder.
+    Returns the messages of all runs with their day.
+    """
+    events = read_table(spark, tables_dir, "device_events")
+    cells = profile_store(spark, tables_dir, "nightly_profile_publish", store=store)
+    target = new_work_dir(spark, f"topic-{topic}")
+    sent = spark.createDataFrame([], f"day string, {topics.MESSAGE_SCHEMA}")
+    for day in days_between(start, end):
+        messages = publish_changes(events, cells, day, topic, f"{target}/{day}", fmt, options)
+        sent = sent.unionByName(messages.withColumn("day", F.lit(day)))
+    return sent
+
+
 def profile_cells_bulk_load(
     spark: SparkSession, tables_dir: str, run_date: str = SAMPLE_RUN_DATE, store: str | None = None
 ) -> DataFrame:

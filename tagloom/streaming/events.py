@@ -7,8 +7,8 @@ nothing is cached.
 
 * Dedup passes on the first copy of each event id. Within a batch the
   earliest-received copy wins; across batches a copy is dropped when its id
-  was passed on during the previous three days of ``received_at``, which is
-  all the state the check reads.
+  was passed on during the previous three days of ``received_at``. The state is
+  partitioned by that date, so the check reads no older files.
 * Active devices count rows and distinct MACs per UTC event date, leaving out
   rows received more than 48 hours after they happened. Per-MAC counts stay
   for every date, so a row counts whenever its file lands.
@@ -31,20 +31,20 @@ from tagloom.streaming.runner import run_batches, table_stream
 DEDUP_SCHEMA = (
     "event_id bigint, mac string, did string, day string, event_time timestamp, received_at timestamp, "
     "event_type string, content_id string, duration_s int, tags map<string,int>, app_version string, "
-    "props string, batch_id bigint"
+    "props string, received_date date, batch_id bigint"
 )
 STATE_DAYS = 3
 LATE_LIMIT_HOURS = 48
 
 
 class StreamingDedup:
-    """Passed-on events, partitioned by batch id, doubling as the duplicate-detection state."""
+    """Passed-on events, partitioned by UTC date received and batch id, doubling as the duplicate-detection state."""
 
     def __init__(self, spark: SparkSession, db: str, root: str, state_days: int = STATE_DAYS):
         self.spark = spark
         self.table = f"{db}.events_first"
         self.state_days = state_days
-        warehouse.create_partitioned_table(spark, self.table, DEDUP_SCHEMA, "batch_id", f"{root}/events_first")
+        warehouse.create_partitioned_table(spark, self.table, DEDUP_SCHEMA, "received_date, batch_id", f"{root}/events_first")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earliest = batch.agg(F.min("received_at")).first()[0]
@@ -53,14 +53,17 @@ class StreamingDedup:
         others = [c for c in EVENT_COLUMNS if c != "event_id"]
         firsts = batch.groupBy("event_id").agg(F.min_by(F.struct(*others), "received_at").alias("r"))
         firsts = firsts.select("event_id", *[F.col(f"r.{c}").alias(c) for c in others])
-        since = earliest - dt.timedelta(days=self.state_days)
-        seen = (
-            self.spark.table(quote_name(self.table))
-            .where((F.col("batch_id") < F.lit(batch_id)) & (F.col("received_at") >= F.lit(since)))
-            .select("event_id")
-        )
-        fresh = firsts.join(seen, "event_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        warehouse.overwrite_partitions(fresh, self.table)
+        seen = self.seen_since(earliest - dt.timedelta(days=self.state_days), batch_id)
+        fresh = firsts.join(seen, "event_id", "left_anti")
+        dated = fresh.withColumns({"received_date": utc_date("received_at"), "batch_id": F.lit(batch_id).cast("long")})
+        warehouse.overwrite_partitions(dated, self.table)
+
+    def seen_since(self, since: dt.datetime, batch_id: int) -> DataFrame:
+        """Ids that earlier batches passed on and that were received from ``since`` on."""
+        # A day earlier than needed in any time zone that the session may write ``since`` in.
+        first_date = F.lit((since - dt.timedelta(days=1)).date())
+        recent = (F.col("received_date") >= first_date) & (F.col("received_at") >= F.lit(since))
+        return self.spark.table(quote_name(self.table)).where((F.col("batch_id") < batch_id) & recent).select("event_id")
 
     def read(self) -> DataFrame:
         return self.spark.table(quote_name(self.table)).select(*EVENT_COLUMNS)

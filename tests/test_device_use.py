@@ -8,7 +8,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.plans import activation, documents, links, load_sql, revenue, sessions, trends
+from tagloom.plans import activation, documents, links, load_sql, profiles, revenue, sessions, trends
+from tagloom.plans.stores import profile_store
 from tagloom.session import new_work_dir
 from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
@@ -87,3 +88,26 @@ def test_retention_counts_devices_once(spark, small_dir):
     loaded = activation.activation_csv_ingest(spark, small_dir).where("mac IS NOT NULL").select("mac").distinct().count()
     whole = trends.activation_retention(spark, small_dir).select("cohort", "devices").distinct()
     assert whole.agg(F.sum("devices")).first()[0] == loaded
+
+
+def test_only_changed_profiles_are_published(spark, small_dir):
+    store = new_work_dir(spark, "lasting")
+    days = ("2026-03-10", "2026-03-13")
+    first = spark_rows(profiles.nightly_profile_publish(spark, small_dir, *days, store=store))
+    stored = spark_rows(profile_store(spark, small_dir, "unused", store=store).read())
+    latest, want = {}, []
+    for day in ("2026-03-10", "2026-03-11", "2026-03-12"):
+        cells = profiles.daily_profile_cells(profiles.events_of_day(spark, small_dir, day), day).collect()
+        want += [(day, "device_profile", c.row_key, c.value) for c in cells if latest.get(c.row_key) != c.value]
+        latest |= {c.row_key: c.value for c in cells}
+    assert_same_rows(first, want)
+    assert_same_rows(spark_rows(profiles.nightly_profile_publish(spark, small_dir, *days, store=store)), first)
+    assert_same_rows(spark_rows(profile_store(spark, small_dir, "unused", store=store).read()), stored)
+
+
+def test_stored_profiles_count_as_published(spark):
+    schema = "row_key string, family string, qualifier string, value string"
+    stored = [("a", "cf", "day2026-02-01", "x:1"), ("a", "cf", "day2026-02-03", "x:2"), ("b", "cf", "day2026-02-05", "")]
+    today = [("a", "cf", "day2026-02-05", "x:2"), ("b", "cf", "day2026-02-05", ""), ("c", "cf", "day2026-02-05", "")]
+    found = profiles.changed_profiles(spark.createDataFrame(today, schema), spark.createDataFrame(stored, schema), "2026-02-05")
+    assert sorted(r.row_key for r in found.collect()) == ["b", "c"]

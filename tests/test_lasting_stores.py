@@ -123,5 +123,6 @@ def test_command_line_reads_parameters_by_type():
     assert cli.typed(known["trailing_tag_profile"], "lookback_days", "7") == 7
     assert cli.typed(known["event_partition_drop"], "days", "2026-03-01,2026-03-02") == ("2026-03-01", "2026-03-02")
     assert cli.typed(known["streaming_tag_profile"], "max_files_per_trigger", "5") == 5
+    assert cli.typed(known["nightly_profile_publish"], "options", '{"compression": "gzip"}') == {"compression": "gzip"}
     with pytest.raises(SystemExit):
         cli.typed(known["daily_tag_profile"], "no_such", "1")

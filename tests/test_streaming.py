@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -149,3 +151,13 @@ def test_profile_state_compacts_and_replays_safely(spark, small_dir):
     assert_same_rows(spark_rows(store.read()), duck_rows(duck_for(small_dir), load_sql("streaming_tag_profile")))
     per_day = spark.sql(f"SHOW PARTITIONS {store.partials}").collect()
     assert len(per_day) == len(days)
+
+
+def test_dedup_reads_no_state_older_than_it_needs(spark, small_dir):
+    db, root = job_database(spark, "dedup-state")
+    dedup = events.StreamingDedup(spark, db, root)
+    dedup.process(spark.read.parquet(f"{small_dir}/device_events.parquet"), 0)
+    recent = dedup.seen_since(dt.datetime(2026, 3, 28), 1)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "received_date" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert 0 < recent.count() < dedup.read().count()
