@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.common import parse_utc_timestamp
+from tagloom.functions.dates import days_between
 from tagloom.operators import delimited as dl
 from tagloom.plans.stores import job_database
 from tagloom.sinks import warehouse
 from tagloom.sinks.catalog import quote_name
+from tagloom.sources.delimited import landed_lines
 from tagloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -150,6 +152,12 @@ class ActivationWarehouse:
         )
         return check_reconciled(report)
 
+    def load_day(self, lines: DataFrame, day: str, keep_days: int) -> None:
+        """Load one day's lines; if that leaves the day with rows, drop the partition ``keep_days`` before it."""
+        self.load(lines)
+        dropped = warehouse.apply_retention(self.spark, self.table, day, keep_days)
+        log.info("retention dropped %s", dropped)
+
     def rows(self, day: str | None = None) -> DataFrame:
         table = self.spark.table(quote_name(self.table))
         return table if day is None else table.where(F.col("day") == F.lit(day))
@@ -225,7 +233,25 @@ def daily_activation_load(
     lines = activation_lines(spark, tables_dir).where(F.col("file_path").startswith(f"{LANDING}/day={run_date}/"))
     db, root = job_database(spark, "activation-daily", store)
     wh = ActivationWarehouse(spark, db, root)
-    wh.load(lines)
-    dropped = warehouse.apply_retention(spark, wh.table, run_date, keep_days)
-    log.info("retention dropped %s", dropped)
+    wh.load_day(lines, run_date, keep_days)
     return wh.rows(run_date)
+
+
+def activation_month_load(
+    spark: SparkSession,
+    tables_dir: str,
+    start: str = "2026-03-01",
+    end: str = "2026-03-31",
+    keep_days: int = 3,
+    store: str | None = None,
+) -> DataFrame:
+    """Run the daily load for each day of ``[start, end)`` on one table; returns what retention leaves in it.
+
+    Reads the files landed under ``landing/activation/day=<yyyy-MM-dd>/`` of the tables folder, each day's
+    folder once.
+    """
+    db, root = job_database(spark, "activation-month", store)
+    wh = ActivationWarehouse(spark, db, root)
+    for day in days_between(start, end):
+        wh.load_day(landed_lines(spark, f"{tables_dir.rstrip('/')}/{LANDING}", day), day, keep_days)
+    return wh.rows()

@@ -9,7 +9,7 @@ can be added as a column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,24 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
     df.write.option("sep", sep).option("header", str(header).lower()).option("nullValue", null_value).option(
         "encoding", "UTF-8"
     ).csv(path)
+
+
+def landed_lines(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
+    """The lines of the files under ``folder/day=<yyyy-MM-dd>/``, numbered from 1 in each file.
+
+    With a ``day`` only that folder is read. Large files are read in blocks by many tasks: a line's number
+    is its place in the block plus the lines of the blocks before, so only counts are brought together.
+    """
+    files = spark.read.schema("value string, day string").option("lineSep", "\n").text(folder)
+    chosen = files if day is None else files.where(F.col("day") == day)
+    lines = chosen.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))).drop("n_lines")
+    line_no = F.col("place") - F.col("first") + F.col("lines_before") + 1
+    return lines.join(before, ["file_path", "block"]).select("file_path", line_no.alias("line_no"), "line")
