@@ -9,8 +9,8 @@ from tagloom.functions.common import present_key
 from tagloom.plans.stores import job_database
 from tagloom.session import new_work_dir
 from tagloom.sinks import topic
-from tagloom.sinks.keyed import upsert_columns
-from tagloom.sinks.switched import SwitchedTable, key_bucket
+from tagloom.sinks.keyed import VersionStore
+from tagloom.sinks.switched import SwitchedTable
 from tagloom.sources.tables import read_table
 
 LINK_SCHEMA = "mac string, uid string, did string"
@@ -46,22 +46,13 @@ def device_link_keyed_append(
     batch = batch.groupBy("mac").agg(F.max("uid").alias("uid"), F.first("did").alias("did"))
     db, root = job_database(spark, "keyed-links", store)
     store = open_link_store(spark, f"{db}.device_links", f"{root}/device_links")
-    upsert_links(store, batch)
-    return store.read().select("mac", "uid", "did")
+    store.put(batch)
+    return store.read()
 
 
-def open_link_store(spark: SparkSession, name: str, root: str, buckets: int = 64) -> SwitchedTable:
-    """The link store keyed by MAC, partitioned by a hash bucket of the MAC."""
-    return SwitchedTable.open(spark, name, root, f"{LINK_SCHEMA}, bucket int", ["bucket"])
-
-
-def upsert_links(store: SwitchedTable, batch: DataFrame, buckets: int = 64) -> None:
-    """Upsert a batch (one row per MAC): only the buckets of its MACs are rewritten."""
-    incoming = batch.withColumn("bucket", key_bucket("mac", buckets)).checkpoint(eager=True)
-    touched = store.touched(incoming)
-    stored = store.read().where(store.partition_filter(touched))
-    merged = upsert_columns(stored.drop("bucket"), incoming.drop("bucket"), ["mac"])
-    store.load(store.stage(merged.withColumn("bucket", key_bucket("mac", buckets))))
+def open_link_store(spark: SparkSession, name: str, root: str) -> VersionStore:
+    """The link store keyed by MAC."""
+    return VersionStore(spark, name, root, LINK_SCHEMA, "mac")
 
 
 def day_macs_to_topic(

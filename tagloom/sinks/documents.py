@@ -3,9 +3,8 @@
 A document is ``to_json`` of a struct: null fields are left out and string
 values are kept unchanged. ``append_documents`` inserts without ids, so a
 repeated write keeps duplicates. ``DocumentIndex`` holds one document per
-id and replaces a document whole when its id is written again; it stages
-the touched hash buckets beside the old ones and switches them, and
-reports how many documents a write delivered.
+id and replaces a document whole when its id is written again; it reports
+how many documents a write delivered.
 
 Delivery to a document database or search server is the same frame written
 through its Spark connector (with the id column mapped to the document id).
@@ -19,12 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.session import ensure_checkpoint_dir
-from tagloom.sinks.keyed import replace_by_id
-from tagloom.sinks.switched import SwitchedTable, key_bucket
+from tagloom.sinks.keyed import VersionStore
 
 log = logging.getLogger(__name__)
 
+
 def to_document(columns: Sequence[str]) -> Column:
     """A JSON object of the non-null columns, with their values unchanged."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]))
@@ -36,44 +34,27 @@ def append_documents(docs: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 class DocumentIndex:
-    """A table of ``(doc_id, doc)`` with one document per id, partitioned by a hash bucket of the id.
-
-    A write rewrites only the buckets its documents fall in.
-    """
-
-    SCHEMA = "doc_id string, doc string, bucket int"
+    """A table of ``(doc_id, doc)`` with one document per id."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str, buckets: int = 64):
-        self.spark = spark
-        self.name = name
-        self.buckets = buckets
-        self.table = SwitchedTable.open(spark, name, root, self.SCHEMA, ["bucket"])
+    def __init__(self, spark: SparkSession, name: str, root: str):
+        self.store = VersionStore(spark, name, root, "doc_id string, doc string", "doc_id")
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str, root: str, buckets: int = 64) -> "DocumentIndex":
+    def open(cls, spark: SparkSession, name: str, root: str) -> "DocumentIndex":
         """Open the index, creating it empty when missing."""
-        return cls(spark, name, root, buckets)
+        return cls(spark, name, root)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("doc_id", "doc")
+        return self.store.read()
 
     def write(self, docs: DataFrame, writers: int | None = 10) -> int:
         """Write documents (one per id) over the index; returns how many were written.
 
         ``writers`` caps the parallel writers, to limit load on the index.
         """
-        ensure_checkpoint_dir(self.spark)
         observation = Observation("indexed")
-        incoming = (
-            docs.select("doc_id", "doc")
-            .withColumn("bucket", key_bucket("doc_id", self.buckets))
-            .observe(observation, F.count(F.lit(1)).alias("docs"))
-            .checkpoint(eager=True)
-        )
-        touched = self.table.touched(incoming)
-        stored = self.table.read().where(self.table.partition_filter(touched))
-        merged = replace_by_id(stored, incoming, "doc_id")
-        self.table.load(self.table.stage(merged, (lambda d: d.repartition(writers, "bucket")) if writers else None))
+        counted = docs.select("doc_id", "doc").observe(observation, F.count(F.lit(1)).alias("docs"))
+        self.store.put(counted, writers=writers)
         written = int(observation.get["docs"])
         log.info("indexed %d documents", written)
         return written

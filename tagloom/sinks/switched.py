@@ -7,10 +7,6 @@ folders, one catalog step each. A failure before the switch leaves the
 table as it was. The switch itself is first noted in a table property; if it
 is cut short, the next time the table is opened or read it is carried through,
 so no job works on a table that is half old and half new.
-
-Keyed stores (a document index, a table keyed by MAC) use a hash bucket
-of the key as the partition, so an upsert of a few keys rewrites a few
-buckets instead of the whole store.
 """
 
 from __future__ import annotations
@@ -40,12 +36,6 @@ def unescape_path_value(text: str) -> str:
     return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
 
 
-def key_bucket(key: str | Column, buckets: int) -> Column:
-    """The hash bucket of a key, ``0 <= bucket < buckets``."""
-    k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
-
-
 @dataclass
 class Staged:
     """Rows written under ``path`` (one folder per partition) and the partitions they fill."""

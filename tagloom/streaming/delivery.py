@@ -7,8 +7,7 @@
 * Tag record versions may arrive in any order. The index keeps, per device,
   the version with the latest ``updated_at`` (ties to the greater document
   text); an older version arriving later changes nothing, and a replayed
-  batch leaves the index as it was. Each batch rewrites only the id hash
-  buckets its versions fall in.
+  batch leaves the index as it was.
 """
 
 from __future__ import annotations
@@ -21,12 +20,10 @@ from tagloom.plans.documents import tag_documents
 from tagloom.plans.stores import job_database
 from tagloom.session import new_work_dir
 from tagloom.sinks import topic
-from tagloom.sinks.keyed import latest_per_key
-from tagloom.sinks.switched import SwitchedTable, key_bucket
+from tagloom.sinks.keyed import VersionStore, latest_per_key
 from tagloom.streaming.runner import run_batches, table_stream, run_to_files
 
 
-
 def stream_to_kafka(messages: DataFrame, checkpoint: str, options: dict[str, str], name: str):
     """Deliver a message stream to Kafka (``kafka.bootstrap.servers`` etc. in ``options``).
 
@@ -53,25 +50,18 @@ def streaming_day_macs_topic(
 
 
 class VersionedIndex:
-    """A document index that keeps the newest version of each document, bucketed by id."""
-
-    SCHEMA = "doc_id string, doc string, updated_at timestamp, bucket int"
+    """A document index that keeps the newest version of each document."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str, buckets: int = 64):
-        self.spark = spark
-        self.buckets = buckets
-        self.table = SwitchedTable.open(spark, name, root, self.SCHEMA, ["bucket"])
+    def __init__(self, spark: SparkSession, name: str, root: str):
+        schema = "doc_id string, doc string, updated_at timestamp"
+        self.store = VersionStore(spark, name, root, schema, "doc_id", ["updated_at", "doc"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         incoming = tag_documents(batch).select(F.col("did").alias("doc_id"), "doc", "updated_at")
-        incoming = incoming.withColumn("bucket", key_bucket("doc_id", self.buckets)).checkpoint(eager=True)
-        touched = self.table.touched(incoming)
-        stored = self.table.read().where(self.table.partition_filter(touched))
-        merged = latest_per_key(stored.unionByName(incoming), ["doc_id"], ["updated_at", "doc"])
-        self.table.load(self.table.stage(merged.select("doc_id", "doc", "updated_at", "bucket")))
+        self.store.put(latest_per_key(incoming, ["doc_id"], ["updated_at", "doc"]), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("doc_id", "doc")
+        return self.store.read().select("doc_id", "doc")
 
 
 def streaming_index_upsert(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.common import utc_instant
 from tagloom.plans import documents, keyvalue, links, load_sql
 from tagloom.plans.stores import job_database
-from tagloom.sinks.keyed import upsert_columns
+from tagloom.sinks.keyed import VersionStore, upsert_columns
 from tagloom.sources import kv as kv_source
 from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
@@ -134,7 +134,28 @@ def test_link_upsert_twice_unchanged(spark, sf_dir):
     batch = batch.groupBy("mac").agg(F.max("uid").alias("uid"), F.first("did").alias("did"))
     db, root = job_database(spark, "links-test")
     store = links.open_link_store(spark, f"{db}.links", f"{root}/links")
-    links.upsert_links(store, batch)
+    store.put(batch)
     once = sorted(spark_rows(store.read()), key=str)
-    links.upsert_links(store, batch)
+    store.put(batch)
     assert sorted(spark_rows(store.read()), key=str) == once
+
+
+def test_a_version_store_keeps_the_newest_row_of_each_key(spark):
+    schema = "key string, value int, at int"
+    db, root = job_database(spark, "versions")
+    store = VersionStore(spark, f"{db}.v", f"{root}/v", schema, "key", ["at"], merge_at=3)
+    want = {}
+    for batch, rows in enumerate([[("a", 1, 5), ("b", 1, 1)], [("a", 2, 4)], [("c", 3, 1)], [("b", 4, 2)], [], [("a", 5, 5)]]):
+        before = set(store.table.read().inputFiles())
+        for _ in range(2):
+            store.put(spark.createDataFrame(rows, schema), batch)
+        if len(store.batches()) > 2:
+            assert before <= set(store.table.read().inputFiles())
+        for key, value, at in rows:
+            if key not in want or at >= want[key][1]:
+                want[key] = (value, at)
+        assert {r.key: (r.value, r.at) for r in store.read().collect()} == want
+    assert len(store.batches()) <= 3
+    store.merge()
+    assert store.batches() == [-1]
+    assert {r.key: (r.value, r.at) for r in store.read().collect()} == want
