@@ -42,9 +42,17 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
-    benchmark = read_table(spark, sf_dir, "benchmark")
-    return _where(docs, lambda d: decontaminate.with_contamination(d, benchmark), F.size("spans") == 0)
+    """Cut out all passages of ten or more consecutive words of a benchmark item, or all of a shorter one.
+
+    A document goes only if no word of it is left.
+    """
+    found = decontaminate.with_clean_text(docs, read_table(spark, sf_dir, "benchmark"))
+    n_chars = F.when(F.col("clean_text").isNull(), F.col("n_chars")).otherwise(F.char_length("clean_text"))
+    return (
+        found.where("clean_text is null or clean_text != ''")
+        .withColumns({"text": F.coalesce("clean_text", "text"), "n_chars": n_chars})
+        .select(*docs.columns)
+    )
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,12 +13,14 @@ limited size if it is large.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from tagloom.sources.tables import read_table
 
 #: Benchmark text searched for at a time.
 BLOCK_BYTES = 16 << 20
+#: A word as ``LETTERS`` has it.
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 FOUND = "n_words long, spans array<struct<begin:int,end:int>>, items array<string>"
 
 
@@ -194,6 +198,22 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[str], list[str | None]]
         yield items, texts
 
 
+def _searches(benchmark: DataFrame, window: int) -> list[Broadcast[Phrases]]:
+    """The phrases of each block of the benchmark, on every executor."""
+    context = benchmark.sparkSession.sparkContext
+    found = [context.broadcast(phrases_of(*block, window)) for block in _blocks(benchmark)]
+    return found or [context.broadcast(Phrases(pa.array([], pa.binary()), {}, []))]
+
+
+def _find_all(texts: pa.Array, searches: list[Broadcast[Phrases]]) -> dict[str, object]:
+    """``find_phrases`` with the phrases of all blocks."""
+    result = find_phrases(texts, searches[0].value)
+    for phrases in searches[1:]:
+        found = find_phrases(texts, phrases.value)
+        result |= _joined(found, result["spans"], result["items"])
+    return result
+
+
 def with_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Add ``n_words``, ``spans`` and ``items`` to ``documents(text, ...)``.
 
@@ -201,25 +221,44 @@ def with_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     ``benchmark(item_id, text)`` cover; ``items`` the sorted ids of the items they come from. A null
     text has no words, and an item without words no phrase.
     """
-    spark = documents.sparkSession
-    found = None
-    for items, texts in _blocks(benchmark):
-        phrases = spark.sparkContext.broadcast(phrases_of(items, texts, window))
-        if found is not None:
-            found = found.withColumnsRenamed({"spans": "_spans", "items": "_items"})
-
-        def search(batch: pa.RecordBatch, phrases=phrases) -> dict[str, object]:
-            result = find_phrases(batch.column("text"), phrases.value)
-            if "_spans" in batch.schema.names:
-                result |= _joined(result, batch.column("_spans"), batch.column("_items"))
-            return result
-
-        found = with_columns_from_text(documents if found is None else found, "text", search, FOUND)
-        found = found.drop("_spans", "_items")
-    if found is None:
-        empty = Phrases(pa.array([], pa.binary()), {}, [])
-        return with_columns_from_text(documents, "text", lambda b: find_phrases(b.column("text"), empty), FOUND)
-    return found
+    searches = _searches(benchmark, window)
+    return with_columns_from_text(documents, "text", lambda batch: _find_all(batch.column("text"), searches), FOUND)
+
+
+def without_spans(text: str, spans: list[dict[str, int]]) -> str:
+    """A text without some spans of its words, and empty if no word is left. What stands between words stays."""
+    data = text.encode()
+    words = [word.span() for word in WORD.finditer(data)]
+    if sum(span["end"] - span["begin"] for span in spans) == len(words):
+        return ""
+    kept, at = [], 0
+    for span in spans:
+        kept.append(data[at : words[span["begin"]][0]])
+        at = words[span["end"] - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def with_clean_text(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Add ``clean_text`` to ``documents(text, ...)``: the text without the spans of ``with_contamination``.
+
+    It is null if there is nothing to cut, and empty if no word is left. Where the words on both sides of a
+    cut make up a phrase again, that is cut too.
+    """
+    searches = _searches(benchmark, window)
+
+    def clean(batch: pa.RecordBatch) -> dict[str, object]:
+        texts, rows = batch.column("text"), np.arange(batch.num_rows)
+        cleaned: list[str | None] = [None] * batch.num_rows
+        while len(rows):
+            spans = _find_all(texts, searches)["spans"]
+            hit = np.flatnonzero(pc.list_value_length(spans).to_numpy() > 0)
+            rows, found = rows[hit], zip(texts.take(pa.array(hit)).to_pylist(), spans.take(pa.array(hit)).to_pylist())
+            texts = pa.array([without_spans(*pair) for pair in found], pa.string())
+            for row, text in zip(rows.tolist(), texts.to_pylist()):
+                cleaned[row] = text
+        return {"clean_text": pa.array(cleaned, pa.string())}
+
+    return with_columns_from_text(documents, "text", clean, "clean_text string")
 
 
 def _joined(result: dict[str, object], spans: pa.Array, items: pa.Array) -> dict[str, object]:
