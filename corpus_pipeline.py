@@ -56,8 +56,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, and when in training."""
-    return curriculum.mixed(docs)
+    """Every use of a document in the mix, in the order of training, with the words taken."""
+    return curriculum.scheduled(docs)
 
 
 STAGES = [

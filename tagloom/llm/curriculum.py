@@ -66,20 +66,10 @@ def training_time(demand: Column, ramp: Column) -> Column:
     return 2 * demand / (start + F.sqrt(start * start + 4 * ramp * demand))
 
 
-def mixed(
-    documents: DataFrame,
-    weights: tuple[int, ...] = (1, 2, 3),
-    max_repeats: int = 3,
-    max_ramp: float = 0.5,
-    hash_ranges: int = 4096,
+def _with_uses(
+    documents: DataFrame, weights: tuple[int, ...], max_repeats: int, max_ramp: float, hash_ranges: int
 ) -> DataFrame:
-    """Per row of ``documents(doc_id, source, text)``, how many words the mix takes and when.
-
-    Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``taken`` (words,
-    repeats counted) and ``position``, the training time of its first use, null if it isn't used. Rows
-    come in the order of their positions. Sources of a greater weight come later in training:
-    ramps go from ``-max_ramp`` to ``max_ramp``. A null text has size 0 and is never taken.
-    """
+    """The columns of ``mixed`` before ``taken``, with ``place`` and ``uses``: the words and position of every use."""
     ensure_checkpoint_dir(documents.sparkSession)
     places = F.xxhash64("doc_id")
     sized = documents.select(
@@ -112,27 +102,69 @@ def mixed(
 
     begin = F.col("range_begin") + F.col("words_before")
     whole_target = F.round("target").cast("long")
-    taken = sum(
-        (
-            F.greatest(F.lit(0), F.least(F.col("size"), whole_target - begin - F.col("source_size") * turn))
-            for turn in range(max_repeats)
-        ),
-        start=F.lit(0),
-    )
     lightest, heaviest = min(weights), max(weights)
     ramp = F.lit(max_ramp) * (2 * (F.col("weight") - lightest) / max(heaviest - lightest, 1) - 1)
+    uses = []
+    for turn in range(max_repeats):
+        due = begin + F.col("source_size") * turn
+        taken = F.greatest(F.lit(0), F.least(F.col("size"), whole_target - due)).cast("long")
+        position = F.when(taken > 0, training_time(F.try_divide(due, F.col("target")), ramp))
+        uses.append(F.struct(taken.alias("taken"), position.alias("position")))
+    return placed.select(
+        "doc_id", "d.source", "size", "source_size", "target", "place",
+        F.filter(F.array(*uses), lambda use: use["taken"] > 0).alias("uses"),
+    )
+
+
+def scheduled(
+    documents: DataFrame,
+    weights: tuple[int, ...] = (1, 2, 3),
+    max_repeats: int = 3,
+    max_ramp: float = 0.5,
+    hash_ranges: int = 4096,
+) -> DataFrame:
+    """Every use of ``documents(doc_id, source, text)`` in the order of training.
+
+    Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``taken`` (words of this
+    use) and ``position``, its training time. A document that isn't used has one row at the end, with
+    nothing taken and no position. Sources of a greater weight come later in training: ramps go from
+    ``-max_ramp`` to ``max_ramp``. A null text has size 0 and is never taken.
+    """
     return (
-        placed.select(
-            "doc_id", "d.source", "size", "source_size", "target", taken.cast("long").alias("taken"), "place",
-            F.when(taken > 0, training_time(F.try_divide(begin, F.col("target")), ramp)).alias("position"),
-        )
+        _with_uses(documents, weights, max_repeats, max_ramp, hash_ranges)
+        .withColumn("use", F.explode_outer("uses"))
+        .withColumns({"taken": F.coalesce("use.taken", F.lit(0).cast("long")), "position": F.col("use.position")})
+        .orderBy(F.col("position").asc_nulls_last(), "place", "doc_id")
+        .drop("place", "uses", "use")
+    )
+
+
+def mixed(
+    documents: DataFrame,
+    weights: tuple[int, ...] = (1, 2, 3),
+    max_repeats: int = 3,
+    max_ramp: float = 0.5,
+    hash_ranges: int = 4096,
+) -> DataFrame:
+    """The uses that ``scheduled`` lists, summed to one row per row of ``documents``.
+
+    ``taken`` counts the words of all uses, ``positions`` has their training times and ``position`` the first
+    one, null if there is none. Rows come in the order of their first use.
+    """
+    return (
+        _with_uses(documents, weights, max_repeats, max_ramp, hash_ranges)
+        .withColumns({
+            "taken": F.aggregate("uses.taken", F.lit(0).cast("long"), lambda total, words: total + words),
+            "position": F.try_element_at("uses.position", F.lit(1)),
+            "positions": F.col("uses.position"),
+        })
         .orderBy(F.col("position").asc_nulls_last(), "place", "doc_id")
-        .drop("place")
+        .drop("place", "uses")
     )
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents mixed by source weights 1, 2, 3 in turn, no document used more than three times."""
     return mixed(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "position"
+        "doc_id", "size", "source_size", "target", "taken", "source", "position", "positions"
     )
