@@ -277,10 +277,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def spelling_of(words: DataFrame, path: str, max_pairs: int = 500_000) -> Spelling:
+def spelling_of(words: DataFrame, path: str, min_count: int = 2) -> Spelling:
     """How the tokens of ``words(word, count)`` follow each other.
 
-    A pair is kept if it makes up at least one in ``max_pairs`` of all, so there are no more than that.
+    A pair is kept if it occurs ``min_count`` times, however large the corpus. Those seen only once tell how
+    often to expect pairs that were never seen.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,8 +295,7 @@ def spelling_of(words: DataFrame, path: str, max_pairs: int = 500_000) -> Spelli
 
     n = subwords(path).n_tokens
     found = words.mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).checkpoint()
-    total = found.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    kept = found.where(F.col("count") * max_pairs >= total).orderBy("pair").toArrow()
+    kept = found.where(F.col("count") >= min_count).orderBy("pair").toArrow()
 
     def by(token: str, size: int) -> np.ndarray:
         sums = found.groupBy(F.expr(token).alias("token")).agg(F.sum("count").alias("count")).toArrow()

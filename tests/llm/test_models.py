@@ -170,6 +170,16 @@ def test_chances_of_next_tokens_sum_to_at_most_one(vocabulary):
     assert total == pytest.approx(1, abs=1e-3)
 
 
+def test_rare_spellings_are_kept_in_a_large_corpus(spark, vocabulary):
+    language_model.ensure_checkpoint_dir(spark)
+    words = [("zyxomark", 2), ("qwubblefritz", 3), ("once", 1)]
+    small, large = (
+        language_model.spelling_of(spark.createDataFrame([*words, ("the", n)], "word string, count long"), vocabulary)
+        for n in (10, 10_000_000_000)
+    )
+    assert len(small.pairs) > 4 and small.pairs.tolist() == large.pairs.tolist()
+
+
 def test_language_model_scores(spark, vocabulary):
     rng = random.Random(9)
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(200)] + [None, "", "Unseen zebra zebra"]
