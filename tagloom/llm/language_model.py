@@ -12,10 +12,9 @@ window scores only its second half, each token once, with the whole window as co
 computed in batches, masked to earlier tokens of the same text.
 
 **Corpus statistics.** Words are counted over all training texts, and subwords from the distinct words. The
-head learns from a fixed share of the texts, so from more of them the larger the corpus: each task
-trains its own, and they are averaged by their tokens. A baseline from the word counts is
-reported beside the model's score; the commonest words' counts are sent to every task, and only the
-others are joined.
+head learns from all training texts too: each task trains its own, and they are averaged by their
+tokens. A baseline from the word counts is reported beside the model's score; the commonest words'
+counts are sent to every task, and only the others are joined.
 """
 
 from __future__ import annotations
@@ -341,13 +340,13 @@ class Model:
         return np.bincount(s.token_text, np.concatenate(logs)[: len(s.token)], n_texts)
 
 
-def train(texts: DataFrame, words: DataFrame, path: str, one_in: int = 8, most_common: int = 100_000) -> Model:
-    """A model of ``texts(text)`` with their ``word_counts``; its head learns from one text in ``one_in``.
+def train(texts: DataFrame, words: DataFrame, path: str, most_common: int = 100_000) -> Model:
+    """A model of ``texts(text)`` with their ``word_counts``.
 
     A common word makes up at least one in ``most_common`` of all words, so there are no more than that.
     """
     spelling = spelling_of(words, path)
-    head = trained_head(texts.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0), path, spelling)
+    head = trained_head(texts, path, spelling)
     n, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     common = words.where(F.col("count") * most_common >= n).select(F.col("word").cast("binary"), "count").toArrow()
     return Model(head, spelling, n, distinct, dict(zip(common["word"].to_pylist(), common["count"].to_pylist())))

@@ -180,13 +180,22 @@ def test_rare_spellings_are_kept_in_a_large_corpus(spark, vocabulary):
     assert len(small.pairs) > 4 and small.pairs.tolist() == large.pairs.tolist()
 
 
+def test_attention_learns_from_every_text(spark, vocabulary):
+    language_model.ensure_checkpoint_dir(spark)
+    untrained = language_model.Head().flat()
+    for text in ("the river runs past the river", "old houses and old gardens", "in spring in spring"):
+        texts = spark.createDataFrame([(text,)] * 3, "text string")
+        model = language_model.train(texts, language_model.word_counts(texts).checkpoint(), vocabulary)
+        assert not np.allclose(model.head.flat(), untrained)
+
+
 def test_language_model_scores(spark, vocabulary):
     rng = random.Random(9)
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(200)] + [None, "", "Unseen zebra zebra"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     learnt = documents.where("doc_id < 150")
     words = language_model.word_counts(learnt).checkpoint()
-    model = language_model.train(learnt, words, vocabulary, one_in=1, most_common=20)
+    model = language_model.train(learnt, words, vocabulary, most_common=20)
     found = {r.doc_id: r for r in language_model.scored(documents, words, model, vocabulary).collect()}
     counts: dict[str, int] = {}
     tokens = [[*(t or "").lower().split(), ""] for t in texts]
