@@ -64,7 +64,7 @@ def parse_tag_string(value: str | Column) -> Column:
         has_colon = F.locate(":", F.reverse(p)) > 0
         tag = F.when(has_colon, p.substr(F.lit(1), cut - 1))
         num = F.when(has_colon, p.substr(cut + 1, F.length(p)))
-        weight = F.when(num.rlike(r"^[+-]?[0-9]+$"), num.try_cast("long"))
+        weight = F.when(num.rlike(r"\A[+-]?[0-9]+\z"), num.try_cast("long"))
         return F.when(tag.isNotNull() & weight.isNotNull(), entry(tag, weight))
 
     return F.filter(F.transform(pieces, to_entry), lambda x: x.isNotNull())

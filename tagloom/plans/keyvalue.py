@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.common import utc_instant
@@ -46,14 +46,22 @@ def kv_expired_purge(spark: SparkSession, tables_dir: str, as_of: str = SAMPLE_A
     return kv_sink.purge_expired(read_table(spark, tables_dir, "kv_records"), utc_instant(as_of))
 
 
-def person_records(docs: DataFrame, written_at: F.Column, ttl_seconds: int = 30) -> DataFrame:
+def plain_number(doc: str, path: str) -> Column:
+    """A JSON field as text, with numbers in exponent form (``1.0E10``) written out."""
+    text, value = F.get_json_object(doc, path), F.try_variant_get(F.try_parse_json(F.col(doc)), path, "variant")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+\z", "")
+    exponent = text.contains("E") | text.contains("e")
+    return F.when(exponent & (F.schema_of_variant(value) != "STRING"), F.coalesce(digits, text)).otherwise(text)
+
+
+def person_records(docs: DataFrame, written_at: Column, ttl_seconds: int = 30) -> DataFrame:
     """Person records from user documents: name and age as text, expiring after ``ttl_seconds``."""
     valid = docs.where(is_json_object("doc"))
     return kv_sink.kv_frame(
         valid,
         "person",
         "doc_id",
-        {"name": F.get_json_object("doc", "$.name"), "age": F.get_json_object("doc", "$.age")},
+        {"name": F.get_json_object("doc", "$.name"), "age": plain_number("doc", "$.age")},
         written_at,
         ttl_seconds,
     )

@@ -43,7 +43,7 @@ def glob_to_regex(pattern: str) -> str:
 
 def _typed(text: Column, type_name: str) -> Column:
     if type_name in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
-        return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(type_name))
+        return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(type_name))
     if type_name == "string":
         return text
     return text.try_cast(type_name)
