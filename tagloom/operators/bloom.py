@@ -17,6 +17,9 @@ stored.
 Sizing follows the usual formulas: ``m = -n ln p / (ln 2)^2`` bits, rounded
 up to a multiple of 64, and ``k = round(m / n ln 2)`` hashes, with ``n``
 estimated by HyperLogLog++ when not given.
+
+A ``WindowFilter`` forgets: it keeps a filter for each day and combines those of a window, so a new day
+costs only its own keys and a day that has left the window no longer counts.
 """
 
 from __future__ import annotations
@@ -158,3 +161,28 @@ def probe(
         hit = hit & ((word.bitwiseAND(mask)) != F.lit(0))
     result = F.when(k.isNull() | F.col("bf_words").isNull(), F.lit(False)).otherwise(hit)
     return joined.withColumn(flag, result).drop("_bf_block", "bf_words")
+
+
+class WindowFilter:
+    """A filter for each day, all of one size, in a folder on shared storage; a window of days makes one filter."""
+
+    def __init__(self, spark: SparkSession, path: str, expected: int, fpp: float = 0.01):
+        """``expected`` is how many keys a whole window holds."""
+        self.spark, self.path = spark, path
+        self.num_bits = optimal_num_bits(expected, fpp)
+        self.num_hashes = optimal_num_hashes(expected, self.num_bits)
+
+    def add(self, keys: DataFrame, key: str | Column, day: str | Column) -> None:
+        """Build the filters of the days in ``keys`` from these rows, replacing earlier ones of the same days."""
+        members = keys.select(col_of(key).cast("string").alias("k"), (F.lit(day) if isinstance(day, str) else day).alias("day"))
+        _, bits = _key_hashes(F.col("k"), self.num_bits, self.num_hashes)
+        set_bits = F.explode(F.array(*[F.struct(w.alias("word_index"), m.alias("mask")) for w, m in bits])).alias("b")
+        words = members.where("k IS NOT NULL").select("day", set_bits).groupBy("day", F.col("b.word_index").alias("word_index"))
+        daily = words.agg(F.bit_or("b.mask").alias("word"))
+        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
+
+    def window(self, first: str, last: str) -> BloomFilter:
+        """One filter over the keys of all days from ``first`` to ``last``."""
+        daily = self.spark.read.schema("word_index bigint, word bigint, day string").parquet(self.path)
+        words = daily.where(F.col("day").between(first, last)).groupBy("word_index").agg(F.bit_or("word").alias("word"))
+        return BloomFilter(words, self.num_bits, self.num_hashes)

@@ -7,7 +7,8 @@ exactly seven fields, ``activated_at`` is ``yyyy-MM-dd HH:mm:ss`` (UTC) and
 ``price_cents`` is empty or a 64-bit integer; every other record is quarantined
 with its file, starting line and the first failing check. A load is
 reconciled before it counts: per day, parsed records must equal loaded
-plus quarantined rows.
+plus quarantined rows, and the loaded rows must hold what was parsed. A table
+can be checked against its files again later, and the days that differ reloaded.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.common import parse_utc_timestamp
 from tagloom.functions.dates import days_between
+from tagloom.functions.rowhash import row_hash
 from tagloom.operators import delimited as dl
+from tagloom.operators.changes import bag_summary, differences
 from tagloom.plans.stores import job_database
 from tagloom.sinks import warehouse
 from tagloom.sinks.catalog import quote_name
@@ -39,7 +42,7 @@ QUARANTINE_SCHEMA = "file_path string, line_no bigint, record string, reason str
 
 
 class ReconcileError(RuntimeError):
-    """A load whose parsed records differ from loaded plus quarantined rows."""
+    """A table that doesn't hold the records parsed from its files."""
 
 
 def parse_activation(lines: DataFrame, chunk_rows: int = dl.DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -79,13 +82,18 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def reconcile(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Per day: parsed records against loaded and quarantined rows."""
+    """Per day: parsed records against loaded and quarantined rows, and whether the loaded rows are the parsed ones.
+
+    Content is compared by a hash that doesn't depend on the order of rows, summed in the pass that counts them.
+    """
+    content = [*ACTIVATION_FIELDS]
+    valid_hash = F.when(F.col("reason").isNull(), row_hash(content)).cast("decimal(38,0)")
     source = parsed.groupBy("day").agg(
         F.count(F.lit(1)).alias("source_records"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined_rows"),
+        F.coalesce(F.sum(valid_hash), F.lit(0)).alias("source_hash"),
     )
-    loaded_counts = loaded.groupBy("day").agg(F.count(F.lit(1)).alias("loaded_rows"))
-    joined = source.join(loaded_counts, "day", "left")
+    joined = source.join(bag_summary(loaded.select(*content, "day"), "day", "loaded"), "day", "left")
     loaded_rows = F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("long")
     return joined.select(
         "day",
@@ -93,6 +101,7 @@ def reconcile(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
         loaded_rows.alias("loaded_rows"),
         F.col("quarantined_rows").cast("long").alias("quarantined_rows"),
         (F.col("source_records") == loaded_rows + F.col("quarantined_rows")).alias("matches"),
+        (F.col("source_hash") == F.coalesce("loaded_hash", F.lit(0))).alias("same_content"),
     )
 
 
@@ -102,11 +111,11 @@ def file_days(lines: DataFrame) -> DataFrame:
 
 
 def check_reconciled(report: DataFrame) -> DataFrame:
-    """Raise when any day does not match; returns the report unchanged."""
-    bad = report.where(~F.col("matches")).select("day").limit(20).collect()
+    """Raise when any day differs in its counts or its content; returns the counts."""
+    bad = report.where(~(F.col("matches") & F.col("same_content"))).select("day").limit(20).collect()
     if bad:
         raise ReconcileError(f"load does not reconcile for days {[r['day'] for r in bad]}")
-    return report
+    return report.drop("same_content")
 
 
 class ActivationWarehouse:
@@ -149,6 +158,7 @@ class ActivationWarehouse:
             F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"),
             F.coalesce("quarantined_rows", F.lit(0)).cast("long").alias("quarantined_rows"),
             F.coalesce("matches", F.lit(True)).alias("matches"),
+            F.coalesce("same_content", F.lit(True)).alias("same_content"),
         )
         return check_reconciled(report)
 
@@ -158,6 +168,29 @@ class ActivationWarehouse:
         dropped = warehouse.apply_retention(self.spark, self.table, day, keep_days)
         log.info("retention dropped %s", dropped)
 
+    def repair(self, lines: DataFrame) -> DataFrame:
+        """Check the table against its landed files by content, and reload the days that differ.
+
+        A first pass over both compares a count and a hash per day. Rows are only compared for days that
+        differ: per day of the files, how many the table lacked and how many it had beyond them, each repeat counted.
+        """
+        source = valid_rows(parse_activation(lines)).checkpoint()
+        summary = bag_summary(source, "day", "source").join(bag_summary(self.rows(), "day", "table"), "day", "left").checkpoint()
+        differs = ~F.col("source_hash").eqNullSafe(F.col("table_hash")) | ~F.col("source_rows").eqNullSafe(F.col("table_rows"))
+        days = [r.day for r in summary.where(differs).select("day").collect()]
+        changed = F.col("day").isin(days)
+        found = differences(source.where(changed), self.rows().where(changed), "day").checkpoint()
+        warehouse.overwrite_partitions(source.where(changed), self.table)
+        left = bag_summary(self.rows(), "day", "left")
+        still = summary.join(left, "day", "left").where(
+            ~F.col("source_hash").eqNullSafe(F.col("left_hash")) | ~F.col("source_rows").eqNullSafe(F.col("left_rows"))
+        )
+        if bad := [r.day for r in still.select("day").limit(20).collect()]:
+            raise ReconcileError(f"reloaded days still differ from their files: {bad}")
+        counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("source_rows", "table_rows", "missing", "surplus")]
+        report = summary.join(found, "day", "left").select("day", *counts)
+        return report.withColumn("reloaded", (F.col("missing") > 0) | (F.col("surplus") > 0))
+
     def rows(self, day: str | None = None) -> DataFrame:
         table = self.spark.table(quote_name(self.table))
         return table if day is None else table.where(F.col("day") == F.lit(day))

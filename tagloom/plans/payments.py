@@ -1,7 +1,8 @@
 """Payment-order transfers between the relational source and the warehouse.
 
 The snapshot import copies the whole order table into one warehouse day
-partition with delimiter characters stripped from text; the query export
+partition with delimiter characters stripped from text; the change feed
+compares two such copies, so that other stores take only what changed; the query export
 saves a query's result as tab-delimited UTF-8 text. In production the
 source is read with :func:`tagloom.sources.jdbc.read_table_parallel`;
 these jobs take the same rows from the tables folder.
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.common import utc_instant
 from tagloom.functions.text import strip_delimiters_all
+from tagloom.operators.changes import changes
 from tagloom.plans.stores import job_database
 from tagloom.session import new_work_dir
 from tagloom.sinks import warehouse
@@ -50,11 +52,29 @@ def pay_orders_snapshot_import(
 
     Only partition ``day`` is overwritten, so a rerun gives the same partition.
     """
-    db, root = job_database(spark, "orders-snapshot", store)
-    name = f"{db}.pay_orders"
-    warehouse.create_partitioned_table(spark, name, f"{ORDER_SCHEMA}, day string", "day", f"{root}/pay_orders")
-    warehouse.overwrite_partitions(snapshot_rows(read_table(spark, tables_dir, "pay_orders"), day), name)
-    return spark.table(quote_name(name)).where(F.col("day") == F.lit(day))
+    snapshots = OrderSnapshots(spark, store)
+    snapshots.add(read_table(spark, tables_dir, "pay_orders"), day)
+    return snapshots.rows(day)
+
+
+class OrderSnapshots:
+    """Full copies of the order table, each in a day partition of one warehouse table."""
+
+    def __init__(self, spark: SparkSession, store: str | None = None):
+        db, root = job_database(spark, "orders-snapshot", store)
+        self.spark, self.name = spark, f"{db}.pay_orders"
+        warehouse.create_partitioned_table(spark, self.name, f"{ORDER_SCHEMA}, day string", "day", f"{root}/pay_orders")
+
+    def add(self, orders: DataFrame, day: str) -> None:
+        """Keep a copy under its day, with delimiter characters stripped from text; a rerun replaces it."""
+        warehouse.overwrite_partitions(snapshot_rows(orders, day), self.name)
+
+    def rows(self, day: str) -> DataFrame:
+        return self.spark.table(quote_name(self.name)).where(F.col("day") == F.lit(day))
+
+    def changes(self, old_day: str, new_day: str) -> DataFrame:
+        """One row for each order that was inserted, updated or deleted between two copies."""
+        return changes(self.rows(old_day).drop("day"), self.rows(new_day).drop("day"), ["order_id"])
 
 
 def paid_orders_of_month(orders: DataFrame, start: str = "2026-03-01", end: str = "2026-04-01") -> DataFrame:

@@ -29,6 +29,7 @@ TABLES = [
     "product_prices",
     "rec_history",
     "rec_candidates",
+    "content_plays",
     "user_docs",
 ]
 
