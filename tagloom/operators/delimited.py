@@ -65,13 +65,16 @@ def assemble_records(
     delimiter: str = ",",
     quote: str = '"',
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    with_header: bool = False,
+    keep_returns: bool = False,
 ) -> DataFrame:
     """Rebuild records from lines: ``(file_path, line_no, record)`` for every data record.
 
     ``line_no`` is the line where the record starts and ``record`` its
-    lines joined with newlines. Header lines and blank lines are left out.
+    lines joined with newlines. Header lines and blank lines are left out, headers unless asked for.
+    ``keep_returns`` keeps carriage returns at the ends of lines, for files that end lines without one.
     """
-    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
+    text = F.col(line_col) if keep_returns else F.regexp_replace(F.col(line_col), r"\r\z", "")
     base = lines.select(
         F.col(file_col).alias("file_path"), F.col(line_no_col).cast("long").alias("line_no"), text.alias("text")
     )
@@ -103,7 +106,7 @@ def assemble_records(
         F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "text"))).getField("text"), "\n").alias("record"),
         F.count(F.lit(1)).alias("_lines"),
     )
-    header = F.col("start_line") == F.lit(1)
+    header = (F.col("start_line") == F.lit(1)) & F.lit(not with_header)
     blank = (F.col("_lines") == 1) & (F.col("record") == F.lit(""))
     return records.where(~header & ~blank).select("file_path", F.col("start_line").alias("line_no"), "record")
 
@@ -130,6 +133,26 @@ def unquote(field: Column, quote: str = '"') -> Column:
     return F.when(text != F.lit(""), text)
 
 
+def by_header(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Records of files that each name their own columns, and what each file lacks or adds.
+
+    The first frame has the ``columns`` as text, from whichever place a file has them in, and null where it has none. An
+    unquoted empty field is null and a quoted one is empty text. The second has a row for each file: ``file_path, missing, added``.
+    """
+    records = assemble_records(lines, with_header=True, keep_returns=True).select("file_path", "line_no", split_fields("record").alias("fields"))
+    names = F.transform("fields", lambda f: unquote(F.regexp_replace(f, r"\A\ufeff", "")))
+    headers = records.where("line_no = 1").select("file_path", names.alias("names"))
+    known = F.array(*map(F.lit, columns))
+    report = headers.select("file_path", F.array_except(known, "names").alias("missing"), F.array_except("names", known).alias("added"))
+    rows = records.where("line_no > 1").join(headers, "file_path")
+
+    def field(name: str) -> Column:
+        raw = F.get("fields", F.array_position("names", name).cast("int") - 1)
+        return F.when(raw != "", F.coalesce(unquote(raw), F.lit(""))).alias(name)
+
+    return rows.select(*map(field, columns)), report
+
+
 def path_value(path: str | Column, key: str) -> Column:
     """The value of a ``key=value`` folder in a file path, such as the day partition."""
     p = F.col(path) if isinstance(path, str) else path
