@@ -87,18 +87,25 @@ def open_link_history(spark: SparkSession, name: str, root: str) -> SwitchedTabl
     return SwitchedTable.open(spark, name, root, HISTORY_SCHEMA, ["ended"])
 
 
-def _store_stretches(history: SwitchedTable, stretches: DataFrame) -> None:
+def _store_stretches(history: SwitchedTable, stretches: DataFrame, replaced: str | None = None) -> None:
+    """Store stretches by the day of their end; those that ended on the ``replaced`` day are replaced even if none do now."""
     rows = stretches.withColumn("ended", F.coalesce("valid_to", F.lit(OPEN)))
-    history.load(history.stage(rows, lambda r: r.hint("rebalance", "ended")))
+    history.load(history.stage(rows, lambda r: r.hint("rebalance", "ended")), [(replaced,)] if replaced else None)
 
 
 def extend_link_history(history: SwitchedTable, links: DataFrame, day: str) -> None:
-    """Take the links of a day after all stored ones into the history; taking them again changes nothing.
+    """Take the links of a day into the history. The newest stored day can be taken in again, also with other links.
 
-    Only the open stretches are rewritten, one for each MAC. Those that end go to a partition of their own.
+    Only the open stretches are rewritten, one for each MAC, and those that ended on that day. They are first
+    put back to what they were before it. Those that end go to a partition of their own.
     """
+    stored = history.read().where(F.col("ended").isin(OPEN, day))
+    newest = max((ended for (ended,) in history.partitions() if ended != OPEN), default="")
+    newest = max(newest, stored.agg(F.max("valid_from")).first()[0] or "")
+    if day < newest:
+        raise ValueError(f"the history already holds {newest}, so {day} can't be taken in any more")
     today = daily_links(links.where(F.col("day") == day)).select("mac", F.col("did").alias("new_did"))
-    stored = history.read().where(F.col("ended") == OPEN).select(*HISTORY_COLUMNS)
+    before = stored.where(F.col("valid_from") < day).select("mac", "did", "valid_from", F.lit(None).cast("string").alias("valid_to"))
     changed = F.col("new_did").isNotNull() & ~F.col("new_did").eqNullSafe(F.col("did"))
     current = F.struct(
         F.when(changed, F.col("new_did")).otherwise(F.col("did")).alias("did"),
@@ -106,8 +113,8 @@ def extend_link_history(history: SwitchedTable, links: DataFrame, day: str) -> N
         F.lit(None).cast("string").alias("valid_to"),
     )
     ended = F.when(changed & F.col("did").isNotNull(), F.struct("did", "valid_from", F.lit(day).alias("valid_to")))
-    both = stored.join(today, "mac", "full").select("mac", F.explode(F.array(current, ended)).alias("stretch"))
-    _store_stretches(history, both.where(F.col("stretch").isNotNull()).select("mac", "stretch.*"))
+    both = before.join(today, "mac", "full").select("mac", F.explode(F.array(current, ended)).alias("stretch"))
+    _store_stretches(history, both.where(F.col("stretch").isNotNull()).select("mac", "stretch.*"), day)
 
 
 def device_link_history(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.plans import activation, documents, links, load_sql, profiles, revenue, sessions, trends
-from tagloom.plans.stores import profile_store
+from tagloom.plans.stores import job_database, profile_store
 from tagloom.session import new_work_dir
 from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 
@@ -111,3 +111,22 @@ def test_stored_profiles_count_as_published(spark):
     today = [("a", "cf", "day2026-02-05", "x:2"), ("b", "cf", "day2026-02-05", ""), ("c", "cf", "day2026-02-05", "")]
     found = profiles.changed_profiles(spark.createDataFrame(today, schema), spark.createDataFrame(stored, schema), "2026-02-05")
     assert sorted(r.row_key for r in found.collect()) == ["b", "c"]
+
+
+def test_a_day_of_links_can_be_taken_in_again(spark):
+    """The last day comes a second time with a late link, without one that it had, and with another device id."""
+    schema = "mac string, did string, day string"
+    earlier = [("m1", "a", "2026-03-01"), ("m2", "a", "2026-03-01"), ("m3", "a", "2026-03-01")]
+    first = [("m1", "b", "2026-03-02"), ("m2", "b", "2026-03-02"), ("m4", "c", "2026-03-02")]
+    again = [("m1", "b", "2026-03-02"), ("m2", "c", "2026-03-02"), ("m3", "d", "2026-03-02")]
+    db, root = job_database(spark, "links-again")
+    history = links.open_link_history(spark, f"{db}.history", f"{root}/history")
+    for rows, day in ((earlier, "2026-03-01"), (first, "2026-03-02"), (again, "2026-03-02"), (again, "2026-03-02")):
+        links.extend_link_history(history, spark.createDataFrame(rows, schema), day)
+    want = links.link_stretches(spark.createDataFrame(earlier + again, schema))
+    assert_same_rows(spark_rows(history.read().select(*links.HISTORY_COLUMNS)), spark_rows(want))
+    links.extend_link_history(history, spark.createDataFrame(earlier[:1], schema).where("false"), "2026-03-02")
+    assert_same_rows(spark_rows(history.read().select(*links.HISTORY_COLUMNS)), spark_rows(links.link_stretches(spark.createDataFrame(earlier, schema))))
+    links.extend_link_history(history, spark.createDataFrame(again, schema), "2026-03-02")
+    with pytest.raises(ValueError, match="2026-03-02"):
+        links.extend_link_history(history, spark.createDataFrame(earlier, schema), "2026-03-01")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -157,7 +158,53 @@ def test_dedup_reads_no_state_older_than_it_needs(spark, small_dir):
     db, root = job_database(spark, "dedup-state")
     dedup = events.StreamingDedup(spark, db, root)
     dedup.process(spark.read.parquet(f"{small_dir}/device_events.parquet"), 0)
-    recent = dedup.seen_since(dt.datetime(2026, 3, 28), 1)
+    recent = dedup.seen_since(dt.date(2026, 3, 28), 1)
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "received_date" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
     assert 0 < recent.count() < dedup.read().count()
+
+
+def plain_dedup(rows: list[tuple]) -> list[tuple]:
+    """Each id's first copy, and every later one that comes more than 72 hours after the last one passed on."""
+    passed: dict[int, dt.datetime] = {}
+    out = []
+    for received, event in sorted((r.received_at, r.event_id) for r in rows):
+        if event not in passed or received - passed[event] > dt.timedelta(hours=72):
+            passed[event] = received
+            out.append((event, received))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("batches", [1, 5, 50])
+def test_late_copies_are_new_events_in_any_batches(spark, odd_dir, batches):
+    """Only ids with copies far apart are taken, and few others, so that many batches don't take long."""
+    source = spark.read.parquet(f"{odd_dir}/device_events.parquet")
+    apart = source.groupBy("event_id").agg((F.max("received_at") - F.min("received_at")).alias("span")).where("span > interval 60 hours")
+    rows = source.join(apart, "event_id", "left_semi").unionByName(source.where("event_id % 50 = 0")).select(*EVENT_COLUMNS).checkpoint()
+    want = plain_dedup(rows.select("event_id", "received_at").collect())
+    assert len(want) > len({event for event, _ in want})
+    db, root = job_database(spark, "dedup-batches")
+    dedup = events.StreamingDedup(spark, db, root)
+    parts = rows.withColumn("part", F.ntile(batches).over(Window.orderBy("received_at"))).checkpoint()
+    for i in range(batches):
+        dedup.process(parts.where(F.col("part") == i + 1).drop("part"), i)
+    assert sorted((r.event_id, r.received_at) for r in dedup.read().collect()) == want
+
+
+def test_closed_dates_hold_one_partition(spark, small_dir):
+    from conftest import duck_for
+
+    rows = spark.read.parquet(f"{small_dir}/device_events.parquet")
+    day = F.dayofmonth(F.to_date("day"))
+    db, root = job_database(spark, "active-closing")
+    store = events.StreamingActiveDevices(spark, db, root)
+    late = (F.col("event_id") % 97 == 0) & (day < 10)
+    for i, part in enumerate([(day < 10) & ~late, (day >= 10) & (day < 20), late, day >= 20, F.col("day") == "2026-03-30"]):
+        batch = rows.where(part) if i < 4 else rows.where(part).limit(0)
+        for _ in range(2):
+            store.process(batch, i)
+    store.close_dates(int(dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc).timestamp() * 1e6), 9)
+    assert_same_rows(spark_rows(store.read()), duck_rows(duck_for(small_dir), load_sql("streaming_active_devices")))
+    found = [date for date, _ in store.partials.partitions() if date <= "2026-03-27"]
+    assert len(found) == len(set(found)) >= 27
+    assert spark.table(store.results).count() == len(found)
