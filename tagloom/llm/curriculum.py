@@ -139,6 +139,21 @@ def scheduled(
     )
 
 
+def with_texts(uses: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to the rows of ``scheduled`` the ``text`` that each use takes: all of it, or its first words up to those ``taken``.
+
+    ``documents(doc_id, text)`` has one row for each doc_id. Unused documents have a null text.
+    """
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).*?{WORD}"), F.lit(0))
+    start = F.array_join(F.slice(pieces, F.lit(1), F.col("taken").cast("int")), "")
+    text = F.when(F.col("taken") == F.col("size"), F.col("text")).when(F.col("taken") > 0, start)
+    return (
+        uses.join(documents.select("doc_id", "text"), "doc_id", "left")
+        .withColumn("text", F.when(F.col("taken") > 0, text))
+        .orderBy(F.col("position").asc_nulls_last(), "doc_id")
+    )
+
+
 def mixed(
     documents: DataFrame,
     weights: tuple[int, ...] = (1, 2, 3),

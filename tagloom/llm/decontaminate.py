@@ -180,7 +180,7 @@ def find_phrases(texts: pa.Array, phrases: Phrases) -> dict[str, object]:
     return {
         "n_words": words.counts,
         "spans": pa.ListArray.from_arrays(pa.array(span_ends), spans),
-        "items": pa.array([sorted(phrases.items[i] for i in found) for found in items], pa.list_(pa.string())),
+        "items": pa.array([sorted({phrases.items[i] for i in found}) for found in items], pa.list_(pa.string())),
     }
 
 

@@ -356,15 +356,15 @@ def scored(documents: DataFrame, words: DataFrame, model: Model, path: str) -> D
     """Per doc_id of ``documents(doc_id, text)``: ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     Words and one end are the tokens of the baseline; both scores are log10 probabilities of the whole
-    text. A null text is an empty one. Rows that share a doc_id are scored as parts of one text.
+    text. A null text is an empty one. Rows that share a doc_id are scored one by one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     all_tokens = model.train_tokens + 0.5 * (model.distinct + 1)
-    names = ["doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"]
+    names = ["doc_id", "row", "word", "times", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
-            n, ids = part.num_rows, part.column("doc_id")
+            n, ids, row = part.num_rows, part.column("doc_id"), part.column("row")
             s = tokenized(part.column("text"), path, shared.value.spelling)
             count = np.array([shared.value.common.get(name, 0) for name in s.names])
             common = count[s.word] > 0
@@ -372,7 +372,7 @@ def scored(documents: DataFrame, words: DataFrame, model: Model, path: str) -> D
             # A text's own row has no word to look up; any numbers will do that spread such rows over tasks.
             no_word = (np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
             whole = [
-                ids, no_word, np.zeros(n, np.int64), np.bincount(s.word_text, minlength=n),
+                ids, row, no_word, np.zeros(n, np.int64), np.bincount(s.word_text, minlength=n),
                 np.bincount(s.word_text[common], minlength=n), base, shared.value.log10(s, subwords(path).end, n),
             ]
             pair, times = np.unique(s.word_text[~common] * np.int64(len(s.names)) + s.word[~common], return_counts=True)
@@ -380,11 +380,11 @@ def scored(documents: DataFrame, words: DataFrame, model: Model, path: str) -> D
             used, place = np.unique(word, return_inverse=True)
             hashes = np.array([xxh64_intdigest(s.names[w], 42) for w in used], np.uint64).view(np.int64)
             empty = [pa.nulls(len(text), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-            for columns in (whole, [ids.take(pa.array(text)), hashes[place], times, *empty]):
+            for columns in (whole, [ids.take(pa.array(text)), row.take(pa.array(text)), hashes[place], times, *empty]):
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
 
-    types = "doc_id long, word long, times long, n_tokens long, n_known long, base_score double, score double"
-    found = documents.select("doc_id", "text").mapInArrow(run, types)
+    types = "doc_id long, row long, word long, times long, n_tokens long, n_known long, base_score double, score double"
+    found = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(run, types)
     count = F.coalesce("count", F.lit(0))
     sums = {
         "n_tokens": F.col("n_tokens"),
@@ -394,8 +394,9 @@ def scored(documents: DataFrame, words: DataFrame, model: Model, path: str) -> D
     }
     return (
         found.join(words.select(F.xxhash64("word").alias("word"), "count"), "word", "left")
-        .groupBy("doc_id")
+        .groupBy("row", "doc_id")
         .agg(*[F.sum(x).alias(name) for name, x in sums.items()])
+        .drop("row")
     )
 
 

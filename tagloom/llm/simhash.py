@@ -108,8 +108,8 @@ def _neighbour_flips(sets: list[tuple[int, ...]], max_bits: int) -> list[tuple[i
 def links(distinct: DataFrame, max_bits: int = 3, entry_bytes: int = 4, crowded: int = 500) -> DataFrame:
     """Links ``(src, dst)`` between the keys of ``distinct(fingerprint, key)`` that connect all near copies.
 
-    Entries with over ``crowded`` fingerprints go through their neighbours, with the same groups
-    as the result. ``max_bits`` may be 1 to 3.
+    In entries with over ``crowded`` fingerprints, pairs are found through neighbours they share, with the same groups
+    as the result. All pairs are kept by the same tally of shared bytes and then verified. ``max_bits`` may be 1 to 3.
     """
     if not 1 <= max_bits <= 3:
         raise ValueError("max_bits must be 1, 2 or 3")
@@ -130,24 +130,24 @@ def links(distinct: DataFrame, max_bits: int = 3, entry_bytes: int = 4, crowded:
     few = shared.where(F.col("size") <= crowded)
     a, b = few.alias("a"), few.alias("b")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    is_near = (_shared_bytes(differing) >= 8 - max_bits) & (F.bit_count(differing) <= max_bits)
     paired = a.join(
         b,
         (F.col("a.part") == F.col("b.part"))
         & (F.col("a.bytes") == F.col("b.bytes"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-        & (_shared_bytes(differing) >= 8 - max_bits)
-        & (F.bit_count(differing) <= max_bits),
+        & is_near,
     ).select(F.col("a.key").alias("src"), F.col("b.key").alias("dst"))
 
     flips = distinct.sparkSession.createDataFrame(_neighbour_flips(sets, max_bits), "part int, flip long, near boolean")
     around = (
         shared.where(F.col("size") > crowded)
         .join(flips, "part")
-        .select("key", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("at"), "near")
+        .select("key", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("at"), "near")
     )
-    centres = around.groupBy("at").agg(F.min(F.when(F.col("near"), F.col("key"))).alias("centre"))
-    met = around.join(centres, "at").where(F.col("key") != F.col("centre"))
-    return paired.unionByName(met.select(F.col("key").alias("src"), F.col("centre").alias("dst"))).distinct()
+    centres = around.where("near").groupBy("at").agg(F.min(F.struct("key", "fingerprint")).alias("centre")).select("at", "centre.*")
+    met = around.alias("a").join(centres.alias("b"), "at").where((F.col("a.key") != F.col("b.key")) & is_near)
+    return paired.unionByName(met.select(F.col("a.key").alias("src"), F.col("b.key").alias("dst"))).distinct()
 
 
 def near_duplicates(

@@ -202,15 +202,15 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 40_000, min_certainty: float = 4.0) -> ToxicityModel:
     """Fit on at most ``max_labelled`` documents of ``labels(doc_id, toxic)``.
 
-    A lexicon stem is in at least one of 1,000 toxic documents, so the lexicon has at most 6,000 times as
-    many stems as a toxic document has words on average. Without toxic labels it is empty.
+    The lexicon has all stems that certainly occur more often in toxic documents, however rare they are; it can't
+    outgrow the labelled texts. Without toxic labels it is empty.
     """
     known = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     labelled = with_texts(documents, sampled_ids(known, max_labelled))
     clear = (F.col("certainty") >= min_certainty) & (F.col("log_odds") >= 1)
     lexicon = (
         stem_odds(labelled)
-        .where(clear & (1000 * F.col("toxic_docs") >= F.col("all_toxic_docs")))
+        .where(clear)
         .select("stem", "log_odds", "toxic_docs", (F.col("clean_words") / F.col("all_clean_words")).alias("rate"))
         .orderBy("stem")
         .toArrow()

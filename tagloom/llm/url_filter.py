@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tagloom.sources.tables import read_table
 
-#: Rules beyond this number are refused, as the filters go to every executor, with up to 60 bytes a rule.
-MAX_RULES = 1_000_000
+#: Filters go to every executor, with about 8 bytes a rule. More rules than this are judged in several passes.
+RULES_PER_PASS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ STANDARD_RULES = (
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Bits set at ``(first + i * second) mod size`` for each key, which is given as two hashes.
+    """Bits set at ``(first + i * second) mod size`` for each key, which is given as two hashes; eight bits a byte.
 
     ``level`` changes the hashes, so that keys confused in one filter of a cascade differ in the next.
     """
@@ -65,21 +65,23 @@ class BloomFilter:
     @staticmethod
     def of(keys: np.ndarray, false_positives: float, level: int = 0) -> BloomFilter:
         size = max(64, math.ceil(-len(keys) * math.log(false_positives) / math.log(2) ** 2))
-        made = BloomFilter(np.zeros(size, bool), max(1, round(-math.log2(false_positives))), level)
-        for at in made._places(keys):
-            made.bits[at] = True
+        made = BloomFilter(np.zeros(-(-size // 8), np.uint8), max(1, round(-math.log2(false_positives))), level)
+        for byte, bit in made._places(keys):
+            np.bitwise_or.at(made.bits, byte, bit)
         return made
 
-    def _places(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+    def _places(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each hash, the byte that a key falls in and its bit there."""
         mixed = (keys ^ np.uint64(self.level)) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
         for i in range(self.n_hashes):
-            yield (mixed[:, 0] + np.uint64(i) * (mixed[:, 1] | np.uint64(1))) % np.uint64(len(self.bits))
+            at = (mixed[:, 0] + np.uint64(i) * (mixed[:, 1] | np.uint64(1))) % np.uint64(8 * len(self.bits))
+            yield at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         found = np.ones(len(keys), bool)
-        for at in self._places(keys):
-            found &= self.bits[at]
+        for byte, bit in self._places(keys):
+            found &= (self.bits[byte] & bit) != 0
         return found
 
 
@@ -134,7 +136,7 @@ def _candidates(rules: Sequence[UrlRule]) -> Column:
             fits = (labels >= depth) & (F.length("path") >= length)
             keys.append(F.when(fits, F.struct(
                 F.length(key).alias("n"), key.alias("key"), F.xxhash64(key).alias("first"),
-                F.xxhash64(key, F.lit("second")).alias("second"),
+                F.xxhash64(F.lit("second"), key).alias("second"),
             )))
     return F.sort_array(F.array_compact(F.array(*keys)), asc=False)
 
@@ -160,22 +162,33 @@ def build_cascade(listed: DataFrame, corpus_keys: DataFrame) -> Cascade:
     return Cascade.of(held, first, _hashes(found["first"], found["second"]))
 
 
-def judged(pages: DataFrame, rules: Sequence[UrlRule] = STANDARD_RULES) -> DataFrame:
+def judged(pages: DataFrame, rules: Sequence[UrlRule] = STANDARD_RULES, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``pages(url, ...)``.
 
     ``rule`` is the longest rule that fits, written like ``net/``; null if none does, and the URL is
     then allowed. A null URL, or one without ``://``, has an empty host and path. Columns of ``pages``
     with the names of the new ones are replaced.
     """
-    if not 0 < len(rules) <= MAX_RULES:
-        raise ValueError(f"between 1 and {MAX_RULES} rules are needed, not {len(rules)}")
+    result = _judged_once(pages, rules[:rules_per_pass])
+    for start in range(rules_per_pass, len(rules), rules_per_pass):
+        # The filters of one pass are out of use before the next one's are built.
+        earlier = result.withColumnsRenamed({"rule": "_rule", "verdict": "_verdict"}).checkpoint()
+        result = _judged_once(earlier, rules[start : start + rules_per_pass])
+        keeps = F.coalesce(F.length("_rule"), F.lit(-1)) > F.coalesce(F.length("rule"), F.lit(-1))
+        best = {name: F.when(keeps, F.col(f"_{name}")).otherwise(F.col(name)) for name in ("rule", "verdict")}
+        result = result.withColumns(best).drop("_rule", "_verdict")
+    return result
+
+
+def _judged_once(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """``judged`` with one set of filters for all rules."""
     spark = pages.sparkSession
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict", "_keys", "_found")]
     parts = pages.select(*kept, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     keyed = parts.withColumn("_keys", _candidates(rules))
     corpus_keys = keyed.select(F.explode("_keys").alias("k")).select("k.first", "k.second")
     table = spark.createDataFrame([(r.verdict, r.key) for r in rules], "verdict string, key string").select(
-        "verdict", F.xxhash64("key").alias("first"), F.xxhash64("key", F.lit("second")).alias("second")
+        "verdict", F.xxhash64("key").alias("first"), F.xxhash64(F.lit("second"), "key").alias("second")
     )
     cascades = spark.sparkContext.broadcast({
         verdict: build_cascade(table.where(F.col("verdict") == verdict).drop("verdict"), corpus_keys)

@@ -42,6 +42,15 @@ def base32_sha1(payload: Column) -> Column:
     return F.concat(*letters)
 
 
+def _utc_text(time: str) -> Column:
+    """An instant in UTC to the second, whatever the session's time zone; null is the start of 1970."""
+    seconds = F.coalesce(F.unix_seconds(time), F.lit(0).cast("long"))
+    clock = F.pmod(seconds, F.lit(86_400))
+    parts = [F.lpad(F.floor(clock / size % base).cast("string"), 2, "0") for size, base in ((3600, 24), (60, 60), (1, 60))]
+    date = F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")).cast("string")
+    return F.concat(date, F.lit("T"), F.concat_ws(":", *parts), F.lit("Z"))
+
+
 def _records(captures: DataFrame) -> Column:
     """The text of a record but for its last line break, which the writer adds."""
     line = F.lit("\r\n")
@@ -55,7 +64,7 @@ def _records(captures: DataFrame) -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), line,
+        F.lit(">\r\nWARC-Date: "), _utc_text("captured_at"), line,
         F.coalesce(F.concat(F.lit("WARC-Target-URI: "), url, line), F.lit("")),
         F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest"), line,
         F.when(revisit, F.concat(
@@ -71,13 +80,14 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ar
     """Write ``pages(page_id, url, html, captured_at)`` as archives of about ``archive_bytes`` into a new folder.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest page_id is
-    the response. A null html is an empty payload, a null url leaves out the target. Times are UTC.
+    the response. A null html is an empty payload, a null url leaves out the target. Times are UTC. Rows may share
+    a page_id; of equal ones each is a response.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     payload = F.coalesce("html", F.lit(""))
-    digests = pages.select(
-        "page_id", base32_sha1(payload).alias("payload_digest"), F.octet_length(payload).cast("long").alias("payload_bytes")
-    ).checkpoint()
+    content = {"payload_digest": base32_sha1(payload), "payload_bytes": F.octet_length(payload).cast("long")}
+    same_payload = F.concat_ws(":", *content)
+    digests = pages.select("page_id", *[value.alias(name) for name, value in content.items()]).checkpoint()
     originals = (
         digests.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("payload_digest", "payload_bytes")
@@ -87,14 +97,16 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ar
     revisits = (
         digests.join(originals, ["payload_digest", "payload_bytes"])
         .where("page_id != refers_to")
-        .select("page_id", "refers_to")
-        .distinct()
+        .groupBy("page_id")
+        .agg(F.map_from_entries(F.collect_set(F.struct(same_payload.alias("payload"), "refers_to"))).alias("originals"))
     )
     total = digests.agg(F.coalesce(F.sum("payload_bytes"), F.lit(0))).first()[0]
     captures = (
-        pages.repartition(math.ceil(total / archive_bytes) + 1, "page_id")
+        pages.select("page_id", "url", "html", "captured_at")
+        .repartition(math.ceil(total / archive_bytes) + 1, "page_id")
         .join(revisits, "page_id", "left")
-        .withColumns({"payload_digest": base32_sha1(payload), "payload_bytes": F.octet_length(payload).cast("long")})
+        .withColumns(content)
+        .withColumn("refers_to", F.try_element_at("originals", same_payload))
     )
     captures.select(_records(captures).alias("value")).write.text(folder, compression="gzip")
 
