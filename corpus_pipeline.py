@@ -56,8 +56,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every use of a document in the mix, in the order of training, with the words taken."""
-    return curriculum.scheduled(docs)
+    """Every use of a document in the mix, in the order of training, with the text that it takes."""
+    keyed = docs.withColumn("doc_id", simhash.document_key())
+    uses = curriculum.with_texts(curriculum.scheduled(keyed), keyed)
+    return uses.withColumn("doc_id", F.when(F.col("doc_id") < 1 << 62, F.col("doc_id")))
 
 
 STAGES = [
