@@ -56,17 +56,23 @@ def open_link_store(spark: SparkSession, name: str, root: str) -> VersionStore:
 
 
 def day_macs_to_topic(
-    spark: SparkSession, tables_dir: str, day: str = "2026-03-10", topic_name: str = "device_mac"
+    spark: SparkSession,
+    tables_dir: str,
+    day: str = "2026-03-10",
+    topic_name: str = "device_mac",
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Publish every MAC of one day's links as a keyless message; returns the topic read back.
 
-    The number sent is counted during the write and reported after it.
+    The number sent is counted during the write and reported after it. ``fmt`` and ``options`` are those of the
+    topic's Spark sink; only Parquet is read back, with others the messages themselves are returned.
     """
     links = links_of_day(spark, tables_dir, day).where(present_key("mac"))
     messages = topic.message_frame(links, topic_name, F.col("mac"))
     target = new_work_dir(spark, f"topic-{topic_name}")
-    topic.publish(messages, target, fmt="parquet")
-    return topic.read_topic(spark, target)
+    topic.publish(messages, target, fmt, options)
+    return topic.read_topic(spark, target) if fmt == "parquet" else messages
 
 
 def daily_links(links: DataFrame) -> DataFrame:

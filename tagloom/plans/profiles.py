@@ -204,17 +204,19 @@ def profile_to_topic(
     tables_dir: str,
     run_date: str = SAMPLE_RUN_DATE,
     topic: str = "device_profile",
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Publish one day's profiles as keyed messages (key MAC, value tag string).
 
-    Messages go to a folder-backed topic under the work folder; the frame
-    returned is the topic read back after delivery.
+    ``fmt`` and ``options`` are those of the topic's Spark sink; file formats write to the work folder. The
+    frame returned is the topic read back after delivery, or the messages themselves for formats other than Parquet.
     """
     cells = daily_profile_cells(events_of_day(spark, tables_dir, run_date), run_date)
     messages = topics.message_frame(cells, topic, F.col("value"), key=F.col("row_key"))
     target = new_work_dir(spark, f"topic-{topic}")
-    topics.publish(messages, target, fmt="parquet")
-    return topics.read_topic(spark, target)
+    topics.publish(messages, target, fmt, options)
+    return topics.read_topic(spark, target) if fmt == "parquet" else messages
 
 
 def changed_profiles(cells: DataFrame, stored: DataFrame, day: str) -> DataFrame:
