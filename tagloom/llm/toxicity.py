@@ -11,10 +11,15 @@ By the theory of extreme values, a clean text of ``n`` words has a passage that
 about ``n * exp(-decay * s)`` times, with the decay fixed by the words' frequencies in clean texts. A
 passage counts by how far it is beyond that. The sum over a document's significant passages is turned
 into a probability by logistic regression on the labelled documents.
+
+At that small cost one insult carries a passage over many clean words, which tells how toxic a text is but not
+where. So the same scan runs again inside each significant passage at a higher cost, and reports the narrower
+passages in it that go beyond chance, or at least the best one.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -31,6 +36,9 @@ from tagloom.sources.tables import read_table
 #: What a word outside the lexicon takes from a passage's total.
 WORD_COST = 0.02
 
+#: The same within a significant passage, to tell where in it the insults are.
+NEAR_COST = 0.5
+
 STEM_LETTERS = range(3, 9)
 COUNTS = ("toxic_docs", "clean_docs", "toxic_words", "clean_words")
 
@@ -86,16 +94,25 @@ def stems(words: pa.Array, letters: int) -> pa.Array:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lexicon's stems with their weights, the decay of chance totals, and the calibration's slope and intercept."""
+    """The lexicon's stems with their weights, the decays of chance totals, and the calibration's slope and intercept."""
 
     stems: pa.Array
     weights: np.ndarray
     decay: float
+    near_decay: float
     slope: float = 1.0
     intercept: float = 0.0
 
+    def narrowed(self, wide: Passage, places: Sequence[int], weights: Sequence[float]) -> list[Passage]:
+        """The passages inside a significant one that hold its insults closely."""
+        inside = slice(bisect_left(places, wide.begin), bisect_left(places, wide.end))
+        found = passages(places[inside], weights[inside], NEAR_COST)
+        chance = np.log(wide.end - wide.begin)
+        best = max(found, key=lambda p: p.total)
+        return [p for p in found if p is best or self.near_decay * p.total > chance]
+
     def find(self, texts: pa.Array) -> tuple[list[list[Passage]], np.ndarray]:
-        """Each text's significant passages, and by how much they go beyond chance in all."""
+        """Each text's toxic passages, and by how much the significant ones they lie in go beyond chance in all."""
         words = split_words(texts, LETTERS, lower=True)
         number, distinct = words.numbered()
         weights = np.zeros(len(distinct))
@@ -110,10 +127,11 @@ class ToxicityModel:
         for i in np.flatnonzero(np.diff(first)):
             own = hits[first[i] : first[i + 1]]
             chance = np.log(words.counts[i])
-            for p in passages((own - words.first[i]).tolist(), weight[own].tolist()):
+            places, totals = (own - words.first[i]).tolist(), weight[own].tolist()
+            for p in passages(places, totals):
                 beyond = self.decay * p.total - chance
                 if beyond > 0:
-                    found[i].append(p)
+                    found[i] += self.narrowed(p, places, totals)
                     evidence[i] += beyond
         return found, evidence
 
@@ -134,7 +152,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pair, times = np.unique(words.text[stem >= 0] * np.int64(len(distinct)) + stem[stem >= 0], return_counts=True)
                 text, stem = np.divmod(pair, max(len(distinct), 1))
                 kinds = [(toxic[text] == 1) * 1.0, (toxic[text] == 0) * 1.0]
-                counts = [np.bincount(stem, k * n, len(coded.dictionary)) for n in (np.ones(len(pair)), times) for k in kinds]
+                counts = [np.bincount(stem, k * n, len(coded.dictionary)).astype(float) for n in (np.ones(len(pair)), times) for k in kinds]
                 yield pa.RecordBatch.from_arrays([coded.dictionary, *map(pa.array, counts)], names=["stem", *COUNTS])
 
 
@@ -178,12 +196,12 @@ def _telling(found: Sequence[str], docs: Sequence[float]) -> list[bool]:
     return [most[stem] < 0.9 * n for stem, n in zip(found, docs)]
 
 
-def _decay(weights: np.ndarray, rates: np.ndarray) -> float:
+def _decay(weights: np.ndarray, rates: np.ndarray, cost: float) -> float:
     """The positive root of ``sum(rate * exp(decay * weight)) = 1`` over all words of clean texts."""
     low, high = 0.0, 10.0
     for _ in range(60):
         middle = (low + high) / 2
-        total = rates @ np.exp(middle * weights) + (1 - rates.sum()) * np.exp(-middle * WORD_COST)
+        total = rates @ np.exp(middle * weights) + (1 - rates.sum()) * np.exp(-middle * cost)
         low, high = (middle, high) if total < 1 else (low, middle)
     return max(low, 1e-3)
 
@@ -219,15 +237,16 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = 40_000, m
     telling = _telling(lexicon["stem"].to_pylist(), lexicon["toxic_docs"].to_pylist())
     lexicon = lexicon.filter(pa.array(telling, pa.bool_()))
     weights, rates = lexicon["log_odds"].to_numpy(), lexicon["rate"].to_numpy()
-    decay = _decay(weights, rates / max(1.0, 2 * rates.sum()))
-    model = ToxicityModel(lexicon["stem"].combine_chunks(), weights, decay)
+    rates = rates / max(1.0, 2 * rates.sum())
+    decays = [_decay(weights, rates, cost) for cost in (WORD_COST, NEAR_COST)]
+    model = ToxicityModel(lexicon["stem"].combine_chunks(), weights, *decays)
     seen = with_columns_from_text(
         labelled, "text", lambda batch: {"evidence": model.find(batch.column("text"))[1]}, "evidence double"
     )
     rows = seen.groupBy(F.round("evidence", 2).alias("evidence"), "toxic").count().toArrow()
     times = rows["count"].to_numpy()
     slope, intercept = _calibrate(np.repeat(rows["evidence"].to_numpy(), times), np.repeat(rows["toxic"].to_numpy(), times))
-    return ToxicityModel(model.stems, weights, decay, slope, intercept)
+    return ToxicityModel(model.stems, weights, *decays, slope, intercept)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

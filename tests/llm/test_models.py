@@ -10,6 +10,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,35 @@ def test_passages_are_all_maximal_stretches():
         assert {(p.begin, p.end) for p in found} == expected
 
 
+def test_passages_stay_close_to_the_insults():
+    rng = random.Random(5)
+    stems = pa.array(["blork", "houses", "zgrump"])
+    model = toxicity.ToxicityModel(stems, np.array([5.0, 1.0, 6.0]), decay=1.5, near_decay=2.0)
+    clean = [w for w in WORDS if w != "houses"]
+    words = [rng.choice(clean) for _ in range(400)]
+    words[200:208] = "you are a zgrumpf and a blorkhead zgrumpfling".split()
+    # A faintly suspicious word a long way off belongs to no insult.
+    words[120] = words[290] = "houses"
+    found, evidence = model.find(pa.array([" ".join(words), " ".join(clean), None]))
+    assert [(p.begin, p.end) for p in found[0]] == [(203, 208)] and found[1:] == [[], []]
+    words[350] = "zgrumpf"
+    found, more = model.find(pa.array([" ".join(words)]))
+    assert [(p.begin, p.end) for p in found[0]] == [(203, 208), (350, 351)] and more[0] > evidence[0]
+
+
+def test_log_odds_equal_a_plain_calculation(spark):
+    rng = random.Random(6)
+    rows = [(" ".join(rng.choice([*WORDS, "zgrumpf"]) for _ in range(rng.randint(0, 40))), i % 3 // 2) for i in range(60)]
+    words = {kind: [w for text, toxic in rows if toxic == kind for w in text.split()] for kind in (0, 1)}
+    found = {r.stem: r.log_odds for r in toxicity.stem_odds(spark.createDataFrame(rows, "text string, toxic int")).collect()}
+    assert found.keys() == {w[:n] for w in words[0] + words[1] for n in range(3, 9) if len(w) >= n}
+    for stem, log_odds in found.items():
+        times = {kind: sum(w.startswith(stem) for w in own) for kind, own in words.items()}
+        prior = 1000 * sum(times.values()) / (len(words[0]) + len(words[1]))
+        odds = [(times[k] + prior) / (len(words[k]) + 1001 - times[k] - prior) for k in (0, 1)]
+        assert log_odds == pytest.approx(math.log(odds[1] / odds[0]))
+
+
 def test_toxic_documents_are_found(spark):
     rng = random.Random(2)
     rows = []
@@ -142,8 +172,6 @@ def test_words_get_the_tokens_they_have_alone(vocabulary):
 
 
 def test_gradient_matches_differences(vocabulary):
-    import pyarrow as pa
-
     n = language_model.subwords(vocabulary).n_tokens
     rng = np.random.default_rng(3)
     spelling = language_model.Spelling.of(np.zeros(0, int), np.zeros(0, int), np.ones(n + 1), np.ones(n))
