@@ -368,7 +368,7 @@ def scored(documents: DataFrame, words: DataFrame, model: Model, path: str) -> D
             s = tokenized(part.column("text"), path, shared.value.spelling)
             count = np.array([shared.value.common.get(name, 0) for name in s.names])
             common = count[s.word] > 0
-            base = np.bincount(s.word_text[common], np.log10((count + 0.5) / all_tokens)[s.word[common]], n)
+            base = np.bincount(s.word_text[common], np.log10((count + 0.5) / all_tokens)[s.word[common]], n).astype(float)
             # A text's own row has no word to look up; any numbers will do that spread such rows over tasks.
             no_word = (np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
             whole = [

@@ -217,6 +217,16 @@ def test_attention_learns_from_every_text(spark, vocabulary):
         assert not np.allclose(model.head.flat(), untrained)
 
 
+def test_texts_are_scored_without_any_to_learn_from(spark, vocabulary):
+    language_model.ensure_checkpoint_dir(spark)
+    documents = spark.createDataFrame([(1, "the river runs"), (2, None)], "doc_id long, text string")
+    words = language_model.word_counts(documents.limit(0)).checkpoint()
+    model = language_model.train(documents.limit(0), words, vocabulary)
+    found = {r.doc_id: r for r in language_model.scored(documents, words, model, vocabulary).collect()}
+    assert [(found[i].n_tokens, found[i].n_known, found[i].base_score) for i in (1, 2)] == [(4, 0, 0), (1, 0, 0)]
+    assert found[1].score < found[2].score < 0
+
+
 def test_language_model_scores(spark, vocabulary):
     rng = random.Random(9)
     texts = [prose(rng, rng.randint(1, 60)) for _ in range(200)] + [None, "", "Unseen zebra zebra"]
