@@ -115,47 +115,37 @@ def key_range(cells: DataFrame, start: str | None, stop: str | None) -> DataFram
     return cells.where(cond)
 
 
-def _range_steps(ranges: DataFrame) -> DataFrame:
-    """Stretches of keys between neighbouring borders of ranges, ``lo <= key < hi``, and how many ranges hold each.
+def _ranges_per_key(keys: DataFrame, valid: DataFrame) -> DataFrame:
+    """Each distinct ``row_key`` that lies in a range, and in how many ``ranges``: those begun less those ended up to it.
 
-    Borders are summed in order within blocks of equal first characters, and the blocks by one row each.
+    Keys and borders are counted together in order, within stretches of about equal size. Whatever the keys have in
+    common, a task holds one stretch, and stretches are joined by one row each.
     """
-    valid = ranges.where("start < stop")
-    borders = valid.selectExpr("start AS lo", "1L AS change").union(valid.selectExpr("stop", "-1L"))
-    borders = borders.groupBy("lo").agg(F.sum("change").alias("change")).withColumn("block", F.left("lo", F.lit(8)))
-    in_order = Window.orderBy("block")
-    blocks = borders.groupBy("block").agg(F.sum("change").alias("change"), F.min("lo").alias("first")).select(
-        "block",
-        F.coalesce(F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.lead("first").over(in_order).alias("next_block"),
-    )
-    inside = Window.partitionBy("block").orderBy("lo")
-    steps = borders.join(blocks, "block").select(
-        "lo",
-        F.coalesce(F.lead("lo").over(inside), "next_block").alias("hi"),
-        (F.col("before") + F.sum("change").over(inside)).alias("ranges"),
+    borders = valid.selectExpr("stack(2, start, 1L, stop, -1L) AS (row_key, change)")
+    points = borders.withColumn("stored", F.lit(False)).union(keys.select("row_key", F.lit(0), F.lit(True)))
+    points = points.groupBy("row_key").agg(F.sum("change").alias("change"), F.max("stored").alias("stored"))
+    # Where stretches begin is decided anew on each run, so they are kept.
+    placed = points.repartitionByRange("row_key").withColumn("stretch", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    begun = placed.groupBy("stretch").agg(F.sum("change").alias("change")).select(
+        "stretch", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before")
     )
-    return steps.where("ranges > 0")
+    inside = Window.partitionBy("stretch").orderBy("row_key").rowsBetween(Window.unboundedPreceding, 0)
+    counted = placed.withColumn("inside", F.sum("change").over(inside)).join(F.broadcast(begun), "stretch")
+    return counted.select("row_key", (F.col("before") + F.col("inside")).alias("ranges"), "stored").where("stored AND ranges > 0").drop("stored")
 
 
 def in_ranges(cells: DataFrame, ranges: DataFrame) -> DataFrame:
     """Cells whose row key lies in at least one of many ranges ``start <= row_key < stop``, with the number of ``ranges`` it lies in.
 
-    The ranges, which may overlap, are first cut into stretches that don't. All keys of a stretch begin with
-    what its ends have in common, so cells are joined to stretches by that beginning. As stretches
-    with the same one lie side by side, a cell meets at most one for each possible next character.
+    The ranges may overlap. They are counted once for each row key, and its cells are joined to that number.
     """
-    common = F.filter(F.sequence(F.lit(0), F.least(F.length("lo"), F.length("hi"))), lambda n: F.left("lo", n) == F.left("hi", n))
-    steps = _range_steps(ranges).withColumn("shared", F.array_max(common)).checkpoint()
-    bounds = steps.agg(F.min("lo"), F.max("hi"), F.collect_set("shared")).first()
-    # There are at most as many lengths as a key has characters.
-    beginnings = F.array(*[F.struct(F.lit(n).alias("shared"), F.left("row_key", F.lit(n)).alias("beginning")) for n in sorted(bounds[2])])
-    if not bounds[2]:
+    valid = ranges.where("start < stop")
+    first, last = valid.agg(F.min("start"), F.max("stop")).first()
+    if last is None:
         return cells.where("false").withColumn("ranges", F.lit(0).cast("long"))
-    keyed = key_range(cells, bounds[0], bounds[1]).select("*", F.inline(beginnings))
-    stretches = steps.withColumn("beginning", F.left("lo", F.col("shared")))
-    met = keyed.join(stretches, ["shared", "beginning"]).where("lo <= row_key AND row_key < hi")
-    return met.select(*cells.columns, "ranges")
+    near = key_range(cells, first, last).where(F.col("row_key").isNotNull())
+    return near.join(_ranges_per_key(near, valid), "row_key").select(*cells.columns, "ranges")
 
 
 def cells_by_row(cells: DataFrame) -> DataFrame:

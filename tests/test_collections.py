@@ -37,6 +37,21 @@ def test_many_ranges_give_the_cells_of_single_scans(spark, alphabet, count):
     assert {r.qualifier: r.ranges for r in rows} == want and len(rows) == len(want)
 
 
+def test_keys_of_one_wide_range_are_spread_over_tasks(spark):
+    cells = spark.createDataFrame([(f"2a:00:00:00:{i:04x}", "cf", "q", "v") for i in range(800)], CELLS)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = in_ranges(cells, spark.createDataFrame([("2a", "2b")], "start string, stop string"))
+        per_task = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(per_task) == 800 and max(per_task) < 400
+
+
 def test_no_ranges_give_no_cells(spark):
     cells = spark.createDataFrame([("a", "cf", "q", "v")], CELLS)
     assert in_ranges(cells, spark.createDataFrame([], "start string, stop string")).collect() == []
