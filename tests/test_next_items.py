@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.plans import next_items
+from tagloom.plans.recommend import exclude_seen
 from tagloom.sources.tables import read_table
 from conftest import data_root
 
@@ -55,6 +56,27 @@ def test_scores_equal_a_plain_calculation(spark):
     assert next_items.recommended(plays.limit(0)).collect() == []
 
 
+def test_only_items_that_can_be_among_the_best_are_compared_with_plays(spark, monkeypatch):
+    at = [START + dt.timedelta(minutes=i) for i in range(300)]
+    rows = [(i, f"d{i // 3}", "v0" if i % 3 == 0 else f"v{i}", at[i]) for i in range(300)] + [(300, "new", "v0", START)]
+    plays = spark.createDataFrame(rows, "play_id long, mac string, item_id string, started_at timestamp")
+    compared = []
+
+    def counted(candidates, history):
+        compared.append(candidates.groupBy("mac").count().collect())
+        return exclude_seen(candidates, history)
+
+    monkeypatch.setattr(next_items, "exclude_seen", counted)
+    best = next_items.recommended(plays, n=2).collect()
+    everything = next_items.recommended(plays, n=1000).collect()
+    # A device has at most three plays here.
+    assert max(r["count"] for r in compared[0]) <= 2 + 3
+    first = defaultdict(list)
+    for r in sorted(everything, key=lambda r: (-r.score, r.item_id)):
+        first[r.mac].append((r.item_id, r.score))
+    assert {(r.mac, r.item_id, r.score) for r in best} == {(mac, *item) for mac, items in first.items() for item in items[:2]}
+
+
 def test_devices_go_on_to_play_what_is_recommended(spark):
     """Ten recommended items are played in the week after at least three times as often as the ten most popular ones."""
     day, tables = "2026-03-23", f"{data_root()}/sf0.1"
