@@ -42,23 +42,33 @@ def tag_totals(
     return summed.where(F.col("tag").isNotNull() & F.col("weight").isNotNull())
 
 
-def render_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def render_totals(totals: DataFrame, keys: Sequence[str], gathered_in: str | None = None) -> DataFrame:
     """Gather each key's totals into one ``tag:weight,...`` value sorted by tag (code point order).
 
     Rows with a null tag only mark the key as present; a key with no real
     tags renders as the empty string. A tag holding ``,`` cannot be rendered
     and fails the job. Each piece is rendered before it is gathered and the
     sorted pieces are joined by field, so no lambda runs per entry.
+
+    If each key is one row already, ``gathered_in`` names its map from tag to a struct
+    with the ``weight``, and nothing is grouped or moved.
     """
-    valid = F.col("tag").isNotNull() & F.col("weight").isNotNull()
-    piece = F.struct(
-        F.col("tag").alias("tag"),
-        F.concat(F.col("tag"), F.lit(":"), F.col("weight").cast("string")).alias("text"),
-    )
-    gathered = totals.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.when(valid, piece))).alias("pieces"),
-        F.max(valid & F.col("tag").contains(",")).alias("has_comma"),
-    )
+
+    def piece(tag: Column, weight: Column) -> Column:
+        return F.struct(tag.alias("tag"), F.concat(tag, F.lit(":"), weight.cast("string")).alias("text"))
+
+    if gathered_in:
+        gathered = totals.select(
+            *keys,
+            F.sort_array(F.transform(F.map_entries(gathered_in), lambda e: piece(e["key"], e["value"]["weight"]))).alias("pieces"),
+            F.exists(F.map_keys(gathered_in), lambda tag: tag.contains(",")).alias("has_comma"),
+        )
+    else:
+        valid = F.col("tag").isNotNull() & F.col("weight").isNotNull()
+        gathered = totals.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.when(valid, piece(F.col("tag"), F.col("weight"))))).alias("pieces"),
+            F.max(valid & F.col("tag").contains(",")).alias("has_comma"),
+        )
     value = F.array_join(F.col("pieces.text"), ",")
     checked = F.when(
         F.col("has_comma"), F.raise_error(F.lit("a tag containing ',' cannot be rendered"))

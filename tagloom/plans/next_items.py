@@ -69,7 +69,7 @@ def followers(plays: DataFrame, reach: int = 5, kept: int = 100) -> DataFrame:
     all_of_item = counted.groupBy("item_id").agg(F.sum("weight").alias("all"))
     best = top_n_per_group(counted, ["item_id"], [F.desc("weight"), F.asc("next_item")], kept, spread_col="next_item")
     chance = (F.col("weight") / F.col("all")).alias("chance")
-    listed = best.join(all_of_item, "item_id").groupBy("item_id").agg(F.array_sort(F.collect_list(F.struct("rank", "next_item", chance))).alias("l"))
+    listed = best.join(all_of_item, "item_id").groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("rank", "next_item", chance))).alias("l"))
     return listed.select("item_id", F.col("l.next_item").alias("next_items"), F.col("l.chance").alias("chances"))
 
 

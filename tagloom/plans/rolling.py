@@ -4,6 +4,9 @@
 left, adds the days that enter the window and takes off those that leave it. Next to each sum the
 totals count the rows behind it, so a tag or a device goes with the last of its rows, and
 not when its weights happen to add up to zero.
+
+The totals of a device are one row. So a run moves and joins devices, not each of their tags, and most tags
+are only copied.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from tagloom.sinks.catalog import quote_name
 from tagloom.sinks.cells import CellTable
 from tagloom.sources.tables import read_table
 
-TOTALS_SCHEMA = "mac string, tag string, weight bigint, n_rows bigint, day string"
+TOTALS_SCHEMA = "mac string, n_rows bigint, tags map<string, struct<weight: bigint, n_rows: bigint>>, value string, day string"
 
 
 def counted_totals(events: DataFrame, sign: Column) -> DataFrame:
@@ -33,11 +36,31 @@ def counted_totals(events: DataFrame, sign: Column) -> DataFrame:
     entries = events.where(present_key("mac")).select(
         "mac", sign.cast("long").alias("sign"), F.explode(F.concat(every_row, tagfn.map_entries("tags"))).alias("e")
     )
-    return summed(entries.where("e.weight IS NOT NULL").selectExpr("mac", "e.tag", "e.weight * sign AS weight", "sign AS n_rows"))
+    counted = entries.where("e.weight IS NOT NULL").selectExpr("mac", "e.tag", "e.weight * sign AS weight", "sign AS n_rows")
+    return counted.groupBy("mac", "tag").agg(F.sum("weight").alias("weight"), F.sum("n_rows").alias("n_rows"))
+
+
+def by_device(totals: DataFrame) -> DataFrame:
+    """One row per device with its number of rows and a map of its tags' totals."""
+    tag = F.when(F.col("tag").isNotNull(), F.struct("tag", F.struct("weight", "n_rows")))
+    rows = F.sum(F.when(F.col("tag").isNull(), F.col("n_rows")))
+    return totals.groupBy("mac").agg(rows.alias("n_rows"), F.map_from_entries(F.collect_list(tag)).alias("tags"))
 
 
-def summed(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("mac", "tag").agg(F.sum("weight").alias("weight"), F.sum("n_rows").alias("n_rows"))
+def moved_totals(stored: DataFrame, change: DataFrame) -> DataFrame:
+    """Totals per device after a change; tags and devices without rows are gone."""
+
+    def added(name: str, a: Column, b: Column) -> Column:
+        return (F.coalesce(a[name], F.lit(0)) + F.coalesce(b[name], F.lit(0))).alias(name)
+
+    both = F.map_zip_with("s.tags", "c.tags", lambda _, a, b: F.struct(added("weight", a, b), added("n_rows", a, b)))
+    merged = F.map_filter(both, lambda _, total: total["n_rows"] > 0)
+    joined = stored.alias("s").join(change.alias("c"), "mac", "full_outer").select(
+        "mac",
+        (F.coalesce("s.n_rows", F.lit(0)) + F.coalesce("c.n_rows", F.lit(0))).alias("n_rows"),
+        F.coalesce(merged, "s.tags", "c.tags").alias("tags"),
+    )
+    return joined.where("n_rows > 0")
 
 
 class RollingProfile:
@@ -45,8 +68,8 @@ class RollingProfile:
 
     def __init__(self, spark: SparkSession, db: str, root: str, lookback_days: int = 30):
         self.spark, self.lookback_days = spark, lookback_days
-        self.totals = f"{db}.rolling_totals"
-        warehouse.create_partitioned_table(spark, self.totals, TOTALS_SCHEMA, "day", f"{root}/rolling_totals")
+        self.totals = f"{db}.device_totals"
+        warehouse.create_partitioned_table(spark, self.totals, TOTALS_SCHEMA, "day", f"{root}/device_totals")
         self.cells = CellTable.create(spark, f"{db}.profile_cells", f"{root}/profile_cells")
 
     def refresh(self, events: DataFrame, run_date: str) -> None:
@@ -56,17 +79,17 @@ class RollingProfile:
         day = F.col("day")
         before = max((d for d in stored if first <= d < run_date), default=None)
         if before is None:
-            moved = counted_totals(events.where((day >= first) & (day <= run_date)), F.lit(1))
+            moved = by_device(counted_totals(events.where((day >= first) & (day <= run_date)), F.lit(1)))
         else:
             enters = (day > before) & (day <= run_date)
             leaves = (day >= shift_day(before, -self.lookback_days)) & (day < first)
             change = counted_totals(events.where(enters | leaves), F.when(enters, 1).otherwise(-1))
-            moved = summed(self.totals_of(before).unionByName(change)).where("n_rows > 0")
+            moved = moved_totals(self.totals_of(before), by_device(change))
+        rendered = prof.render_totals(moved, ["mac", "n_rows", "tags"], gathered_in="tags")
         warehouse.drop_partition(self.spark, self.totals, run_date)
-        warehouse.overwrite_partitions(moved.withColumn("day", F.lit(run_date)), self.totals)
-        values = prof.render_totals(self.totals_of(run_date), ["mac"])
+        warehouse.overwrite_partitions(rendered.withColumn("day", F.lit(run_date)), self.totals)
         qualifier = f"day{run_date}"
-        cells = values.select(
+        cells = self.totals_of(run_date).select(
             F.col("mac").alias("row_key"), F.lit("cf").alias("family"), F.lit(qualifier).alias("qualifier"), "value"
         )
         self.cells.replace_qualifiers("cf", [qualifier], cells)

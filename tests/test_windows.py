@@ -48,6 +48,16 @@ def test_tags_go_with_their_last_row(spark):
     assert cells == {("m", "2026-03-02", "a:0,b:1"), ("n", "2026-03-02", ""), ("m", "2026-03-03", "a:-2")}
 
 
+def test_totals_hold_one_row_for_each_device(spark):
+    rows = [("m", "2026-03-01", {"a": 2, "b": 1}), ("m", "2026-03-02", {"c": 3}), ("n", "2026-03-02", None), ("o", "2026-03-03", {"a": None})]
+    events = spark.createDataFrame(rows, "mac string, day string, tags map<string,int>")
+    db, root = job_database(spark, "rolling-test")
+    profile = rolling.RollingProfile(spark, db, root, lookback_days=1)
+    for day, devices in (("2026-03-02", ["m", "n"]), ("2026-03-03", ["m", "n", "o"])):
+        profile.refresh(events, day)
+        assert sorted(r.mac for r in profile.totals_of(day).collect()) == devices
+
+
 def plain_deliveries(folder: str, days: list[dt.date]) -> list[tuple]:
     con = duck_for(folder)
     seen = defaultdict(set)
