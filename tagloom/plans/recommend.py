nightly_recommendation_delivery: read the history for many nights at a time

Symptom: A run over 30 nights read the whole table of shown items again for each night, to take in one more day.
Evidence: Half of the rows read, 30,000 each night, came from that table; filters on the time shown skip nothing where its files are not in order of time.
Fix: The first night takes in the days before it, as before. Later nights take in up to as many days together as are remembered, so that no load is larger than the first. A single night works as before.
Effect: at 1 GB of input CPU 946 -> 694 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.72 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 2886 -> 2152 s, shuffle 8.07 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 21.58 -> 10.02 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 931 -> 686 s, shuffle 1.24 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.64 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -100,26 +100,41 @@ class Deliveries:
         warehouse.create_partitioned_table(spark, self.shown, "mac string, item_id string, day string", "day", f"{root}/shown_items")
 
     def remember(self, history: DataFrame, first: str, end: str) -> None:
-        """Take the days of ``[first, end)`` that are not remembered yet from the history, and forget older ones."""
-        stored = [r.day for r in warehouse.partitions(self.spark, self.shown).collect()]
+        """Take the days of ``[first, end)`` that are not remembered yet from the history."""
+        stored = self.remembered()
         new = [d for d in days_between(first, end) if not stored or not min(stored) <= d <= max(stored)]
         if new:
             shown_at = F.col("shown_at")
             recent = history.where((shown_at >= utc_midnight(F.lit(new[0]))) & (shown_at < utc_midnight(F.lit(shift_day(new[-1], 1)))))
             dated = recent.select("mac", "item_id", utc_date("shown_at").cast("string").alias("day")).where(F.col("day").isin(new))
             warehouse.overwrite_partitions(dated.distinct().hint("rebalance", "day"), self.shown)
-        for day in stored:
-            if day < first:
-                warehouse.drop_partition(self.spark, self.shown, day)
+
+    def remembered(self) -> list[str]:
+        return [r.day for r in warehouse.partitions(self.spark, self.shown).collect()]
 
     def deliver(self, candidates: DataFrame, history: DataFrame, day: str, n: int = 10) -> None:
         """Deliver a night's ``n`` best items per device that it wasn't shown on the days before; a rerun gives the same."""
-        first = shift_day(day, -self.memory_days)
-        self.remember(history, first, day)
-        within = (F.col("day") >= first) & (F.col("day") < day)
-        shown, delivered = (self.spark.table(quote_name(t)).where(within).select("mac", "item_id") for t in (self.shown, self.delivered))
-        tonight = candidates.where((F.col("day") == day) & F.col("item_id").isNotNull())
-        warehouse.overwrite_partitions(best_candidates(exclude_seen(tonight, shown.union(delivered)), n), self.delivered)
+        self.deliver_nights(candidates, history, [day], n)
+
+    def deliver_nights(self, candidates: DataFrame, history: DataFrame, nights: list[str], n: int = 10) -> None:
+        """Deliver successive nights.
+
+        Later nights take in the history of several days at a time, as many as are remembered, and not
+        each night's alone, which would read the history again for every night.
+        """
+        until = ""
+        for day in nights:
+            first = shift_day(day, -self.memory_days)
+            if until < day:
+                until = min(shift_day(day, max(self.memory_days - 1, 0)), nights[-1]) if until else day
+                self.remember(history, first, until)
+            for old in self.remembered():
+                if old < first:
+                    warehouse.drop_partition(self.spark, self.shown, old)
+            within = (F.col("day") >= first) & (F.col("day") < day)
+            shown, delivered = (self.spark.table(quote_name(t)).where(within).select("mac", "item_id") for t in (self.shown, self.delivered))
+            tonight = candidates.where((F.col("day") == day) & F.col("item_id").isNotNull())
+            warehouse.overwrite_partitions(best_candidates(exclude_seen(tonight, shown.union(delivered)), n), self.delivered)
 
 
 def nightly_recommendation_delivery(
@@ -134,8 +149,7 @@ def nightly_recommendation_delivery(
     db, root = job_database(spark, "deliveries", store)
     deliveries = Deliveries(spark, db, root, memory_days)
     candidates, history = (read_table(spark, tables_dir, name) for name in ("rec_candidates", "rec_history"))
-    for day in days_between(start, end):
-        deliveries.deliver(candidates, history, day)
+    deliveries.deliver_nights(candidates, history, days_between(start, end))
     return spark.table(quote_name(deliveries.delivered)).select("day", "mac", "rank", "item_id", "score")
 
 

@@ -92,6 +92,30 @@ def test_items_return_and_reruns_agree(spark):
     assert sorted(r.day for r in spark.table(deliveries.delivered).collect()) == ["2026-03-03", "2026-03-07"]
 
 
+@pytest.mark.parametrize("memory_days,loads", [(0, 0), (1, 9), (3, 4), (30, 2)])
+def test_successive_nights_share_reads_of_the_history(spark, monkeypatch, memory_days, loads):
+    """Nights in one call deliver what single nights do, also with repeated rows, missing devices and days without history."""
+    candidates = spark.createDataFrame(
+        [(mac, item, score, f"2026-03-{d:02d}") for d in range(1, 10) for mac, item, score in (("m", "v1", 0.5), ("m", "v1", 0.5), ("m", "v2", 0.4), (None, "v1", 0.1), ("n", None, 0.9))],
+        "mac string, item_id string, score double, day string",
+    )
+    shown = [("m", "v1", 27, 2), ("m", "v2", 2, 3), ("m", "v2", 2, 3), ("m", "v1", 7, 3), (None, "v1", 3, 3)]
+    history = spark.createDataFrame([(m, i, dt.datetime(2026, month, d, 12)) for m, i, d, month in shown], "mac string, item_id string, shown_at timestamp")
+    nights = [f"2026-03-{d:02d}" for d in range(1, 10)]
+    written = []
+    overwrite = recommend.warehouse.overwrite_partitions
+    monkeypatch.setattr(recommend.warehouse, "overwrite_partitions", lambda df, name: (written.append(name), overwrite(df, name)))
+    found = []
+    for calls in ([nights], [[night] for night in nights]):
+        deliveries = recommend.Deliveries(spark, *job_database(spark, "delivery-test"), memory_days)
+        for some in calls:
+            deliveries.deliver_nights(candidates, history, some)
+        found.append((spark_rows(spark.table(deliveries.delivered)), deliveries.remembered(), written.count(deliveries.shown)))
+    assert_same_rows(found[0][0], found[1][0])
+    assert found[0][1] == found[1][1]
+    assert found[0][2] == loads
+
+
 @pytest.mark.parametrize("days", [1, 5])
 def test_window_filter_forgets_old_days(spark, days):
     keys = spark.range(6000).select(F.col("id").cast("string").alias("k"), F.concat(F.lit("2026-03-0"), F.col("id") % 6 + 1).alias("day"))
