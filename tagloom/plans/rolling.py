@@ -5,12 +5,18 @@ left, adds the days that enter the window and takes off those that leave it. Nex
 totals count the rows behind it, so a tag or a device goes with the last of its rows, and
 not when its weights happen to add up to zero.
 
+For several run dates in a row, the log is read once for the changes of many dates, and not for each date.
+
 The totals of a device are one row. So a run moves and joins devices, not each of their tags, and most tags
 are only copied.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +33,20 @@ from tagloom.sources.tables import read_table
 TOTALS_SCHEMA = "mac string, n_rows bigint, tags map<string, struct<weight: bigint, n_rows: bigint>>, value string, day string"
 
 
-def counted_totals(events: DataFrame, sign: Column) -> DataFrame:
+CHANGES_SCHEMA = "mac string, tag string, weight bigint, n_rows bigint, day string"
+
+
+def counted_totals(events: DataFrame, sign: Column, keys: Sequence[str] = ("mac",)) -> DataFrame:
     """Per device and tag the sum of weights and the number of rows, each row times its ``sign`` (1 or -1).
 
     A null tag counts all rows of a device, so that one without tags is known as well.
     """
     every_row = F.array(tagfn.entry(F.lit(None).cast("string"), F.lit(0)))
     entries = events.where(present_key("mac")).select(
-        "mac", sign.cast("long").alias("sign"), F.explode(F.concat(every_row, tagfn.map_entries("tags"))).alias("e")
+        *keys, sign.cast("long").alias("sign"), F.explode(F.concat(every_row, tagfn.map_entries("tags"))).alias("e")
     )
-    counted = entries.where("e.weight IS NOT NULL").selectExpr("mac", "e.tag", "e.weight * sign AS weight", "sign AS n_rows")
-    return counted.groupBy("mac", "tag").agg(F.sum("weight").alias("weight"), F.sum("n_rows").alias("n_rows"))
+    counted = entries.where("e.weight IS NOT NULL").selectExpr(*keys, "e.tag", "e.weight * sign AS weight", "sign AS n_rows")
+    return counted.groupBy(*keys, "tag").agg(F.sum("weight").alias("weight"), F.sum("n_rows").alias("n_rows"))
 
 
 def by_device(totals: DataFrame) -> DataFrame:
@@ -68,12 +77,48 @@ class RollingProfile:
 
     def __init__(self, spark: SparkSession, db: str, root: str, lookback_days: int = 30):
         self.spark, self.lookback_days = spark, lookback_days
-        self.totals = f"{db}.device_totals"
+        self.totals, self.changes = f"{db}.device_totals", f"{db}.device_changes"
         warehouse.create_partitioned_table(spark, self.totals, TOTALS_SCHEMA, "day", f"{root}/device_totals")
+        warehouse.create_partitioned_table(spark, self.changes, CHANGES_SCHEMA, "day", f"{root}/device_changes")
         self.cells = CellTable.create(spark, f"{db}.profile_cells", f"{root}/profile_cells")
 
-    def refresh(self, events: DataFrame, run_date: str) -> None:
-        """Move the window to a run date and store that date's cells; running it again changes nothing."""
+    def moving(self, before: str, run_date: str) -> tuple[Column, Column]:
+        """Whether a row enters, and whether it leaves the window between two run dates."""
+        day = F.col("day")
+        leaves = (day >= shift_day(before, -self.lookback_days)) & (day < shift_day(run_date, -self.lookback_days))
+        return (day > before) & (day <= run_date), leaves
+
+    def refresh_all(self, events: DataFrame, run_dates: list[str]) -> None:
+        """Refresh for run dates that follow each other.
+
+        A pass over the log counts the changes of as many dates as move no more days than a window holds.
+        """
+        at_once = max((self.lookback_days + 1) // 2, 1)
+        for run_date in run_dates[:1]:
+            self.refresh(events, run_date)
+        for i in range(1, len(run_dates), at_once):
+            dates = run_dates[i : i + at_once]
+            if len(dates) > 1:
+                self.count_changes(events, dates)
+            for run_date in dates:
+                self.refresh(events, run_date, counted=len(dates) > 1)
+                warehouse.drop_partition(self.spark, self.changes, run_date)
+
+    def count_changes(self, events: DataFrame, run_dates: list[str]) -> None:
+        """Store what changes on each of some successive run dates, compared with the date before it."""
+        enters, leaves = self.moving(shift_day(run_dates[0], -1), run_dates[-1])
+        steps = [F.when(reduce(or_, self.moving(shift_day(d, -1), d)), d) for d in run_dates]
+        dated = events.where(enters | leaves).select("mac", "tags", enters.alias("enters"), F.coalesce(*steps).alias("run_date"))
+        counted = counted_totals(dated, F.when(F.col("enters"), 1).otherwise(-1), ["run_date", "mac"])
+        for run_date in run_dates:
+            warehouse.drop_partition(self.spark, self.changes, run_date)
+        warehouse.overwrite_partitions(counted.withColumnRenamed("run_date", "day").hint("rebalance", "day"), self.changes)
+
+    def refresh(self, events: DataFrame, run_date: str, counted: bool = False) -> None:
+        """Move the window to a run date and store that date's cells; running it again changes nothing.
+
+        ``counted`` tells that the changes since the date before are stored already.
+        """
         first = shift_day(run_date, -self.lookback_days)
         stored = [r.day for r in warehouse.partitions(self.spark, self.totals).collect()]
         day = F.col("day")
@@ -81,9 +126,11 @@ class RollingProfile:
         if before is None:
             moved = by_device(counted_totals(events.where((day >= first) & (day <= run_date)), F.lit(1)))
         else:
-            enters = (day > before) & (day <= run_date)
-            leaves = (day >= shift_day(before, -self.lookback_days)) & (day < first)
-            change = counted_totals(events.where(enters | leaves), F.when(enters, 1).otherwise(-1))
+            if counted and before == shift_day(run_date, -1):
+                change = self.spark.table(quote_name(self.changes)).where(day == run_date).drop("day")
+            else:
+                enters, leaves = self.moving(before, run_date)
+                change = counted_totals(events.where(enters | leaves), F.when(enters, 1).otherwise(-1))
             moved = moved_totals(self.totals_of(before), by_device(change))
         rendered = prof.render_totals(moved, ["mac", "n_rows", "tags"], gathered_in="tags")
         warehouse.drop_partition(self.spark, self.totals, run_date)
@@ -111,11 +158,10 @@ def rolling_profile_refresh(
 ) -> DataFrame:
     """Refresh every device's trailing profile for each run date of ``[start, end)``; returns the cells of all runs.
 
-    A run reads only the days that enter or leave the window since the last one, and the whole window if there was none.
+    Only the days that enter or leave the window since the last run are read, and the whole window if there was none.
     """
     db, root = job_database(spark, "rolling-profile", store)
     profile = RollingProfile(spark, db, root, lookback_days)
     events = read_table(spark, tables_dir, "device_events")
-    for run_date in days_between(start, end):
-        profile.refresh(events, run_date)
+    profile.refresh_all(events, days_between(start, end))
     return profile.cells.read()

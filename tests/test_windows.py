@@ -58,6 +58,29 @@ def test_totals_hold_one_row_for_each_device(spark):
         assert sorted(r.mac for r in profile.totals_of(day).collect()) == devices
 
 
+@pytest.mark.parametrize("lookback_days,reads", [(0, 7), (3, 4), (10, 3)])
+def test_run_dates_share_reads_of_the_log(spark, lookback_days, reads):
+    """Dates in one call give what single ones do, with devices that pause, repeated rows, missing values and odd days."""
+    rows = [("m", "2026-03-01", {"a": 2, "b": 1}), ("m", "2026-03-01", {"a": 2, "b": 1}), ("m", "2026-03-06", {"a": -2, "c": None}), ("n", "2026-03-02", None)]
+    rows += [(None, "2026-03-03", {"a": 1}), ("", "2026-03-03", {"a": 1}), ("o", "2026-03-04 ", {"d": 4}), ("o", None, {"d": 5}), ("p", "2026-03-05", {})]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    events = spark.createDataFrame(rows, "mac string, day string, tags map<string,int>")
+    dates = [f"2026-03-{d:02d}" for d in range(1, 8)]
+    together, single = (rolling.RollingProfile(spark, *job_database(spark, "rolling-test"), lookback_days) for _ in range(2))
+    together.refresh_all(events.mapInArrow(counted, events.schema), dates)
+    for day in dates:
+        single.refresh(events, day)
+    assert_same_rows(spark_rows(together.cells.read()), spark_rows(single.cells.read()))
+    assert_same_rows(spark_rows(together.totals_of(dates[-1])), spark_rows(single.totals_of(dates[-1])))
+    assert read.value == reads * len(rows)
+
+
 def plain_deliveries(folder: str, days: list[dt.date]) -> list[tuple]:
     con = duck_for(folder)
     seen = defaultdict(set)
